@@ -5,6 +5,7 @@ The folder holding the sf0.001, sf0.01 and sf0.1 table sets comes from ``TEST_DA
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 import tempfile
@@ -72,8 +73,14 @@ def run_sql(sql: str, root: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
+    if isinstance(v, pd.Timestamp):
+        return v.date().isoformat() if v == v.normalize() else v.isoformat()
+    if isinstance(v, datetime.datetime):
+        return v.isoformat()
+    if isinstance(v, datetime.date):
+        return v.isoformat()
     if isinstance(v, float):
         if math.isnan(v):
             return None
