@@ -9,7 +9,8 @@ bucket totals. The bucket count is a parameter, so that table stays bounded.
 Order keys must be ascending and non-null; negate a numeric key to order it descending. For row
 ranks the full key (group and order columns) should be unique, so ties break deterministically.
 The bucket boundaries are fixed literals once chosen, so recomputing a lost partition assigns
-every row to the same bucket again.
+every row to the same bucket again. Deciding the bucket count takes one count of the input, so
+the input is persisted (memory and disk) first and its upstream plan runs only once.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,7 +27,7 @@ SAMPLES_PER_BUCKET = 20
 _BUCKET = "_bucket"
 
 
-def _bucket_column(df: DataFrame, keys: Sequence[str], rows_per_bucket: int) -> Column | None:
+def bucket_column(df: DataFrame, keys: Sequence[str], rows_per_bucket: int) -> Column | None:
     """Bucket index per row, or None when the input fits one bucket."""
     n = df.count()
     buckets = max(1, math.ceil(n / max(1, rows_per_bucket)))
@@ -61,7 +63,8 @@ def running_aggregates(
     ``aggs`` maps an output name to ``(kind, expression)`` with kind ``sum``, ``max`` or ``min``.
     """
     group_cols, order_cols = list(group_cols), list(order_cols)
-    bucket = _bucket_column(df, group_cols + order_cols, rows_per_bucket)
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    bucket = bucket_column(df, group_cols + order_cols, rows_per_bucket)
     staged = df.withColumn(_BUCKET, F.lit(0) if bucket is None else bucket)
     inner = (
         Window.partitionBy(_BUCKET, *group_cols)
