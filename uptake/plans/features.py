@@ -93,12 +93,12 @@ def build_features(
         }
     )
     vocab = tfidf.collect_vocabulary(tfidf.fit_vocabulary(combined.select("is_train", "ID", "topics_list"), vocabulary_size))
-    vec = tfidf.tfidf_vector(F.col("topics_list"), vocab, vocabulary_size)
-    encoded = encoded.withColumn("_tfidf", vec).select(
+    encoded = tfidf.with_tfidf(encoded, "topics_list", vocab, "_tfidf", vocabulary_size).select(
         "*", *[F.col("_tfidf")[i].alias(f"tfidf_{i}") for i in range(vocabulary_size)]
     ).drop("_tfidf")
 
-    cats = categorical_columns(combined)
+    # Date-like strings are dropped by the leakage rule, so they are never encoded.
+    cats = [c for c in categorical_columns(combined) if leakage_decision(c)[0]]
     codes = encoders.fit_label_codes(combined, cats)
     coded = encoders.apply_label_codes(encoded, codes, cats, ["is_train", "ID"])
 
@@ -135,7 +135,7 @@ def tfidf_features(spark: SparkSession, root: str) -> DataFrame:
     _, train, test = load_sessions(spark, root)
     docs = hist.tag_sessions(train, test, ["ID", "topics_list"])
     vocab = tfidf.collect_vocabulary(tfidf.fit_vocabulary(docs))
-    return docs.select("is_train", "ID", tfidf.tfidf_vector(F.col("topics_list"), vocab).alias("tfidf"))
+    return tfidf.with_tfidf(docs, "topics_list", vocab, "tfidf").select("is_train", "ID", "tfidf")
 
 
 def category_modes(spark: SparkSession, root: str) -> DataFrame:
