@@ -100,3 +100,37 @@ def eda_diagnostics(spark: SparkSession, root: str) -> DataFrame:
         ).alias("m"),
     ).select("section", "item", "m.metric", "m.value")
     return density.unionByName(overlap).unionByName(funnel).unionByName(topics)
+
+
+def _validation_sql() -> str:
+    day = diagnostics._SQL_DAY
+    y7, y90, y120 = "adopted_within_07_days", "adopted_within_90_days", "adopted_within_120_days"
+    parts = []
+    for split in ("prior", "train", "test"):
+        t = f"{split}_sessions"
+        parts.append(
+            f"SELECT '{split}' AS split, 'duplicate_id' AS rule, ID, count(*) AS rows FROM {t} "
+            "GROUP BY ID HAVING count(*) > 1"
+        )
+        parts.append(f"SELECT '{split}', 'bad_date', ID, count(*) FROM {t} WHERE ({day}) IS NULL GROUP BY ID")
+        if split != "test":
+            parts.append(
+                f"SELECT '{split}', 'label_null', ID, count(*) FROM {t} "
+                f"WHERE {y7} IS NULL OR {y90} IS NULL OR {y120} IS NULL GROUP BY ID"
+            )
+            parts.append(
+                f"SELECT '{split}', 'label_value', ID, count(*) FROM {t} "
+                f"WHERE {y7} NOT IN (0, 1) OR {y90} NOT IN (0, 1) OR {y120} NOT IN (0, 1) GROUP BY ID"
+            )
+            parts.append(
+                f"SELECT '{split}', 'label_order', ID, count(*) FROM {t} "
+                f"WHERE {y7} > {y90} OR {y90} > {y120} GROUP BY ID"
+            )
+    parts.append(
+        "SELECT 'test', 'test_in_train', ID, count(*) FROM test_sessions "
+        "WHERE ID IN (SELECT ID FROM train_sessions) GROUP BY ID"
+    )
+    return "\nUNION ALL\n".join(parts)
+
+
+SESSION_VALIDATION_SQL = _validation_sql()
