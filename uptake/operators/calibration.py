@@ -97,15 +97,13 @@ def fit_isotonic(
     return blocks.persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def apply_isotonic(
-    rows: DataFrame,
+def isotonic_lookup(
+    points: DataFrame,
     blocks: DataFrame,
     group_cols: Sequence[str],
-    score: str,
-    out: str,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
-    """Add ``out``: the calibrated value of ``score``; null where the group has no fit."""
+    """Calibrated ``value`` for each distinct ``(group..., x)`` of ``points``; null without a fit."""
     group_cols = list(group_cols)
     knots = (
         blocks.select(*group_cols, F.col("x_lo").alias("x"), "value")
@@ -114,7 +112,7 @@ def apply_isotonic(
         .withColumn("_kind", F.lit(0))
     )
     queries = (
-        rows.select(*group_cols, F.col(score).cast("double").alias("x"))
+        points.select(*group_cols, F.col("x").cast("double").alias("x"))
         .distinct()
         .withColumn("value", F.lit(None).cast("double"))
         .withColumn("_kind", F.lit(1))
@@ -143,6 +141,20 @@ def apply_isotonic(
         .when(hi_x == lo_x, lo_v)
         .otherwise(lo_v + (F.col("x") - lo_x) * (hi_v - lo_v) / (hi_x - lo_x))
     )
-    mapped = above.filter(F.col("_kind") == 1).select(*group_cols, F.col("x").alias("_x"), value.alias(out))
+    return above.filter(F.col("_kind") == 1).select(*group_cols, "x", value.alias("value"))
+
+
+def apply_isotonic(
+    rows: DataFrame,
+    blocks: DataFrame,
+    group_cols: Sequence[str],
+    score: str,
+    out: str,
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+) -> DataFrame:
+    """Add ``out``: the calibrated value of ``score``; null where the group has no fit."""
+    group_cols = list(group_cols)
+    points = rows.select(*group_cols, F.col(score).alias("x"))
+    mapped = isotonic_lookup(points, blocks, group_cols, rows_per_bucket).withColumnRenamed("x", "_x")
     keyed = rows.withColumn("_x", F.col(score).cast("double"))
-    return keyed.join(mapped, [*group_cols, "_x"], "left").drop("_x")
+    return keyed.join(mapped.withColumnRenamed("value", out), [*group_cols, "_x"], "left").drop("_x")

@@ -11,7 +11,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uptake.functions import month_text, session_day, topic_pieces, weekday_or_sentinel
+from uptake.functions import month_text, session_day, strip_space, topic_pieces, weekday_or_sentinel
+from uptake.functions.text import raw_topic_pieces
 from uptake.operators import history as hist
 from uptake.operators.metrics import roc_auc
 from uptake.operators.tfidf import term_stats
@@ -76,7 +77,9 @@ SPLIT_SUMMARY_SQL = " UNION ALL ".join(
 
 def topic_mentions(prior: DataFrame) -> DataFrame:
     """One row per topic piece occurrence: ``clean_topics`` and the 7-day label."""
-    return prior.select(F.explode(topic_pieces(F.col("topics_list"))).alias("clean_topics"), LABELS[7])
+    # Exploding first and stripping after keeps the strip a native (codegen) expression.
+    pieces = prior.select(F.explode(raw_topic_pieces(F.col("topics_list"))).alias("_p"), LABELS[7])
+    return pieces.select(strip_space(F.col("_p")).alias("clean_topics"), LABELS[7])
 
 
 def topic_stats(prior: DataFrame, min_frequency: int = 10) -> DataFrame:
@@ -285,8 +288,8 @@ def session_topics(spark: SparkSession, root: str) -> DataFrame:
     return s.select(
         F.when(F.col("is_train") == 1, "train").otherwise("test").alias("split"),
         "ID",
-        F.posexplode(topic_pieces(F.col("topics_list"))).alias("pos", "topic"),
-    ).withColumn("pos", F.col("pos").cast("int"))
+        F.posexplode(raw_topic_pieces(F.col("topics_list"))).alias("pos", "_p"),
+    ).select("split", "ID", F.col("pos").cast("int").alias("pos"), strip_space(F.col("_p")).alias("topic"))
 
 
 SESSION_TOPICS_SQL = f"""

@@ -9,6 +9,8 @@ mean over seeds -> (out-of-fold: clip) / (test: mean over folds) -> horizon orde
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,11 +24,12 @@ from uptake.functions.probability import (
     hybrid_blend,
     running_max_chain,
 )
-from uptake.operators.calibration import apply_isotonic, fit_isotonic
+from uptake.operators.calibration import fit_isotonic, isotonic_lookup
 from uptake.operators.metrics import average_precision, log_loss, recall_at_k, roc_auc
 from uptake.operators.ordering import row_rank
 from uptake.plans.features import horizon_rows
 from uptake.schema import HORIZONS, LABELS, SUBMISSION_COLUMNS, TAGS
+from uptake.session import fresh_dir
 from uptake.sources import read_table
 
 ENGINES = (("primary", "primary_score"), ("secondary", "secondary_score"))
@@ -44,13 +47,26 @@ def labelled_scores(scores: DataFrame, train: DataFrame) -> DataFrame:
 
 def calibrate(scores: DataFrame, train: DataFrame) -> DataFrame:
     """Add ``cal_primary`` and ``cal_secondary``: isotonic maps fitted on each (horizon, fold, seed,
-    engine)'s labelled val rows, applied to all of its rows, clipped to [1e-15, 1]."""
+    engine)'s labelled val rows, applied to all of its rows, clipped to [1e-15, 1].
+
+    Both engines are fitted and looked up in one pass, with the engine as part of the group.
+    """
     rows = labelled_scores(scores, train)
+    engines = F.explode(
+        F.array(*[F.struct(F.lit(e).alias("engine"), F.col(c).cast("double").alias("x")) for e, c in ENGINES])
+    ).alias("_e")
+    group = [*MODEL_GROUP, "engine"]
     fit_rows = rows.filter((F.col("role") == "val") & F.col("y").isNotNull())
+    fit_long = fit_rows.select(*MODEL_GROUP, "y", engines).select(*MODEL_GROUP, "_e.engine", "_e.x", "y")
+    blocks = fit_isotonic(fit_long, group, "x", "y")
+    points = rows.select(*MODEL_GROUP, engines).select(*MODEL_GROUP, "_e.engine", "_e.x")
+    mapped = isotonic_lookup(points, blocks, group)
     for engine, col in ENGINES:
-        blocks = fit_isotonic(fit_rows, MODEL_GROUP, col, "y")
-        rows = apply_isotonic(rows, blocks, MODEL_GROUP, col, f"_raw_{engine}")
-        rows = rows.withColumn(f"cal_{engine}", clip(F.col(f"_raw_{engine}"), MODEL_FLOOR, 1.0)).drop(f"_raw_{engine}")
+        m = mapped.filter(F.col("engine") == engine).select(
+            *MODEL_GROUP, F.col("x").alias(f"_x_{engine}"), clip(F.col("value"), MODEL_FLOOR, 1.0).alias(f"cal_{engine}")
+        )
+        rows = rows.withColumn(f"_x_{engine}", F.col(col).cast("double"))
+        rows = rows.join(m, [*MODEL_GROUP, f"_x_{engine}"], "left").drop(f"_x_{engine}")
     return rows
 
 
@@ -133,9 +149,15 @@ def final_answer_sheet(spark: SparkSession, root: str) -> DataFrame:
     return answer_sheet(test_means(blended(scores, train)), template)
 
 
-def submission_from_scores(spark: SparkSession, root: str) -> DataFrame:
-    """The answer sheet from stored scores: calibrate, blend, average, order, dampen."""
-    return final_answer_sheet(spark, root)
+def submission_from_scores(spark: SparkSession, root: str, csv_path: str | None = None) -> DataFrame:
+    """The answer sheet from stored scores: calibrate, blend, average, order, dampen.
+
+    The sheet is also written as headed CSV (one row per template ID) under ``csv_path``, or a
+    fresh folder below the checkpoint root.
+    """
+    sheet = final_answer_sheet(spark, root)
+    write_answer_sheet(sheet, csv_path or os.path.join(fresh_dir(spark, "submission_from_scores"), "submission"))
+    return sheet
 
 
 def write_answer_sheet(sheet: DataFrame, path: str) -> None:
