@@ -32,3 +32,12 @@ def weekday_or_sentinel(day: Column, missing: int = -1) -> Column:
 def month_text(day: Column) -> Column:
     """Calendar month as ``YYYY-MM``."""
     return F.date_format(day, "yyyy-MM")
+
+
+def parse_date_columns(df, suffix: str = "date"):
+    """Parse every column whose name ends with ``suffix`` (any case) into a date column."""
+    out = df
+    for name in df.columns:
+        if name.lower().endswith(suffix):
+            out = out.withColumn(name, session_day(F.col(name)))
+    return out

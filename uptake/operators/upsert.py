@@ -5,8 +5,8 @@ of known labels ``n_h`` and of positives ``pos_h``. Merging a batch adds its cou
 join on the key, then sums), so rates are always ``pos_h / n_h`` and the state after all batches
 equals a recomputation over all rows at once.
 
-Every merged batch writes a new version of the table under ``<store>/versions/<seq>-<batch>`` and
-then a ledger entry under ``<store>/ledger/<seq>-<batch>``; the ledger is the commit record. A
+Every merged batch writes a new version of the table under ``<store>/versions/<seq>-<batch>-<id>``
+and then a ledger entry ``<store>/ledger/<seq>-<batch>/<version>``; the ledger is the commit record. A
 re-run skips batches already in the ledger, and a run that stopped part-way resumes from the last
 committed version. Versions are never rewritten in place, so a reader never sees a half merge.
 """
@@ -14,6 +14,7 @@ committed version. Versions are never rewritten in place, so a reader never sees
 from __future__ import annotations
 
 import os
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 
 from uptake.operators.history import entity_rows
 from uptake.schema import ENTITIES, HORIZONS, LABELS, TAGS
+from uptake.sources.storage import list_names, make_dirs
 
 COUNT_COLUMNS = ["sessions"] + [f"{k}_{TAGS[h]}" for h in HORIZONS for k in ("n", "pos")]
 
@@ -57,22 +59,14 @@ def with_rates(counts: DataFrame) -> DataFrame:
     return counts.withColumns(rates).select("entity", "key", *COUNT_COLUMNS, *rates)
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def _ledger(spark: SparkSession, store: str) -> list[str]:
-    fs, p = _fs(spark, os.path.join(store, "ledger"))
-    if not fs.exists(p):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(p))
-
-
-def _mark(spark: SparkSession, store: str, entry: str) -> None:
-    fs, p = _fs(spark, os.path.join(store, "ledger", entry))
-    fs.mkdirs(p)
+def _ledger(spark: SparkSession, store: str) -> list[tuple[str, str]]:
+    """Committed ``(entry, version folder)`` pairs in merge order."""
+    out = []
+    for entry in list_names(spark, os.path.join(store, "ledger")):
+        versions = list_names(spark, os.path.join(store, "ledger", entry))
+        if versions:
+            out.append((entry, versions[0]))
+    return out
 
 
 def upsert_batches(
@@ -86,19 +80,21 @@ def upsert_batches(
     Returns the stored table (with rates) after the last batch.
     """
     done = _ledger(spark, store)
-    done_ids = {e.split("-", 1)[1] for e in done}
+    done_ids = {entry.split("-", 1)[1] for entry, _ in done}
     current = None
     if done:
-        current = spark.read.parquet(os.path.join(store, "versions", done[-1]))
+        current = spark.read.parquet(os.path.join(store, "versions", done[-1][1]))
     seq = len(done)
     for batch_id, rows in batches:
         if batch_id in done_ids:
             continue
         merged = merge_counts(current, batch_counts(rows, entities))
         entry = f"{seq:06d}-{batch_id}"
-        path = os.path.join(store, "versions", entry)
-        merged.write.mode("overwrite").parquet(path)
-        _mark(spark, store, entry)
+        version = f"{entry}-{uuid.uuid4().hex}"
+        path = os.path.join(store, "versions", version)
+        merged.write.parquet(path)
+        # The ledger entry is the commit: written only after the version is complete.
+        make_dirs(spark, os.path.join(store, "ledger", entry, version))
         current = spark.read.parquet(path)
         seq += 1
     if current is None:

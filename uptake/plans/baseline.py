@@ -24,6 +24,7 @@ from uptake.plans.scores import metric_table
 from uptake.schema import BASELINE_CATEGORIES, LABELS, SUBMISSION_COLUMNS
 from uptake.session import fresh_dir
 from uptake.sources import read_table
+from uptake.sources.csv import write_csv
 
 LABEL = LABELS[7]
 
@@ -88,7 +89,7 @@ def baseline_forecast(spark: SparkSession, root: str, csv_path: str | None = Non
         "ID", *[F.col("p").alias(c) if c.startswith("Target_07") else F.col(c) for c in SUBMISSION_COLUMNS[1:]]
     )
     path = csv_path or os.path.join(fresh_dir(spark, "baseline_forecast"), "submission")
-    filled.write.mode("overwrite").option("header", True).csv(path)
+    write_csv(filled, path)
     return out
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from uptake.functions import session_day, topic_count, weekday_or_sentinel
+from uptake.functions.text import topic_column
 from uptake.operators import encoders
 from uptake.operators import history as hist
 from uptake.operators import tfidf
@@ -85,17 +86,17 @@ def build_features(
     """
     combined = combined_sessions(train, test)
     encoded = hist.target_encode(combined, prior)
-    day = session_day(F.col("training_day"))
-    encoded = encoded.withColumns(
-        {
-            "training_day_of_week": weekday_or_sentinel(day),
-            "topic_count": topic_count(F.col("topics_list")),
-        }
-    )
-    vocab = tfidf.collect_vocabulary(tfidf.fit_vocabulary(combined.select("is_train", "ID", "topics_list"), vocabulary_size))
-    encoded = tfidf.with_tfidf(encoded, "topics_list", vocab, "_tfidf", vocabulary_size).select(
-        "*", *[F.col("_tfidf")[i].alias(f"tfidf_{i}") for i in range(vocabulary_size)]
-    ).drop("_tfidf")
+    # Steps whose input column is absent are skipped; the topic text may be named either way.
+    if "training_day" in encoded.columns:
+        encoded = encoded.withColumn("training_day_of_week", weekday_or_sentinel(session_day(F.col("training_day"))))
+    topics = topic_column(encoded.columns)
+    if topics is not None:
+        encoded = encoded.withColumn("topic_count", topic_count(F.col(topics)))
+        docs = combined.select("is_train", "ID", F.col(topics).alias("topics_list"))
+        vocab = tfidf.collect_vocabulary(tfidf.fit_vocabulary(docs, vocabulary_size))
+        encoded = tfidf.with_tfidf(encoded, topics, vocab, "_tfidf", vocabulary_size).select(
+            "*", *[F.col("_tfidf")[i].alias(f"tfidf_{i}") for i in range(vocabulary_size)]
+        ).drop("_tfidf")
 
     # Date-like strings are dropped by the leakage rule, so they are never encoded.
     cats = [c for c in categorical_columns(combined) if leakage_decision(c)[0]]
@@ -103,7 +104,7 @@ def build_features(
     coded = encoders.apply_label_codes(encoded, codes, cats, ["is_train", "ID"])
 
     kept = [c for c in coded.columns if leakage_decision(c)[0]]
-    side = ["is_train", "ID", "farmer_name"] + [LABELS[h] for h in HORIZONS]
+    side = ["is_train", "ID", "farmer_name"] + [LABELS[h] for h in HORIZONS if LABELS[h] in coded.columns]
     table = coded.select(
         *side, *[F.coalesce(F.col(c).cast("double"), F.lit(MISSING_NUMBER)).alias(c) for c in kept]
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,7 +23,8 @@ from uptake.streaming import stream_entity_history
 def session_validation(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Every rule violation per split, rule and ID; accepted and quarantined rows are written."""
     prior, train, test = load_sessions(spark, root)
-    flagged = validate_sessions(prior, train, test)
+    # Each split's flags feed both the written tables and the violation list.
+    flagged = {k: v.persist(StorageLevel.MEMORY_AND_DISK) for k, v in validate_sessions(prior, train, test).items()}
     write_quarantine(flagged, out_dir or fresh_dir(spark, "session_validation"))
     out = None
     for df in flagged.values():

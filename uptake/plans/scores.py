@@ -30,6 +30,7 @@ from uptake.operators.ordering import row_rank
 from uptake.plans.features import horizon_rows
 from uptake.schema import HORIZONS, LABELS, SUBMISSION_COLUMNS, TAGS
 from uptake.session import fresh_dir
+from uptake.sources.csv import write_csv
 from uptake.sources import read_table
 
 ENGINES = (("primary", "primary_score"), ("secondary", "secondary_score"))
@@ -161,8 +162,8 @@ def submission_from_scores(spark: SparkSession, root: str, csv_path: str | None
 
 
 def write_answer_sheet(sheet: DataFrame, path: str) -> None:
-    """Write the answer sheet as headed CSV files under ``path``."""
-    sheet.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    """Write the answer sheet as headed CSV files under the new folder ``path``."""
+    write_csv(sheet, path)
 
 
 def _oof_with_labels(spark: SparkSession, root: str, value: str = "hybrid") -> DataFrame:

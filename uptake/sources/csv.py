@@ -29,9 +29,12 @@ COMMON_NULL_TOKENS = ("", "NA", "N/A", "NULL", "NaN", "None", "null", "nan", "n/
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write ``df`` as headed CSV files under ``path`` (one file only when asked)."""
+    """Write ``df`` as headed CSV files under the new folder ``path`` (one file only when asked).
+
+    An existing ``path`` is an error: nothing already there is replaced.
+    """
     out = df.coalesce(1) if single_file else df
-    out.write.mode("overwrite").options(**_OPTIONS).csv(path)
+    out.write.options(**_OPTIONS).csv(path)
 
 
 def strip_column_names(df: DataFrame) -> DataFrame:

@@ -56,3 +56,13 @@ def require_unique_ids(df: DataFrame, split: str, key: str = "ID") -> DataFrame:
     if stats is not None and stats["max_copies"] is not None and stats["max_copies"] > 1:
         raise ValueError(f"split {split!r}: some {key} occurs {stats['max_copies']} times")
     return df
+
+
+def cast_labels(df: DataFrame, labels: list[str]) -> DataFrame:
+    """Cast label columns to int; a null label stops the job with an error naming the column."""
+    return df.withColumns(
+        {
+            c: F.when(F.col(c).isNull(), F.raise_error(F.lit(f"null label in {c}"))).otherwise(F.col(c).cast("int"))
+            for c in labels
+        }
+    )

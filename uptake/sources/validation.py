@@ -75,9 +75,9 @@ def validate_sessions(prior: DataFrame, train: DataFrame, test: DataFrame) -> di
 
 def write_quarantine(flagged: dict[str, DataFrame], out_dir: str) -> None:
     """Accepted rows per split under ``accepted/<split>``; rejected rows, with their rules, under
-    ``quarantine/<split>``."""
+    ``quarantine/<split>``. ``out_dir`` must be a new folder."""
     for split, df in flagged.items():
         clean = df.filter(F.size("broken") == 0).drop("broken", "split")
-        clean.write.mode("overwrite").parquet(os.path.join(out_dir, "accepted", split))
+        clean.write.parquet(os.path.join(out_dir, "accepted", split))
         bad = df.filter(F.size("broken") > 0).withColumnRenamed("broken", "rules")
-        bad.write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine", split))
+        bad.write.parquet(os.path.join(out_dir, "quarantine", split))

@@ -5,19 +5,21 @@ schema. Per-key additive counts (sessions, known labels, positives per horizon)
 state store, so the result does not depend on arrival order or on how rows are split into
 micro-batches. The checkpoint location records offsets and state: a restarted query neither loses
 nor double-counts rows. After every micro-batch the current table (complete output mode) is
-published by ``foreachBatch`` as a Parquet snapshot under ``<out>/epoch=<id>``, and a pointer to the
-latest epoch is written last, so readers always see a whole snapshot.
+published by ``foreachBatch`` as a new Parquet snapshot folder under ``<out>``; readers take the
+newest complete one (Spark's ``_SUCCESS`` marker is written last), so they never see half a table.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uptake.operators.history import entity_rows
 from uptake.schema import ENTITIES, HORIZONS, LABELS, SESSION_SCHEMA, TAGS
+from uptake.sources.storage import is_directory, list_names, path_exists
 
 
 def _counts(rows: DataFrame) -> DataFrame:
@@ -31,9 +33,11 @@ def _counts(rows: DataFrame) -> DataFrame:
 
 
 def published_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The latest published snapshot: ``entity, key, sessions, rate_07, rate_90, rate_120``."""
-    latest = spark.read.text(os.path.join(out_dir, "latest")).first()[0]
-    return spark.read.parquet(os.path.join(out_dir, latest))
+    """The latest complete snapshot: ``entity, key, sessions, rate_07, rate_90, rate_120``."""
+    done = [n for n in list_names(spark, out_dir) if path_exists(spark, os.path.join(out_dir, n, "_SUCCESS"))]
+    if not done:
+        raise ValueError(f"nothing published under {out_dir}")
+    return spark.read.parquet(os.path.join(out_dir, max(done)))
 
 
 def stream_entity_history(
@@ -49,13 +53,11 @@ def stream_entity_history(
     for that file name).
     """
     reader = spark.readStream.schema(SESSION_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(source)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.isDirectory(path):
+    if is_directory(spark, source):
         rows = reader.parquet(source)
     else:
-        rows = reader.option("pathGlobFilter", path.getName()).parquet(path.getParent().toString())
+        folder, name = os.path.split(source.rstrip("/"))
+        rows = reader.option("pathGlobFilter", name).parquet(folder)
     counts = _counts(rows)
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
@@ -66,11 +68,8 @@ def stream_entity_history(
         table = batch.withColumns(rates).select(
             "entity", "key", "sessions", *[f"rate_{TAGS[h]}" for h in HORIZONS]
         )
-        name = f"epoch={epoch_id}"
-        table.write.mode("overwrite").parquet(os.path.join(out_dir, name))
-        batch.sparkSession.createDataFrame([(name,)], "value string").coalesce(1).write.mode("overwrite").text(
-            os.path.join(out_dir, "latest")
-        )
+        # A new folder per epoch attempt; readers take the newest complete one.
+        table.write.parquet(os.path.join(out_dir, f"{epoch_id:012d}-{uuid.uuid4().hex}"))
 
     query = (
         counts.writeStream.outputMode("complete")
