@@ -69,14 +69,19 @@ def fit_isotonic(
     score: str,
     label: str,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    bound: int | None = None,
 ) -> DataFrame:
-    """Blocks ``group..., x_lo, x_hi, value`` of the isotonic fit of ``label`` on ``score`` per group."""
+    """Blocks ``group..., x_lo, x_hi, value`` of the isotonic fit of ``label`` on ``score`` per group.
+
+    ``bound``, when given, is an upper bound on the rows of ``points``.
+    """
     group_cols = list(group_cols)
     agg = points.groupBy(*group_cols, F.col(score).cast("double").alias("x_lo")).agg(
         F.sum(F.col(label).cast("long")).alias("sy"), F.count(F.lit(1)).alias("n")
     )
     agg = agg.withColumn("x_hi", F.col("x_lo")).select(*group_cols, "x_lo", "x_hi", "sy", "n")
-    agg = agg.persist(StorageLevel.MEMORY_AND_DISK)
+    if bound is None or bound > rows_per_bucket:
+        agg = agg.persist(StorageLevel.MEMORY_AND_DISK)
     gfields = [f for f in agg.schema.fields if f.name in group_cols]
     schema = T.StructType(
         gfields
@@ -89,7 +94,7 @@ def fit_isotonic(
     )
 
     pool = _pool_function(group_cols)
-    bucket = bucket_column(agg, [*group_cols, "x_lo"], rows_per_bucket)
+    bucket = bucket_column(agg, [*group_cols, "x_lo"], rows_per_bucket, bound)
     if bucket is not None:
         agg = agg.withColumn("_b", bucket).groupBy(*group_cols, "_b").applyInPandas(pool, schema)
     blocks = agg.groupBy(*group_cols).applyInPandas(pool, schema)
@@ -102,8 +107,12 @@ def isotonic_lookup(
     blocks: DataFrame,
     group_cols: Sequence[str],
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    bound: int | None = None,
 ) -> DataFrame:
-    """Calibrated ``value`` for each distinct ``(group..., x)`` of ``points``; null without a fit."""
+    """Calibrated ``value`` for each distinct ``(group..., x)`` of ``points``; null without a fit.
+
+    ``bound``, when given, is an upper bound on the rows of ``points`` plus twice the fitted blocks.
+    """
     group_cols = list(group_cols)
     knots = (
         blocks.select(*group_cols, F.col("x_lo").alias("x"), "value")
@@ -125,6 +134,7 @@ def isotonic_lookup(
         ["x", "_kind"],
         {"_lo": ("max", F.when(is_knot, F.struct(F.col("x").alias("k"), F.col("value").alias("v"))))},
         rows_per_bucket,
+        bound,
     )
     above = running_aggregates(
         below,
@@ -132,6 +142,7 @@ def isotonic_lookup(
         ["_neg_x", "_kind"],
         {"_hi": ("max", F.when(is_knot, F.struct(F.col("_neg_x").alias("k"), F.col("value").alias("v"))))},
         rows_per_bucket,
+        bound,
     )
     lo_x, lo_v = F.col("_lo.k"), F.col("_lo.v")
     hi_x, hi_v = -F.col("_hi.k"), F.col("_hi.v")

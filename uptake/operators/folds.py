@@ -30,6 +30,7 @@ def assign_folds(
     k: int = N_FOLDS,
     seed: int = FOLD_SEED,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    bound: int | None = None,
 ) -> DataFrame:
     """Add ``fold`` (0 .. k-1) to ``rows``; folds are assigned separately within each of ``strata``.
 
@@ -49,7 +50,7 @@ def assign_folds(
         (-F.col("_rows")).alias("_neg_rows"),
         F.md5(F.concat(F.lit(f"{seed}:"), F.col("_gkey"))).alias("_h"),
     )
-    ranked = row_rank(groups, strata, ["_neg_pos", "_neg_rows", "_h", "_gkey"], "_r", rows_per_bucket)
+    ranked = row_rank(groups, strata, ["_neg_pos", "_neg_rows", "_h", "_gkey"], "_r", rows_per_bucket, bound)
     m = (F.col("_r") - 1) % (2 * k)
     folds = ranked.select(*strata, "_gkey", F.when(m < k, m).otherwise(2 * k - 1 - m).cast("int").alias("fold"))
     return rows.join(folds, [*strata, "_gkey"], "left").drop("_gkey")

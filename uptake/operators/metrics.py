@@ -39,10 +39,14 @@ def roc_auc(
     score: str,
     label: str,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    bound: int | None = None,
 ) -> DataFrame:
-    """``group_cols..., rows, positives, auc`` for 0/1 ``label`` against ``score``."""
+    """``group_cols..., rows, positives, auc`` for 0/1 ``label`` against ``score``.
+
+    ``bound``, when given, is an upper bound on the input rows (see ``running_aggregates``).
+    """
     counts = _score_counts(df, group_cols, score, label)
-    run = running_aggregates(counts, group_cols, ["_s"], {"_cum_neg": ("sum", F.col("_neg"))}, rows_per_bucket)
+    run = running_aggregates(counts, group_cols, ["_s"], {"_cum_neg": ("sum", F.col("_neg"))}, rows_per_bucket, bound)
     below = F.col("_cum_neg") - F.col("_neg")
     agg = run.groupBy(*group_cols).agg(
         F.sum(F.col("_pos") + F.col("_neg")).alias("rows"),
@@ -63,6 +67,7 @@ def average_precision(
     score: str,
     label: str,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    bound: int | None = None,
 ) -> DataFrame:
     """``group_cols..., average_precision``: sum over distinct scores (high to low) of recall gain x precision."""
     counts = _score_counts(df, group_cols, score, label).withColumn("_neg_s", -F.col("_s"))
@@ -72,6 +77,7 @@ def average_precision(
         ["_neg_s"],
         {"_cum_pos": ("sum", F.col("_pos")), "_cum_n": ("sum", F.col("_pos") + F.col("_neg"))},
         rows_per_bucket,
+        bound,
     )
     agg = run.groupBy(*group_cols).agg(
         F.sum("_pos").alias("_p"),
@@ -98,6 +104,7 @@ def recall_at_k(
     id_col: str,
     fractions: Sequence[float] = (0.05, 0.10, 0.20),
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    bound: int | None = None,
 ) -> DataFrame:
     """``group_cols..., fraction, k, recall``: positives among the top ``ceil(n * f)`` rows over all positives.
 
@@ -109,7 +116,7 @@ def recall_at_k(
         F.col(id_col).alias("_id"),
         F.col(label).cast("long").alias("_y"),
     )
-    ranked = row_rank(staged, group_cols, ["_neg_s", "_id"], "_rank", rows_per_bucket)
+    ranked = row_rank(staged, group_cols, ["_neg_s", "_id"], "_rank", rows_per_bucket, bound)
     sizes = staged.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"), F.sum("_y").alias("_p"))
     fr = F.explode(F.array(*[F.lit(float(f)) for f in fractions])).alias("fraction")
     ks = sizes.select(*group_cols, "_n", "_p", fr).withColumn(

@@ -10,7 +10,9 @@ Order keys must be ascending and non-null; negate a numeric key to order it desc
 ranks the full key (group and order columns) should be unique, so ties break deterministically.
 The bucket boundaries are fixed literals once chosen, so recomputing a lost partition assigns
 every row to the same bucket again. Deciding the bucket count takes one count of the input, so
-the input is persisted (memory and disk) first and its upstream plan runs only once.
+the input is persisted (memory and disk) first and its upstream plan runs only once. A caller that
+knows an upper ``bound`` on the input's rows (from table metadata) skips that count when the bound
+already fits one bucket.
 """
 
 from __future__ import annotations
@@ -27,8 +29,12 @@ SAMPLES_PER_BUCKET = 20
 _BUCKET = "_bucket"
 
 
-def bucket_column(df: DataFrame, keys: Sequence[str], rows_per_bucket: int) -> Column | None:
+def bucket_column(
+    df: DataFrame, keys: Sequence[str], rows_per_bucket: int, bound: int | None = None
+) -> Column | None:
     """Bucket index per row, or None when the input fits one bucket."""
+    if bound is not None and bound <= rows_per_bucket:
+        return None
     n = df.count()
     buckets = max(1, math.ceil(n / max(1, rows_per_bucket)))
     if buckets == 1:
@@ -57,14 +63,16 @@ def running_aggregates(
     order_cols: Sequence[str],
     aggs: dict[str, tuple[str, Column]],
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    bound: int | None = None,
 ) -> DataFrame:
     """Add inclusive running aggregates in ``order_cols`` order within ``group_cols``.
 
     ``aggs`` maps an output name to ``(kind, expression)`` with kind ``sum``, ``max`` or ``min``.
     """
     group_cols, order_cols = list(group_cols), list(order_cols)
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    bucket = bucket_column(df, group_cols + order_cols, rows_per_bucket)
+    if bound is None or bound > rows_per_bucket:
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    bucket = bucket_column(df, group_cols + order_cols, rows_per_bucket, bound)
     staged = df.withColumn(_BUCKET, F.lit(0) if bucket is None else bucket)
     inner = (
         Window.partitionBy(_BUCKET, *group_cols)
@@ -108,7 +116,8 @@ def row_rank(
     order_cols: Sequence[str],
     name: str = "rank",
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    bound: int | None = None,
 ) -> DataFrame:
     """1-based position of each row in ``order_cols`` order within its group (row_number)."""
-    out = running_aggregates(df, group_cols, order_cols, {name: ("sum", F.lit(1))}, rows_per_bucket)
+    out = running_aggregates(df, group_cols, order_cols, {name: ("sum", F.lit(1))}, rows_per_bucket, bound)
     return out.withColumn(name, F.col(name).cast("long"))

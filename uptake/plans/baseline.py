@@ -35,7 +35,7 @@ def baseline_slots(train: DataFrame, test: DataFrame, columns=BASELINE_CATEGORIE
     modes = encoders.fit_modes(fit_rows, columns)
     s = tag_sessions(fit_rows, test, ["ID", *columns])
     long = encoders.fill_with_modes(encoders.long_values(s, columns, keep=["is_train", "ID"]), modes)
-    slots = encoders.fit_one_hot(long.filter(F.col("is_train") == 1))
+    slots = encoders.fit_one_hot(long.filter(F.col("is_train") == 1), bound=len(columns) * train.count())
     sizes = slots.groupBy("column").agg(F.count(F.lit(1)).alias("_k"))
     coded = long.join(slots, ["column", "value"], "left").join(F.broadcast(sizes), "column", "left")
     coded = coded.withColumn("slot", F.coalesce(F.col("slot"), F.col("_k")).cast("double"))
@@ -110,6 +110,6 @@ def baseline_report(spark: SparkSession, root: str) -> DataFrame:
     outcomes = read_table(spark, root, "test_outcomes").select("ID", F.col(LABEL).alias("y"))
     rows = fit_baseline(train, test).join(outcomes, "ID", "inner").filter(F.col("y").isNotNull())
     rows = rows.withColumn("_g", F.lit(0))
-    table = metric_table(rows, ["_g"], "p", "y", "ID").filter(F.col("metric").isin(*REPORT_NAMES))
+    table = metric_table(rows, ["_g"], "p", "y", "ID", bound=test.count()).filter(F.col("metric").isin(*REPORT_NAMES))
     name = F.create_map(*[x for k, v in REPORT_NAMES.items() for x in (F.lit(k), F.lit(v))])
     return table.select(name[F.col("metric")].alias("metric"), "value")

@@ -18,6 +18,7 @@ from uptake.operators.metrics import roc_auc
 from uptake.operators.tfidf import term_stats
 from uptake.schema import BASELINE_CATEGORIES, ENTITIES, HORIZONS, LABELS, TAGS
 from uptake.sources import load_sessions, read_table
+from uptake.sources.tables import table_rows
 
 # SQL fragments for DuckDB that mirror the Column helpers.
 _SQL_DAY = (
@@ -212,7 +213,8 @@ def leakage_probe(spark: SparkSession, root: str) -> DataFrame:
         ).alias("r")
     ).select("r.*")
     long = long.filter(F.col("flag").isNotNull() & F.col("y").isNotNull())
-    auc = roc_auc(long, ["horizon"], "flag", "y").select("horizon", "auc")
+    bound = 3 * table_rows(spark, root, "train_sessions")
+    auc = roc_auc(long, ["horizon"], "flag", "y", bound=bound).select("horizon", "auc")
     rates = long.groupBy("horizon").agg(
         F.avg(F.when(F.col("flag") == 1, F.col("y").cast("double"))).alias("rate_flag1"),
         F.avg(F.when(F.col("flag") == 0, F.col("y").cast("double"))).alias("rate_flag0"),

@@ -21,6 +21,7 @@ from uptake.operators import tfidf
 from uptake.operators.folds import N_FOLDS, assign_folds
 from uptake.schema import BASELINE_CATEGORIES, HORIZONS, LABELS
 from uptake.sources import load_sessions, read_table
+from uptake.sources.tables import table_rows
 
 # Never features: identifiers, the group key, topic text, the tag, the outcome leak and labels.
 EXPLICIT_DROPS = ("ID", "farmer_name", "is_train", "topics", "topics_list", "has_second_training") + tuple(
@@ -100,7 +101,7 @@ def build_features(
 
     # Date-like strings are dropped by the leakage rule, so they are never encoded.
     cats = [c for c in categorical_columns(combined) if leakage_decision(c)[0]]
-    codes = encoders.fit_label_codes(combined, cats)
+    codes = encoders.fit_label_codes(combined, cats, bound=len(cats) * (train.count() + test.count()))
     coded = encoders.apply_label_codes(encoded, codes, cats, ["is_train", "ID"])
 
     kept = [c for c in coded.columns if leakage_decision(c)[0]]
@@ -151,13 +152,13 @@ CATEGORY_MODES_SQL = " UNION ALL ".join(
 )
 
 
-def one_hot_slots(train: DataFrame, test: DataFrame, columns=BASELINE_CATEGORIES) -> DataFrame:
+def one_hot_slots(train: DataFrame, test: DataFrame, columns=BASELINE_CATEGORIES, bound: int | None = None) -> DataFrame:
     """``split, ID, column, value, slot`` for the baseline categories (mode-filled, unseen -> null)."""
     modes = encoders.fit_modes(train, columns)
     s = hist.tag_sessions(train, test, ["ID", *columns])
     long = encoders.long_values(s, columns, keep=["is_train", "ID"])
     filled = encoders.fill_with_modes(long, modes)
-    slots = encoders.fit_one_hot(filled.filter(F.col("is_train") == 1))
+    slots = encoders.fit_one_hot(filled.filter(F.col("is_train") == 1), bound=bound)
     return filled.join(slots, ["column", "value"], "left").select(
         F.when(F.col("is_train") == 1, "train").otherwise("test").alias("split"), "ID", "column", "value", "slot"
     )
@@ -166,7 +167,7 @@ def one_hot_slots(train: DataFrame, test: DataFrame, columns=BASELINE_CATEGORIES
 def one_hot_categories(spark: SparkSession, root: str) -> DataFrame:
     """One-hot positions of the baseline's eight categories for train and test sessions."""
     _, train, test = load_sessions(spark, root)
-    return one_hot_slots(train, test)
+    return one_hot_slots(train, test, bound=len(BASELINE_CATEGORIES) * table_rows(spark, root, "train_sessions"))
 
 
 def _one_hot_sql() -> str:
@@ -193,7 +194,8 @@ def label_codes(spark: SparkSession, root: str) -> DataFrame:
     """Sorted integer codes of the categorical strings reaching the boosted models."""
     _, train, test = load_sessions(spark, root)
     s = hist.tag_sessions(train, test, list(LABEL_CODE_COLUMNS))
-    return encoders.fit_label_codes(s, LABEL_CODE_COLUMNS)
+    bound = len(LABEL_CODE_COLUMNS) * table_rows(spark, root, "train_sessions", "test_sessions")
+    return encoders.fit_label_codes(s, LABEL_CODE_COLUMNS, bound=bound)
 
 
 LABEL_CODES_SQL = "\nUNION ALL\n".join(
@@ -247,4 +249,5 @@ def stratified_group_folds(spark: SparkSession, root: str, k: int = N_FOLDS) ->
     """15 folds per horizon that never split a farmer and spread positives evenly."""
     train = read_table(spark, root, "train_sessions")
     rows = horizon_rows(train)
-    return assign_folds(rows, "farmer_name", "y", strata=["horizon"], k=k).select("horizon", "ID", "fold")
+    bound = len(HORIZONS) * table_rows(spark, root, "train_sessions")
+    return assign_folds(rows, "farmer_name", "y", strata=["horizon"], k=k, bound=bound).select("horizon", "ID", "fold")

@@ -14,6 +14,7 @@ from uptake.operators import history as hist
 from uptake.operators.metrics import roc_auc
 from uptake.schema import ENTITIES, HORIZONS, LABELS, TAGS
 from uptake.sources import load_sessions, read_table
+from uptake.sources.tables import table_rows
 
 
 def entity_history(spark: SparkSession, root: str) -> DataFrame:
@@ -211,7 +212,8 @@ def feature_auc_scan(spark: SparkSession, root: str) -> DataFrame:
         ).alias("r"),
     ).select("r.*")
     long = long.filter(F.col("y").isNotNull())
-    return roc_auc(long, ["feature", "horizon"], "value", "y").select(
+    bound = 3 * len(feats) * table_rows(spark, root, "train_sessions")
+    return roc_auc(long, ["feature", "horizon"], "value", "y", bound=bound).select(
         "feature", F.col("horizon").cast("int").alias("horizon"), "auc"
     )
 

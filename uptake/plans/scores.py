@@ -32,6 +32,7 @@ from uptake.schema import HORIZONS, LABELS, SUBMISSION_COLUMNS, TAGS
 from uptake.session import fresh_dir
 from uptake.sources.csv import write_csv
 from uptake.sources import read_table
+from uptake.sources.tables import table_rows
 
 ENGINES = (("primary", "primary_score"), ("secondary", "secondary_score"))
 MODEL_GROUP = ["horizon", "fold", "seed"]
@@ -46,11 +47,12 @@ def labelled_scores(scores: DataFrame, train: DataFrame) -> DataFrame:
     return out.withColumn("y", F.when(F.col("role") == "val", F.col("_y"))).drop("_y")
 
 
-def calibrate(scores: DataFrame, train: DataFrame) -> DataFrame:
+def calibrate(scores: DataFrame, train: DataFrame, bound: int | None = None) -> DataFrame:
     """Add ``cal_primary`` and ``cal_secondary``: isotonic maps fitted on each (horizon, fold, seed,
     engine)'s labelled val rows, applied to all of its rows, clipped to [1e-15, 1].
 
     Both engines are fitted and looked up in one pass, with the engine as part of the group.
+    ``bound``, when given, is an upper bound on the rows of ``scores``.
     """
     rows = labelled_scores(scores, train)
     engines = F.explode(
@@ -59,9 +61,9 @@ def calibrate(scores: DataFrame, train: DataFrame) -> DataFrame:
     group = [*MODEL_GROUP, "engine"]
     fit_rows = rows.filter((F.col("role") == "val") & F.col("y").isNotNull())
     fit_long = fit_rows.select(*MODEL_GROUP, "y", engines).select(*MODEL_GROUP, "_e.engine", "_e.x", "y")
-    blocks = fit_isotonic(fit_long, group, "x", "y")
+    blocks = fit_isotonic(fit_long, group, "x", "y", bound=None if bound is None else 2 * bound)
     points = rows.select(*MODEL_GROUP, engines).select(*MODEL_GROUP, "_e.engine", "_e.x")
-    mapped = isotonic_lookup(points, blocks, group)
+    mapped = isotonic_lookup(points, blocks, group, bound=None if bound is None else 6 * bound)
     for engine, col in ENGINES:
         m = mapped.filter(F.col("engine") == engine).select(
             *MODEL_GROUP, F.col("x").alias(f"_x_{engine}"), clip(F.col("value"), MODEL_FLOOR, 1.0).alias(f"cal_{engine}")
@@ -71,10 +73,10 @@ def calibrate(scores: DataFrame, train: DataFrame) -> DataFrame:
     return rows
 
 
-def blended(scores: DataFrame, train: DataFrame) -> DataFrame:
+def blended(scores: DataFrame, train: DataFrame, bound: int | None = None) -> DataFrame:
     """Calibrated rows with ``arithmetic``, ``geometric`` and ``hybrid`` blends."""
     a, b = F.col("cal_primary"), F.col("cal_secondary")
-    return calibrate(scores, train).withColumns(
+    return calibrate(scores, train, bound).withColumns(
         {"arithmetic": arithmetic_blend(a, b), "geometric": geometric_blend(a, b), "hybrid": hybrid_blend(a, b)}
     )
 
@@ -114,40 +116,43 @@ def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, root, "model_scores"), read_table(spark, root, "train_sessions")
 
 
+def _blended_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, int]:
+    """Blended stored scores, the train table, and the score table's row count (from metadata)."""
+    scores, train = _inputs(spark, root)
+    n = table_rows(spark, root, "model_scores")
+    return blended(scores, train, n), train, n
+
+
 def isotonic_calibration(spark: SparkSession, root: str) -> DataFrame:
     """Each stored score calibrated by its fold's isotonic map, for val and test rows."""
     scores, train = _inputs(spark, root)
-    return calibrate(scores, train).select(*SCORE_KEY, "cal_primary", "cal_secondary")
+    n = table_rows(spark, root, "model_scores")
+    return calibrate(scores, train, n).select(*SCORE_KEY, "cal_primary", "cal_secondary")
 
 
 def blend_scores(spark: SparkSession, root: str) -> DataFrame:
     """Arithmetic, geometric and hybrid blends of the two calibrated engines per score row."""
-    scores, train = _inputs(spark, root)
-    return blended(scores, train).select(*SCORE_KEY, "arithmetic", "geometric", "hybrid")
+    return _blended_inputs(spark, root)[0].select(*SCORE_KEY, "arithmetic", "geometric", "hybrid")
 
 
 def seed_average(spark: SparkSession, root: str) -> DataFrame:
     """The calibrated hybrid blend averaged over seeds per ID, horizon, fold and role."""
-    scores, train = _inputs(spark, root)
-    return seed_means(blended(scores, train)).select("ID", "horizon", "fold", "role", "seeds", "p")
+    return seed_means(_blended_inputs(spark, root)[0]).select("ID", "horizon", "fold", "role", "seeds", "p")
 
 
 def out_of_fold_scores(spark: SparkSession, root: str) -> DataFrame:
     """Out-of-fold ensemble prediction per train session and horizon."""
-    scores, train = _inputs(spark, root)
-    return out_of_fold(blended(scores, train))
+    return out_of_fold(_blended_inputs(spark, root)[0])
 
 
 def test_fold_mean(spark: SparkSession, root: str) -> DataFrame:
     """Final ensemble test prediction per session and horizon, before post-processing."""
-    scores, train = _inputs(spark, root)
-    return test_means(blended(scores, train)).select("ID", "horizon", "folds", "p")
+    return test_means(_blended_inputs(spark, root)[0]).select("ID", "horizon", "folds", "p")
 
 
 def final_answer_sheet(spark: SparkSession, root: str) -> DataFrame:
-    scores, train = _inputs(spark, root)
     template = read_table(spark, root, "submission_template")
-    return answer_sheet(test_means(blended(scores, train)), template)
+    return answer_sheet(test_means(_blended_inputs(spark, root)[0]), template)
 
 
 def submission_from_scores(spark: SparkSession, root: str, csv_path: str | None = None) -> DataFrame:
@@ -167,21 +172,21 @@ def write_answer_sheet(sheet: DataFrame, path: str) -> None:
 
 
 def _oof_with_labels(spark: SparkSession, root: str, value: str = "hybrid") -> DataFrame:
-    scores, train = _inputs(spark, root)
-    oof = out_of_fold(blended(scores, train), value)
+    blend, train, _ = _blended_inputs(spark, root)
+    oof = out_of_fold(blend, value)
     labels = horizon_rows(train, keep=("ID",))
     return oof.join(labels, ["ID", "horizon"], "inner")
 
 
-def fold_metrics_of(oof: DataFrame) -> DataFrame:
-    auc = roc_auc(oof, ["horizon", "fold"], "p", "y")
+def fold_metrics_of(oof: DataFrame, bound: int | None = None) -> DataFrame:
+    auc = roc_auc(oof, ["horizon", "fold"], "p", "y", bound=bound)
     ll = log_loss(oof, ["horizon", "fold"], "p", "y").select("horizon", "fold", "log_loss")
     return auc.join(ll, ["horizon", "fold"]).select("horizon", "fold", "rows", "positives", "auc", "log_loss")
 
 
 def fold_metrics(spark: SparkSession, root: str) -> DataFrame:
     """AUC and log loss of the out-of-fold ensemble per horizon and fold."""
-    return fold_metrics_of(_oof_with_labels(spark, root))
+    return fold_metrics_of(_oof_with_labels(spark, root), table_rows(spark, root, "model_scores"))
 
 
 def cv_summary(per_fold: DataFrame) -> DataFrame:
@@ -228,8 +233,8 @@ def calibration_plateaus(spark: SparkSession, root: str) -> DataFrame:
 
 def blend_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Pooled out-of-fold AUC and log loss of each engine alone and of the three blends."""
-    scores, train = _inputs(spark, root)
-    b = blended(scores, train).filter(F.col("role") == "val")
+    blend, train, n = _blended_inputs(spark, root)
+    b = blend.filter(F.col("role") == "val")
     methods = {
         "primary": "cal_primary",
         "secondary": "cal_secondary",
@@ -249,15 +254,14 @@ def blend_comparison(spark: SparkSession, root: str) -> DataFrame:
     per_id = long.groupBy("ID", "horizon", "fold", "method").agg(F.avg("v").alias("p"))
     per_id = per_id.withColumn("p", clip(F.col("p"), MODEL_FLOOR, FOLD_CEILING))
     labelled = per_id.join(horizon_rows(train, keep=("ID",)), ["ID", "horizon"], "inner")
-    auc = roc_auc(labelled, ["horizon", "method"], "p", "y").select("horizon", "method", "auc")
+    auc = roc_auc(labelled, ["horizon", "method"], "p", "y", bound=5 * n).select("horizon", "method", "auc")
     ll = log_loss(labelled, ["horizon", "method"], "p", "y").select("horizon", "method", "log_loss")
     return auc.join(ll, ["horizon", "method"])
 
 
 def horizon_order_violations(spark: SparkSession, root: str) -> DataFrame:
     """Test sessions whose raw ensemble predictions break 7 <= 90 <= 120 days."""
-    scores, train = _inputs(spark, root)
-    wide = test_means(blended(scores, train)).groupBy("ID").pivot("horizon", list(HORIZONS)).agg(F.first("p"))
+    wide = test_means(_blended_inputs(spark, root)[0]).groupBy("ID").pivot("horizon", list(HORIZONS)).agg(F.first("p"))
     pairs = [("07>90", "7", "90"), ("90>120", "90", "120")]
     aggs = []
     for name, a, b in pairs:
@@ -272,7 +276,7 @@ def horizon_order_violations(spark: SparkSession, root: str) -> DataFrame:
     return wide.agg(F.array(*aggs).alias("a")).select(F.explode("a").alias("r")).select("r.*")
 
 
-def sheet_metrics(sheet: DataFrame, outcomes: DataFrame, fractions=RECALL_FRACTIONS) -> DataFrame:
+def sheet_metrics(sheet: DataFrame, outcomes: DataFrame, fractions=RECALL_FRACTIONS, bound: int | None = None) -> DataFrame:
     """``horizon, metric, value`` of the answer sheet's LogLoss columns against held-back labels."""
     long = sheet.select(
         "ID",
@@ -289,16 +293,18 @@ def sheet_metrics(sheet: DataFrame, outcomes: DataFrame, fractions=RECALL_FRACTI
         ),
     ).select("ID", "t.horizon", "t.y")
     rows = long.join(truth, ["ID", "horizon"], "inner").filter(F.col("p").isNotNull() & F.col("y").isNotNull())
-    return metric_table(rows, ["horizon"], "p", "y", "ID", fractions)
+    return metric_table(rows, ["horizon"], "p", "y", "ID", fractions, bound)
 
 
-def metric_table(rows: DataFrame, group_cols, score: str, label: str, id_col: str, fractions=RECALL_FRACTIONS) -> DataFrame:
+def metric_table(
+    rows: DataFrame, group_cols, score: str, label: str, id_col: str, fractions=RECALL_FRACTIONS, bound: int | None = None
+) -> DataFrame:
     """Long ``group..., metric, value``: roc_auc, log_loss, average_precision, recall_at_*, prevalence."""
     group_cols = list(group_cols)
-    auc = roc_auc(rows, group_cols, score, label)
+    auc = roc_auc(rows, group_cols, score, label, bound=bound)
     ll = log_loss(rows, group_cols, score, label).select(*group_cols, "log_loss")
-    ap = average_precision(rows, group_cols, score, label)
-    rec = recall_at_k(rows, group_cols, score, label, id_col, fractions)
+    ap = average_precision(rows, group_cols, score, label, bound=bound)
+    rec = recall_at_k(rows, group_cols, score, label, id_col, fractions, bound=bound)
     rec = rec.groupBy(*group_cols).pivot("fraction", [float(f) for f in fractions]).agg(F.first("recall"))
     rec = rec.select(
         *group_cols, *[F.col(f"`{float(f)}`").alias(f"recall_at_{round(f * 100)}") for f in fractions]
@@ -324,7 +330,8 @@ def metric_table(rows: DataFrame, group_cols, score: str, label: str, id_col: st
 def holdout_metric_report(spark: SparkSession, root: str) -> DataFrame:
     """Score the final answer sheet against held-back test outcomes per horizon."""
     sheet = final_answer_sheet(spark, root)
-    out = sheet_metrics(sheet, read_table(spark, root, "test_outcomes"))
+    n = table_rows(spark, root, "submission_template")
+    out = sheet_metrics(sheet, read_table(spark, root, "test_outcomes"), bound=3 * n)
     return out.select(F.col("horizon").cast("int").alias("horizon"), "metric", "value")
 
 
@@ -338,7 +345,8 @@ def outreach_shortlist(spark: SparkSession, root: str, share: float = 0.1) -> Da
     sheet = final_answer_sheet(spark, root).select("ID", F.col("Target_120_AUC").alias("p120"))
     sheet = sheet.filter(F.col("p120").isNotNull())
     n = sheet.agg(F.count(F.lit(1)).alias("_n"))
-    ranked = row_rank(sheet.withColumn("_neg", -F.col("p120")), [], ["_neg", "ID"], "rank")
+    bound = table_rows(spark, root, "submission_template")
+    ranked = row_rank(sheet.withColumn("_neg", -F.col("p120")), [], ["_neg", "ID"], "rank", bound=bound)
     k = F.ceil(F.col("_n").cast("double") * F.lit(float(share)))
     return (
         ranked.crossJoin(F.broadcast(n))
@@ -365,7 +373,8 @@ def _engine_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def engine_roc_auc(spark: SparkSession, root: str) -> DataFrame:
     """Exact ROC AUC of each engine's raw out-of-fold scores per horizon and seed."""
-    return roc_auc(_engine_rows(spark, root), ["horizon", "seed", "engine"], "score", "y")
+    n = 2 * table_rows(spark, root, "model_scores")
+    return roc_auc(_engine_rows(spark, root), ["horizon", "seed", "engine"], "score", "y", bound=n)
 
 
 def engine_log_loss(spark: SparkSession, root: str) -> DataFrame:
@@ -375,12 +384,15 @@ def engine_log_loss(spark: SparkSession, root: str) -> DataFrame:
 
 def engine_average_precision(spark: SparkSession, root: str) -> DataFrame:
     """Average precision of each engine's raw out-of-fold scores per horizon and seed."""
-    return average_precision(_engine_rows(spark, root), ["horizon", "seed", "engine"], "score", "y")
+    n = 2 * table_rows(spark, root, "model_scores")
+    return average_precision(_engine_rows(spark, root), ["horizon", "seed", "engine"], "score", "y", bound=n)
 
 
 def engine_recall_at_k(spark: SparkSession, root: str) -> DataFrame:
     """Share of adopters in the top 5/10/20% of val sessions by each engine's raw score."""
-    return recall_at_k(_engine_rows(spark, root), ["horizon", "seed", "engine"], "score", "y", "ID", RECALL_FRACTIONS)
+    n = 2 * table_rows(spark, root, "model_scores")
+    rows = _engine_rows(spark, root)
+    return recall_at_k(rows, ["horizon", "seed", "engine"], "score", "y", "ID", RECALL_FRACTIONS, bound=n)
 
 
 def score_deciles(spark: SparkSession, root: str, accuracy: int = 10000) -> DataFrame:

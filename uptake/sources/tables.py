@@ -66,3 +66,8 @@ def cast_labels(df: DataFrame, labels: list[str]) -> DataFrame:
             for c in labels
         }
     )
+
+
+def table_rows(spark: SparkSession, root: str, *names: str) -> int:
+    """Total rows of the named tables; for Parquet the count comes from file metadata."""
+    return sum(read_table(spark, root, n).count() for n in names)
