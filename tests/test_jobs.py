@@ -110,9 +110,8 @@ def test_score_laws(spark, sf001):
     assert not oof.duplicated(["ID", "horizon"]).any()
     assert ((oof.p > 0) & (oof.p < 1)).all()
     cal = S.isotonic_calibration(spark, sf001).toPandas()
-    for _, g in cal.dropna().groupby(["horizon", "fold", "seed"]):
-        pass
     assert cal.cal_primary.dropna().between(1e-15, 1).all()
+    assert cal.cal_secondary.dropna().between(1e-15, 1).all()
 
 
 def test_calibration_is_monotone_per_group(spark, sf001):
@@ -169,3 +168,22 @@ def test_approximate_jobs_within_bounds(spark, sf001, name):
                 target = -(-j * n // 10)
                 ranks = [i + 1 for i, x in enumerate(vals) if x == v]
                 assert min(abs(r - target) for r in ranks) <= 0.01 * n
+
+
+def test_feature_table_shape_and_rules(spark, sf0001):
+    from uptake.plans.features import feature_table, leakage_decision
+
+    table = feature_table(spark, sf0001)
+    side = ["is_train", "ID", "farmer_name", "adopted_within_07_days", "adopted_within_90_days", "adopted_within_120_days"]
+    feats = [c for c in table.columns if c not in side]
+    assert len(feats) == 71
+    assert all(leakage_decision(c)[0] for c in feats)
+    assert "training_day_of_week" in feats and "has_second_training" not in feats
+    pdf = table.toPandas()
+    assert pdf[feats].notna().all().all()
+    t = pdf[[f"tfidf_{i}" for i in range(50)]].to_numpy()
+    norms = (t**2).sum(axis=1)
+    assert ((abs(norms - 1) < 1e-9) | (norms == 0)).all()
+    n = spark.read.parquet(os.path.join(sf0001, "train_sessions.parquet")).count()
+    m = spark.read.parquet(os.path.join(sf0001, "test_sessions.parquet")).count()
+    assert len(pdf) == n + m and not pdf.duplicated(["is_train", "ID"]).any()

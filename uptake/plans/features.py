@@ -251,3 +251,11 @@ def stratified_group_folds(spark: SparkSession, root: str, k: int = N_FOLDS) ->
     rows = horizon_rows(train)
     bound = len(HORIZONS) * table_rows(spark, root, "train_sessions")
     return assign_folds(rows, "farmer_name", "y", strata=["horizon"], k=k, bound=bound).select("horizon", "ID", "fold")
+
+
+def feature_table(spark: SparkSession, root: str) -> DataFrame:
+    """The model input table: one row per train and test session, keyed by ``(is_train, ID)``,
+    with ``farmer_name`` and the labels kept aside, then every feature the boosted models read."""
+    prior, train, test = load_sessions(spark, root)
+    table, _ = build_features(prior, train, test)
+    return table
