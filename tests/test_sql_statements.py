@@ -20,6 +20,7 @@ CASES = [
     (H.trainer_leaderboard, H.TRAINER_LEADERBOARD_SQL),
     (H.repeat_attendance_lift, H.REPEAT_ATTENDANCE_LIFT_SQL),
     (H.cold_start_fallback, H.COLD_START_FALLBACK_SQL),
+    (H.feature_auc_scan, H.FEATURE_AUC_SCAN_SQL),
     (D.horizon_funnel, D.HORIZON_FUNNEL_SQL),
     (D.split_summary, D.SPLIT_SUMMARY_SQL),
     (D.topic_adoption, D.TOPIC_ADOPTION_SQL),

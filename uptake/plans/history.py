@@ -261,3 +261,27 @@ def feature_shift(spark: SparkSession, root: str) -> DataFrame:
         F.avg(F.when(tr, fb)).alias("fallback_train"),
         F.avg(F.when(~tr, fb)).alias("fallback_test"),
     )
+
+
+def _feature_auc_scan_sql() -> str:
+    feats = hist.encoding_columns()
+    longs = " UNION ALL ".join(
+        f"SELECT '{f}' AS feature, {h} AS horizon, CAST({f} AS DOUBLE) AS v, y{h} AS y FROM r WHERE y{h} IS NOT NULL"
+        for f in feats
+        for h in HORIZONS
+    )
+    labels = ", ".join(f"t.{LABELS[h]} AS y{h}" for h in HORIZONS)
+    return f"""
+WITH te AS ({TARGET_ENCODING_SQL}),
+r AS (SELECT te.*, {labels} FROM te JOIN train_sessions t ON te.ID = t.ID WHERE te.is_train = 1),
+l AS ({longs}),
+g AS (SELECT DISTINCT feature, horizon FROM l),
+a AS (SELECT p.feature, p.horizon,
+             sum(CASE WHEN p.v > n.v THEN 1.0 WHEN p.v = n.v THEN 0.5 ELSE 0.0 END) / count(*) AS auc
+      FROM (SELECT * FROM l WHERE y = 1) p JOIN (SELECT * FROM l WHERE y = 0) n
+        ON p.feature = n.feature AND p.horizon = n.horizon GROUP BY p.feature, p.horizon)
+SELECT g.feature, CAST(g.horizon AS INTEGER) AS horizon, a.auc FROM g LEFT JOIN a USING (feature, horizon)
+"""
+
+
+FEATURE_AUC_SCAN_SQL = _feature_auc_scan_sql()

@@ -45,7 +45,7 @@ def stream_entity_history(
     source: str,
     checkpoint: str,
     out_dir: str,
-    files_per_trigger: int = 1,
+    files_per_trigger: int = 64,
 ) -> DataFrame:
     """Run the stream over everything available now, then return the published table.
 
