@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from uptake.session import checkpoint_root
 from uptake.operators.ordering import DEFAULT_ROWS_PER_BUCKET, bucket_column, running_aggregates
 
 
@@ -99,7 +100,10 @@ def fit_isotonic(
         agg = agg.withColumn("_b", bucket).groupBy(*group_cols, "_b").applyInPandas(pool, schema)
     blocks = agg.groupBy(*group_cols).applyInPandas(pool, schema)
     blocks = blocks.select(*group_cols, "x_lo", "x_hi", (F.col("sy") / F.col("n")).alias("value"))
-    return blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    # The fitted map is small (for 0/1 labels at most positives + 2 blocks per group); writing it to
+    # the checkpoint folder cuts the fit's lineage from every plan that applies it.
+    checkpoint_root(points.sparkSession)
+    return blocks.checkpoint(eager=True)
 
 
 def isotonic_lookup(

@@ -29,7 +29,7 @@ from uptake.operators.metrics import average_precision, log_loss, recall_at_k, r
 from uptake.operators.ordering import row_rank
 from uptake.plans.features import horizon_rows
 from uptake.schema import HORIZONS, LABELS, SUBMISSION_COLUMNS, TAGS
-from uptake.session import fresh_dir
+from uptake.session import checkpoint_root, fresh_dir
 from uptake.sources.csv import write_csv
 from uptake.sources import read_table
 from uptake.sources.tables import table_rows
@@ -199,9 +199,12 @@ def cv_summary(per_fold: DataFrame) -> DataFrame:
 def cv_report(spark: SparkSession, root: str) -> DataFrame:
     """Cross-validation summary per horizon: mean fold AUC and mean fold log loss.
 
-    Per-fold figures are printed as they are reported.
+    Per-fold figures are printed as they are reported. The per-fold table (one row per horizon and
+    fold) is written to the checkpoint folder once, so printing and summarising it do not run the
+    calibration and blend plan twice.
     """
-    per_fold = fold_metrics(spark, root)
+    checkpoint_root(spark)
+    per_fold = fold_metrics(spark, root).checkpoint(eager=True)
     for r in per_fold.orderBy("horizon", "fold").collect():
         auc = "n/a" if r["auc"] is None else f"{r['auc']:.5f}"
         print(f"horizon {r['horizon']:>3} fold {r['fold']:02d} | AUC: {auc} | LogLoss: {r['log_loss']:.5f}")
