@@ -48,6 +48,7 @@ CASES = [
     (S.engine_log_loss, S.ENGINE_LOG_LOSS_SQL),
     (S.engine_average_precision, S.ENGINE_AVERAGE_PRECISION_SQL),
     (S.engine_recall_at_k, S.ENGINE_RECALL_AT_K_SQL),
+    (S.model_score_duplicates, S.MODEL_SCORE_DUPLICATES_SQL),
 ]
 
 
@@ -71,3 +72,32 @@ def test_survives_repartitioning(spark, sf001, tmp_path):
         )
     assert_matches_sql(H.target_encoding(spark, str(tmp_path)), H.TARGET_ENCODING_SQL, sf001)
     assert_matches_sql(D.topic_adoption(spark, str(tmp_path)), D.TOPIC_ADOPTION_SQL, sf001)
+
+
+def test_model_score_duplicates_built_rows(spark, tmp_path):
+    """Repeated score keys: exact copies, copies with a changed score, null scores and null keys."""
+    from uptake.schema import MODEL_SCORE_SCHEMA
+
+    rows = [
+        ("a", 7, 0, 42, "val", 0.1, 0.2),
+        ("a", 7, 0, 42, "val", 0.1, 0.2),
+        ("a", 7, 0, 42, "test", 0.1, 0.2),
+        ("b", 7, 0, 42, "val", 0.3, 0.4),
+        ("b", 7, 0, 42, "val", 0.3, 0.5),
+        ("b", 7, 0, 42, "val", 0.3, 0.5),
+        ("c", 90, 1, 42, "val", None, 0.4),
+        ("c", 90, 1, 42, "val", None, 0.4),
+        ("d", 120, 2, 2024, "test", 0.9, 0.8),
+        (None, 120, 2, 2024, "test", 0.9, 0.8),
+        (None, 120, 2, 2024, "test", 0.7, 0.8),
+    ]
+    spark.createDataFrame(rows, MODEL_SCORE_SCHEMA).write.parquet(str(tmp_path / "model_scores.parquet"))
+    out = S.model_score_duplicates(spark, str(tmp_path))
+    got = {(r["ID"], r["role"]): (r["copies"], r["versions"], r["scores_differ"]) for r in out.collect()}
+    assert got == {
+        ("a", "val"): (2, 1, False),
+        ("b", "val"): (3, 2, True),
+        ("c", "val"): (2, 1, False),
+        (None, "test"): (2, 2, True),
+    }
+    assert_matches_sql(out, S.MODEL_SCORE_DUPLICATES_SQL, str(tmp_path))

@@ -473,3 +473,33 @@ SELECT horizon, seed, engine, CAST(f.fraction AS DOUBLE) AS fraction,
          sum(CASE WHEN rk <= ceil(n * CAST(f.fraction AS DOUBLE)) THEN y ELSE 0 END) / any_value(P) END AS recall
 FROM o CROSS JOIN f GROUP BY horizon, seed, engine, f.fraction
 """
+
+
+def model_score_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Score keys (ID, horizon, fold, seed, role) stored more than once.
+
+    Calibration fits on every stored val row, so a repeated key would weigh its label twice and a
+    repeated key with different scores would make the blend depend on which copy a join meets.
+    ``versions`` counts distinct (primary, secondary) score pairs among the copies.
+    """
+    scores = read_table(spark, root, "model_scores")
+    pairs = scores.groupBy(*SCORE_KEY, "primary_score", "secondary_score").agg(F.count(F.lit(1)).alias("_copies"))
+    return (
+        pairs.groupBy(*SCORE_KEY)
+        .agg(F.sum("_copies").cast("long").alias("copies"), F.count(F.lit(1)).alias("versions"))
+        .filter(F.col("copies") > 1)
+        .withColumn("scores_differ", F.col("versions") > 1)
+    )
+
+
+MODEL_SCORE_DUPLICATES_SQL = """
+WITH c AS (SELECT ID, horizon, fold, seed, role, count(*) AS copies
+           FROM model_scores GROUP BY ALL HAVING count(*) > 1),
+v AS (SELECT ID, horizon, fold, seed, role, count(*) AS versions
+      FROM (SELECT DISTINCT ID, horizon, fold, seed, role, primary_score, secondary_score FROM model_scores)
+      GROUP BY ALL)
+SELECT c.ID, c.horizon, c.fold, c.seed, c.role, c.copies, v.versions, v.versions > 1 AS scores_differ
+FROM c JOIN v ON c.ID IS NOT DISTINCT FROM v.ID AND c.horizon IS NOT DISTINCT FROM v.horizon
+  AND c.fold IS NOT DISTINCT FROM v.fold AND c.seed IS NOT DISTINCT FROM v.seed
+  AND c.role IS NOT DISTINCT FROM v.role
+"""
