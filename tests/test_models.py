@@ -92,3 +92,23 @@ def test_logistic_baseline_matches_newton(spark, sf001):
     assert len(got) == len(expect)
     assert np.abs(got.p - expect.loc[got.index]).max() < 1e-5
     assert ((got.p > 0.5).astype(int) == got.predicted).all()
+
+
+def test_feature_importance_per_horizon(spark, sf001):
+    out = M.booster_feature_importance(spark, sf001).toPandas()
+    _, feats = M.build_features(*M.load_sessions(spark, sf001))
+    for h, g in out.groupby("horizon"):
+        assert sorted(g["feature"]) == sorted(feats)
+        assert (g["importance"] >= 0).all()
+        assert abs(g["importance"].sum() - 1.0) < 1e-9 or g["importance"].sum() == 0
+        assert sorted(g["rank"]) == list(range(1, len(feats) + 1))
+        top = g.sort_values("rank")["importance"].to_numpy()
+        assert (np.diff(top) <= 0).all()
+    assert sorted(out["horizon"].unique()) == [7, 90, 120]
+
+
+def test_importance_prefers_the_signal(spark):
+    df = _separable(spark)
+    model = M.booster(replace(M.PRIMARY, rounds=8, feature_fraction=1.0), 42).fit(df)
+    weights = model.featureImportances.toArray()
+    assert weights[0] > weights[1]
