@@ -26,9 +26,11 @@ def test_session_validation_matches_sql(spark, sf001, odd, tmp_path):
     for root in (sf001, odd):
         out = str(tmp_path / os.path.basename(root))
         assert_matches_sql(M.session_validation(spark, root, out), M.SESSION_VALIDATION_SQL, root)
-        accepted = spark.read.parquet(os.path.join(out, "accepted", "train")).count()
-        rejected = spark.read.parquet(os.path.join(out, "quarantine", "train")).count()
-        assert accepted + rejected == spark.read.parquet(os.path.join(root, "train_sessions.parquet")).count()
+        written = spark.read.parquet(os.path.join(out, "train"))
+        by_status = {r["status"]: r["n"] for r in written.groupBy("status").agg(F.count(F.lit(1)).alias("n")).collect()}
+        assert set(by_status) <= {"accepted", "quarantine"}
+        assert sum(by_status.values()) == spark.read.parquet(os.path.join(root, "train_sessions.parquet")).count()
+        assert written.filter((F.col("status") == "accepted") != (F.size("rules") == 0)).count() == 0
 
 
 def test_csv_roundtrip_keeps_every_value(spark, sf001, tmp_path):

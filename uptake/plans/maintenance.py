@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,19 +15,20 @@ from uptake.session import fresh_dir
 from uptake.sources import load_sessions, read_table
 from uptake.sources.csv import csv_roundtrip
 from uptake.sources.tables import table_path
-from uptake.sources.validation import validate_sessions, violations, write_quarantine
+from uptake.sources.validation import read_quarantine, validate_sessions, violations, write_quarantine
 from uptake.streaming import stream_entity_history
 
 
 def session_validation(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Every rule violation per split, rule and ID; accepted and quarantined rows are written."""
     prior, train, test = load_sessions(spark, root)
-    # Each split's flags feed both the written tables and the violation list.
-    flagged = {k: v.persist(StorageLevel.MEMORY_AND_DISK) for k, v in validate_sessions(prior, train, test).items()}
-    write_quarantine(flagged, out_dir or fresh_dir(spark, "session_validation"))
+    flagged = validate_sessions(prior, train, test)
+    paths = write_quarantine(flagged, out_dir or fresh_dir(spark, "session_validation"))
+    # Violations come only from quarantined rows, so they are read back from what was written
+    # instead of flagging the whole table a second time.
     out = None
-    for df in flagged.values():
-        v = violations(df)
+    for split, df in flagged.items():
+        v = violations(read_quarantine(df, paths[split]).withColumn("split", F.lit(split)), "rules")
         out = v if out is None else out.unionByName(v)
     return out
 

@@ -55,10 +55,10 @@ def flag_rows(df: DataFrame, split: str, train_ids: DataFrame | None = None) ->
     return out.withColumn("broken", broken).withColumn("split", F.lit(split)).drop("_copies", "_in_train")
 
 
-def violations(flagged: DataFrame) -> DataFrame:
+def violations(flagged: DataFrame, rules: str = "broken") -> DataFrame:
     """``split, rule, ID, rows``: rows of that ID in that split breaking the rule."""
     return (
-        flagged.select("split", "ID", F.explode("broken").alias("rule"))
+        flagged.select("split", "ID", F.explode(rules).alias("rule"))
         .groupBy("split", "rule", "ID")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
@@ -73,11 +73,26 @@ def validate_sessions(prior: DataFrame, train: DataFrame, test: DataFrame) -> di
     }
 
 
-def write_quarantine(flagged: dict[str, DataFrame], out_dir: str) -> None:
-    """Accepted rows per split under ``accepted/<split>``; rejected rows, with their rules, under
-    ``quarantine/<split>``. ``out_dir`` must be a new folder."""
+def write_quarantine(flagged: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
+    """Write each split once under ``<out_dir>/<split>``, partitioned by ``status``.
+
+    ``status=accepted`` holds the rows that break no rule, ``status=quarantine`` the others; the
+    rules a row breaks are in ``rules`` (empty for accepted rows). One pass per split writes both,
+    so the flagging plan runs once without caching the table. ``out_dir`` must be a new folder.
+    Returns the folder of each split.
+    """
+    paths = {}
     for split, df in flagged.items():
-        clean = df.filter(F.size("broken") == 0).drop("broken", "split")
-        clean.write.parquet(os.path.join(out_dir, "accepted", split))
-        bad = df.filter(F.size("broken") > 0).withColumnRenamed("broken", "rules")
-        bad.write.parquet(os.path.join(out_dir, "quarantine", split))
+        path = os.path.join(out_dir, split)
+        status = F.when(F.size("broken") == 0, F.lit("accepted")).otherwise(F.lit("quarantine"))
+        staged = df.drop("split").withColumn("status", status).withColumnRenamed("broken", "rules")
+        staged.write.partitionBy("status").parquet(path)
+        paths[split] = path
+    return paths
+
+
+def read_quarantine(flagged: DataFrame, path: str) -> DataFrame:
+    """The quarantined rows of one split as written by ``write_quarantine`` (schema from ``flagged``)."""
+    schema = flagged.drop("split").withColumnRenamed("broken", "rules").schema.add("status", "string")
+    rows = flagged.sparkSession.read.schema(schema).parquet(path)
+    return rows.filter(F.col("status") == "quarantine").drop("status")
