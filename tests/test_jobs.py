@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pandas as pd
 import pytest
 from conftest import assert_frames_match, assert_matches_sql
 from pyspark.sql import functions as F
@@ -106,6 +107,10 @@ def test_score_laws(spark, sf001):
     assert ((v.iloc[:, 1:] >= 0.0005 - 1e-12) & (v.iloc[:, 1:] <= 0.9995 + 1e-12)).all().all()
     assert (v.Target_07_AUC <= v.Target_90_AUC).all() and (v.Target_90_AUC <= v.Target_120_AUC).all()
     assert (v.Target_07_AUC == v.Target_07_LogLoss).all()
+    planned = S.final_answer_sheet(spark, sf001).toPandas()
+    pd.testing.assert_frame_equal(
+        sheet.sort_values("ID").reset_index(drop=True), planned.sort_values("ID").reset_index(drop=True), rtol=0, atol=0
+    )
     b = S.blend_scores(spark, sf001).toPandas().dropna()
     assert (b.geometric <= b.hybrid + 1e-15).all() and (b.hybrid <= b.arithmetic + 1e-15).all()
     oof = S.out_of_fold_scores(spark, sf001).toPandas()

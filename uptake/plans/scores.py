@@ -30,7 +30,7 @@ from uptake.operators.ordering import row_rank
 from uptake.plans.features import horizon_rows
 from uptake.schema import HORIZONS, LABELS, SUBMISSION_COLUMNS, TAGS
 from uptake.session import checkpoint_root, fresh_dir
-from uptake.sources.csv import write_csv
+from uptake.sources.csv import csv_roundtrip
 from uptake.sources import read_table
 from uptake.sources.tables import table_rows
 
@@ -162,13 +162,16 @@ def submission_from_scores(spark: SparkSession, root: str, csv_path: str | None
     fresh folder below the checkpoint root.
     """
     sheet = final_answer_sheet(spark, root)
-    write_answer_sheet(sheet, csv_path or os.path.join(fresh_dir(spark, "submission_from_scores"), "submission"))
-    return sheet
+    return write_answer_sheet(sheet, csv_path or os.path.join(fresh_dir(spark, "submission_from_scores"), "submission"))
 
 
-def write_answer_sheet(sheet: DataFrame, path: str) -> None:
-    """Write the answer sheet as headed CSV files under the new folder ``path``."""
-    write_csv(sheet, path)
+def write_answer_sheet(sheet: DataFrame, path: str) -> DataFrame:
+    """Write the answer sheet as headed CSV files under the new folder ``path`` and return it as
+    read back from those files, so the calibration and blend plan behind it runs only once.
+
+    Doubles are written in their shortest exact form, so the values read back are the same.
+    """
+    return csv_roundtrip(sheet, path)
 
 
 def _oof_with_labels(spark: SparkSession, root: str, value: str = "hybrid") -> DataFrame:
