@@ -110,6 +110,7 @@ def test_metrics_fixture(spark):
     assert roc_auc(df, ["g"], "s", "y").first()["auc"] == pytest.approx(0.722222, abs=1e-6)
     assert average_precision(df, ["g"], "s", "y").first()["average_precision"] == pytest.approx(0.755556, abs=1e-6)
     assert log_loss(df, ["g"], "s", "y").first()["log_loss"] == pytest.approx(0.626350, abs=1e-6)
+    assert roc_auc(df, ["g"], "s", "y", with_log_loss=True).first()["log_loss"] == pytest.approx(0.626350, abs=1e-6)
     rec = {r["fraction"]: r["recall"] for r in recall_at_k(df, ["g"], "s", "y", "ID", (0.2, 0.5)).collect()}
     assert rec[0.2] == pytest.approx(1 / 3) and rec[0.5] == pytest.approx(2 / 3)
     one_class = df.filter(F.col("y") == 1)
@@ -133,6 +134,10 @@ def test_bucketed_order_matches_single_task(spark):
         assert r["auc"] == pytest.approx(_brute_auc([a for a, _ in sub], [b for _, b in sub]), abs=1e-12)
     big = roc_auc(df, ["g"], "s", "y").orderBy("g").collect()
     assert [r["auc"] for r in small] == pytest.approx([r["auc"] for r in big], abs=1e-12)
+    both = roc_auc(df, ["g"], "s", "y", rows_per_bucket=50, with_log_loss=True).orderBy("g").collect()
+    plain = log_loss(df, ["g"], "s", "y").orderBy("g").collect()
+    assert [r["auc"] for r in both] == pytest.approx([r["auc"] for r in big], abs=1e-12)
+    assert [r["log_loss"] for r in both] == pytest.approx([r["log_loss"] for r in plain], rel=1e-12)
     ranked = row_rank(df.withColumn("neg", -F.col("s")), ["g"], ["neg", "ID"], "rk", rows_per_bucket=40)
     expect = {}
     for g in range(3):

@@ -40,25 +40,39 @@ def roc_auc(
     label: str,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     bound: int | None = None,
+    with_log_loss: bool = False,
+    eps: float = EPSILON,
 ) -> DataFrame:
     """``group_cols..., rows, positives, auc`` for 0/1 ``label`` against ``score``.
 
-    ``bound``, when given, is an upper bound on the input rows (see ``running_aggregates``).
+    ``bound``, when given, is an upper bound on the input rows (see ``running_aggregates``). With
+    ``with_log_loss`` a ``log_loss`` column is added from the same collapse to distinct scores --
+    each score's two loss terms weighted by its positive and negative counts -- so a plan that
+    needs both metrics reads its input once.
     """
     counts = _score_counts(df, group_cols, score, label)
     run = running_aggregates(counts, group_cols, ["_s"], {"_cum_neg": ("sum", F.col("_neg"))}, rows_per_bucket, bound)
     below = F.col("_cum_neg") - F.col("_neg")
+    extra = []
+    if with_log_loss:
+        q = clip(F.col("_s"), eps, 1.0 - eps)
+        loss = -(F.col("_pos") * F.log(q) + F.col("_neg") * F.log(1.0 - q))
+        extra = [F.sum(loss).alias("_loss"), F.sum(F.col("_pos") + F.col("_neg")).alias("_scored")]
     agg = run.groupBy(*group_cols).agg(
         F.sum(F.col("_pos") + F.col("_neg")).alias("rows"),
         F.sum("_pos").alias("positives"),
         F.sum("_neg").alias("_n"),
         F.sum(F.col("_pos").cast("double") * (below.cast("double") + F.col("_neg") / 2.0)).alias("_area"),
+        *extra,
     )
     auc = F.when(
         (F.col("positives") > 0) & (F.col("_n") > 0),
         F.col("_area") / (F.col("positives").cast("double") * F.col("_n").cast("double")),
     )
-    return agg.withColumn("auc", auc).drop("_n", "_area")
+    out = agg.withColumn("auc", auc).drop("_n", "_area")
+    if with_log_loss:
+        out = out.withColumn("log_loss", F.col("_loss") / F.col("_scored")).drop("_loss", "_scored")
+    return out
 
 
 def average_precision(

@@ -182,9 +182,8 @@ def _oof_with_labels(spark: SparkSession, root: str, value: str = "hybrid") -> D
 
 
 def fold_metrics_of(oof: DataFrame, bound: int | None = None) -> DataFrame:
-    auc = roc_auc(oof, ["horizon", "fold"], "p", "y", bound=bound)
-    ll = log_loss(oof, ["horizon", "fold"], "p", "y").select("horizon", "fold", "log_loss")
-    return auc.join(ll, ["horizon", "fold"]).select("horizon", "fold", "rows", "positives", "auc", "log_loss")
+    metrics = roc_auc(oof, ["horizon", "fold"], "p", "y", bound=bound, with_log_loss=True)
+    return metrics.select("horizon", "fold", "rows", "positives", "auc", "log_loss")
 
 
 def fold_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -260,9 +259,8 @@ def blend_comparison(spark: SparkSession, root: str) -> DataFrame:
     per_id = long.groupBy("ID", "horizon", "fold", "method").agg(F.avg("v").alias("p"))
     per_id = per_id.withColumn("p", clip(F.col("p"), MODEL_FLOOR, FOLD_CEILING))
     labelled = per_id.join(horizon_rows(train, keep=("ID",)), ["ID", "horizon"], "inner")
-    auc = roc_auc(labelled, ["horizon", "method"], "p", "y", bound=5 * n).select("horizon", "method", "auc")
-    ll = log_loss(labelled, ["horizon", "method"], "p", "y").select("horizon", "method", "log_loss")
-    return auc.join(ll, ["horizon", "method"])
+    metrics = roc_auc(labelled, ["horizon", "method"], "p", "y", bound=5 * n, with_log_loss=True)
+    return metrics.select("horizon", "method", "auc", "log_loss")
 
 
 def horizon_order_violations(spark: SparkSession, root: str) -> DataFrame:
@@ -307,8 +305,7 @@ def metric_table(
 ) -> DataFrame:
     """Long ``group..., metric, value``: roc_auc, log_loss, average_precision, recall_at_*, prevalence."""
     group_cols = list(group_cols)
-    auc = roc_auc(rows, group_cols, score, label, bound=bound)
-    ll = log_loss(rows, group_cols, score, label).select(*group_cols, "log_loss")
+    auc = roc_auc(rows, group_cols, score, label, bound=bound, with_log_loss=True)
     ap = average_precision(rows, group_cols, score, label, bound=bound)
     rec = recall_at_k(rows, group_cols, score, label, id_col, fractions, bound=bound)
     rec = rec.groupBy(*group_cols).pivot("fraction", [float(f) for f in fractions]).agg(F.first("recall"))
@@ -316,8 +313,7 @@ def metric_table(
         *group_cols, *[F.col(f"`{float(f)}`").alias(f"recall_at_{round(f * 100)}") for f in fractions]
     )
     wide = (
-        auc.join(ll, group_cols)
-        .join(ap, group_cols)
+        auc.join(ap, group_cols)
         .join(rec, group_cols)
         .withColumn("prevalence", F.col("positives") / F.col("rows"))
         .withColumnRenamed("auc", "roc_auc")
