@@ -303,8 +303,15 @@ def sheet_metrics(sheet: DataFrame, outcomes: DataFrame, fractions=RECALL_FRACTI
 def metric_table(
     rows: DataFrame, group_cols, score: str, label: str, id_col: str, fractions=RECALL_FRACTIONS, bound: int | None = None
 ) -> DataFrame:
-    """Long ``group..., metric, value``: roc_auc, log_loss, average_precision, recall_at_*, prevalence."""
+    """Long ``group..., metric, value``: roc_auc, log_loss, average_precision, recall_at_*, prevalence.
+
+    The scored rows feed three metric plans, so they are written to the checkpoint folder once
+    (four columns per row) and the plan that produced them -- calibration, blending, a model
+    transform -- is not run three times.
+    """
     group_cols = list(group_cols)
+    checkpoint_root(rows.sparkSession)
+    rows = rows.select(*group_cols, score, label, id_col).checkpoint(eager=True)
     auc = roc_auc(rows, group_cols, score, label, bound=bound, with_log_loss=True)
     ap = average_precision(rows, group_cols, score, label, bound=bound)
     rec = recall_at_k(rows, group_cols, score, label, id_col, fractions, bound=bound)
