@@ -25,7 +25,7 @@ from uptake.operators import encoders, tfidf
 from uptake.operators.calibration import apply_isotonic, fit_isotonic
 from uptake.operators.history import target_encode
 from uptake.operators.metrics import average_precision, log_loss, recall_at_k, roc_auc
-from uptake.operators.ordering import row_rank, running_aggregates
+from uptake.operators.ordering import bucket_column, row_rank, running_aggregates
 from uptake.plans.diagnostics import month_density
 from uptake.schema import LABELS, SESSION_SCHEMA
 
@@ -144,6 +144,10 @@ def test_bucketed_order_matches_single_task(spark):
         sub = sorted([(-s, i) for gg, s, _, i in rows if gg == g])
         expect.update({(g, i): k + 1 for k, (_, i) in enumerate(sub)})
     assert {(r["g"], r["ID"]): r["rk"] for r in ranked.collect()} == expect
+    capped = bucket_column(df, ["g", "ID"], rows_per_bucket=10, max_buckets=3)
+    cut = sorted((r["g"], r["ID"], r["b"]) for r in df.select("g", "ID", capped.alias("b")).collect())
+    assert {b for _, _, b in cut} <= {0, 1, 2}
+    assert [b for _, _, b in cut] == sorted(b for _, _, b in cut)
     runs = running_aggregates(df, ["g"], ["ID"], {"m": ("max", F.col("s"))}, rows_per_bucket=40).collect()
     for r in runs:
         assert r["m"] == max(s for g, s, _, i in rows if g == r["g"] and i <= r["ID"])

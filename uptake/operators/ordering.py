@@ -26,17 +26,28 @@ from pyspark.sql import functions as F
 
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
 SAMPLES_PER_BUCKET = 20
+# Past this many buckets the buckets grow instead: the sample sent to the driver and the bounds
+# each row is compared with stay bounded, and the result stays exact (a window partition spills).
+MAX_BUCKETS = 1024
 _BUCKET = "_bucket"
 
 
 def bucket_column(
-    df: DataFrame, keys: Sequence[str], rows_per_bucket: int, bound: int | None = None
+    df: DataFrame,
+    keys: Sequence[str],
+    rows_per_bucket: int,
+    bound: int | None = None,
+    max_buckets: int = MAX_BUCKETS,
 ) -> Column | None:
-    """Bucket index per row, or None when the input fits one bucket."""
+    """Bucket index per row, or None when the input fits one bucket.
+
+    At most ``max_buckets`` buckets are made, so at most ``SAMPLES_PER_BUCKET * max_buckets``
+    sampled keys reach the driver whatever the input size.
+    """
     if bound is not None and bound <= rows_per_bucket:
         return None
     n = df.count()
-    buckets = max(1, math.ceil(n / max(1, rows_per_bucket)))
+    buckets = min(max(1, max_buckets), max(1, math.ceil(n / max(1, rows_per_bucket))))
     if buckets == 1:
         return None
     fraction = min(1.0, SAMPLES_PER_BUCKET * buckets / n)
