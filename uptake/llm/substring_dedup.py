@@ -49,9 +49,9 @@ def _later(hashes: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> tuple[np.
 
 
 def repeated_windows(docs: DataFrame, length: int = LENGTH, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Rows (id, starts): word positions, as packed 32-bit integers, at which repeated windows start.
+    """One row (id, starts) for each document with repeated windows.
 
-    A document has several rows, one per owner that found something.
+    ``starts`` are the word positions at which they start, as packed 32-bit integers.
     """
     source = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     buckets = postings.bucket_count(source, "text")
@@ -79,30 +79,33 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH, doc_id: str = "doc_i
         ids, starts = np.append(ids[repeats], more_ids), np.append(starts[repeats], more_starts)
         order = np.lexsort((starts, ids))
         ids, starts = ids[order], starts[order]
+        owners = postings.owner(words.mix(ids.view(np.uint64)), buckets)
+        return pa.Table.from_batches([postings.pack(owners, None, ids, starts, rising=True)])
+
+    def gathered(rows: pa.Table) -> pa.Table:
+        ids, starts, _ = postings.unpack(rows, rising=True)
+        order = np.lexsort((starts, ids))
+        ids, starts = ids[order], starts[order]
         fresh = np.ones(len(ids), bool)
         fresh[1:] = ids[1:] != ids[:-1]
         edges = np.append(np.flatnonzero(fresh), len(ids))
         return pa.table({"id": ids[edges[:-1]], "starts": postings.binary(starts.astype(np.int32), edges)})
 
-    return source.mapInArrow(hashed, postings.SCHEMA).groupBy("bucket").applyInArrow(compared, "id long, starts binary")
+    repeats = source.mapInArrow(hashed, postings.SCHEMA).groupBy("bucket").applyInArrow(compared, postings.SCHEMA)
+    return repeats.groupBy("bucket").applyInArrow(gathered, "id long, starts binary")
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Columns doc_id, n_words, n_removed and text: the words that stay, joined by one space."""
-    found = repeated_windows(docs, length, doc_id, text).groupBy("id").agg(F.collect_list("starts").alias("starts"))
+    found = repeated_windows(docs, length, doc_id, text)
     source = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
     both = source.join(found, F.coalesce("doc_id", F.lit(postings.NULL_ID)) == F.col("id"), "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.pieces(batches):
             here = words.split(batch.column("text"))
-            lists = batch.column("starts")
-            parts = lists.flatten()
-            sizes = np.zeros(len(parts) + 1, np.int64)
-            sizes[1:] = np.cumsum(pc.binary_length(parts).to_numpy(zero_copy_only=False) // 4)
-            ends = np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))
-            each = np.diff(sizes[np.append(0, ends)])
-            starts = postings.flat(parts, np.int32) + np.repeat(here.first[:-1], each)
+            each = pc.fill_null(pc.binary_length(batch.column("starts")), 0).to_numpy(zero_copy_only=False) // 4
+            starts = postings.flat(batch.column("starts"), np.int32) + np.repeat(here.first[:-1], each)
             last = np.repeat(here.first[1:], each)
             change = np.zeros(len(here.hashes) + 1, np.int64)
             np.add.at(change, np.minimum(starts, last), 1)
