@@ -180,12 +180,21 @@ def score_documents(docs: DataFrame, trains: Column, model: bytes, doc_id: str =
         home = sent.filter(pc.is_valid(sent["sums"]))
         runs = np.repeat(postings.flat(home["docs"], np.int64), postings.flat(home["runs"], np.uint32))
         sums = np.concatenate([sums, postings.flat(home["sums"], np.float64).reshape(-1, 4)])
-        return pa.table({"id": np.append(docs_here, runs), **{name: sums[:, i] for i, name in enumerate(_SUMS)}})
+        ids, edges = np.append(docs_here, runs), np.arange(buckets + 1)
+        owners = postings.owner(words.mix(ids.view(np.uint64)), buckets)
+        order = np.argsort(owners, kind="stable")
+        edges = np.searchsorted(owners[order], edges)
+        return pa.table({"bucket": pa.array(range(buckets), pa.int32()), "ids": postings.binary(ids[order], edges), "sums": postings.binary(sums[order].ravel(), edges * 4)})
+
+    def totalled(rows: pa.Table) -> pa.Table:
+        ids, which = np.unique(postings.flat(rows["ids"], np.int64), return_inverse=True)
+        sums = postings.flat(rows["sums"], np.float64).reshape(-1, 4)
+        return pa.table({"id": ids, **{name: np.bincount(which, sums[:, i], len(ids)) for i, name in enumerate(_SUMS)}})
 
     sent = docs.select("id", "text").mapInArrow(looked_up, f"{postings.SCHEMA}, sums binary").groupBy("bucket")
     own = vocabulary.mapInArrow(scored, "bucket int, hash long, n long, score double").groupBy("bucket")
-    total = sent.cogroup(own).applyInArrow(added, "id long, " + ", ".join(f"{name} double" for name in _SUMS))
-    total = total.groupBy("id").agg(*[F.sum(name).alias(name) for name in _SUMS])
+    parts = sent.cogroup(own).applyInArrow(added, "bucket int, ids binary, sums binary")
+    total = parts.groupBy("bucket").applyInArrow(totalled, "id long, " + ", ".join(f"{name} double" for name in _SUMS))
     return total.select(
         F.nullif("id", F.lit(postings.NULL_ID)).alias("doc_id"),
         F.col("n_tokens").cast("long").alias("n_tokens"),
