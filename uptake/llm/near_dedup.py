@@ -3,7 +3,8 @@
 A document's MinHash signature has ``COORDINATES`` values; two documents agree on about as large a
 part of them as their sets are similar. Documents are posted under their (coordinate, value) pairs,
 and those that agree on at least ``MATCHES`` are candidates, which their full sets then confirm. A
-pair at the threshold agrees on 48 of 64 on average and on fewer than 32 about once in 200,000.
+pair at the threshold agrees on 48 of 64 on average and on fewer than 32 about once in 200,000. In the
+longer comparison it agrees on 288 of 384, and on fewer than 256 about once in 10,000.
 
 What keeps the postings short:
 
@@ -12,8 +13,9 @@ What keeps the postings short:
   ``MATCHES``.
 * Rare values first, a pair that agrees on ``MATCHES`` values also meets in the first
   ``COORDINATES - MATCHES + 1`` of both, so the rest, the most frequent ones, is skipped.
-* In each posting list the members are first compared with the list's smallest one. That joins most
-  large groups. Only members that are still in different components are compared with each other.
+* In each posting list the members are first compared with the most typical one, whose values are the
+  most frequent: of edited copies, that is the original. This joins large groups at once. Only
+  members that are still in different components are compared with each other, by ``COMPARED`` values.
 
 Defined cases: null and empty texts are linked with nothing; rows that repeat an id share its answer;
 a null id is never the smallest of a group.
@@ -37,9 +39,11 @@ SHINGLE = 5
 SIMILAR = (75, 100)
 COORDINATES = 64
 MATCHES = 32
+COMPARED = 384
+COMPARED_MATCHES = 256
 
 _LAST_ID = 2**63 - 1
-_DRAWN = np.random.default_rng(7).integers(0, 2**64, (2, COORDINATES), dtype=np.uint64)
+_DRAWN = np.random.default_rng(7).integers(0, 2**64, (2, COMPARED), dtype=np.uint64)
 _FLIPS, _FACTORS = _DRAWN[0], _DRAWN[1] | np.uint64(1)
 
 
@@ -64,6 +68,21 @@ def shingles(column: pa.Array, size: int = SHINGLE) -> tuple[np.ndarray, np.ndar
     return text[fresh], hashed[fresh]
 
 
+def min_hashes(hashes: np.ndarray, n: np.ndarray, values: int) -> np.ndarray:
+    """The first ``values`` signature values of every set; ``n`` has the sizes, none of them 0."""
+    ends = np.cumsum(n)
+    begins = ends - n
+    out = np.zeros((len(n), values), np.uint32)
+    i = 0
+    while i < len(n):  # parts that stay in the processor's cache
+        j = max(i + 1, int(np.searchsorted(ends, begins[i] + 65536, "right")))
+        part, runs = hashes[begins[i] : ends[j - 1]], begins[i:j] - begins[i]
+        for c in range(values):
+            out[i:j, c] = np.minimum.reduceat((part ^ _FLIPS[c]) * _FACTORS[c], runs) >> np.uint64(32)
+        i = j
+    return out
+
+
 def _signatures(docs: DataFrame) -> DataFrame:
     """Rows (id, n, set_a, set_b, signature); the two sums stand for the set, the signature is packed."""
 
@@ -72,34 +91,42 @@ def _signatures(docs: DataFrame) -> DataFrame:
             text, hashes = shingles(batch.column("text"))
             n = np.bincount(text, minlength=len(batch))
             full = np.flatnonzero(n)
-            ends = np.cumsum(n[full])
-            begins = ends - n[full]
-            values = np.zeros((len(full), COORDINATES), np.uint32)
             sums = np.zeros((2, len(batch)), np.uint64)
-            i = 0
-            while i < len(full):  # parts that stay in the processor's cache
-                j = max(i + 1, int(np.searchsorted(ends, begins[i] + 65536, "right")))
-                part, runs = hashes[begins[i] : ends[j - 1]], begins[i:j] - begins[i]
-                for c in range(COORDINATES):
-                    values[i:j, c] = np.minimum.reduceat((part ^ _FLIPS[c]) * _FACTORS[c], runs) >> np.uint64(32)
-                sums[0, full[i:j]] = np.add.reduceat(part, runs)
-                sums[1, full[i:j]] = np.add.reduceat(words.mix(part), runs)
-                i = j
-            edges = np.append(0, np.cumsum(n > 0)) * COORDINATES
+            if len(full):
+                begins = np.cumsum(n[full]) - n[full]
+                sums[0, full] = np.add.reduceat(hashes, begins)
+                sums[1, full] = np.add.reduceat(words.mix(hashes), begins)
+            values = min_hashes(hashes, n[full], COORDINATES)
             arrays = [
                 batch.column("id"),
                 pa.array(n.astype(np.int64)),
                 pa.array(sums[0].view(np.int64)),
                 pa.array(sums[1].view(np.int64)),
-                postings.binary(values.ravel(), edges),
+                postings.binary(values.ravel(), np.append(0, np.cumsum(n > 0)) * COORDINATES),
             ]
             yield pa.RecordBatch.from_arrays(arrays, ["id", "n", "set_a", "set_b", "signature"])
 
     return docs.mapInArrow(signed, "id long, n long, set_a long, set_b long, signature binary")
 
 
+def _sets(docs: DataFrame) -> DataFrame:
+    """Rows (id, hashes, compared): full shingle sets, and eight bits of each value of a long signature."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in words.pieces(batches):
+            text, hashes = shingles(batch.column("text"))
+            n = np.bincount(text, minlength=len(batch))
+            values = min_hashes(hashes, n[n > 0], COMPARED).astype(np.uint8)
+            columns = [postings.binary(hashes, np.append(0, np.cumsum(n))), postings.binary(values.ravel(), np.append(0, np.cumsum(n > 0)) * COMPARED)]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), *columns], ["id", "hashes", "compared"])
+
+    return docs.mapInArrow(listed, "id long, hashes binary, compared binary")
+
+
 def _posted(signed: DataFrame, buckets: int) -> DataFrame:
-    """Rows (bucket, key, id, n, bits): documents under their rare shared (coordinate, value) keys.
+    """Rows (bucket, key, id, n, typical, bits): documents under their rare shared (coordinate, value) keys.
+
+    ``typical`` adds up how many documents share each of the document's values.
 
     ``bits`` has eight bits of every signature value, enough to count the agreements.
     """
@@ -128,6 +155,7 @@ def _posted(signed: DataFrame, buckets: int) -> DataFrame:
 
     first = COORDINATES - MATCHES + 1
     prefix = F.slice(F.array_sort("keys"), F.lit(1), F.lit(first - COORDINATES) + F.size("keys"))
+    typical = F.aggregate("keys", F.lit(0).cast("long"), lambda total, k: total + k["often"])
     kept = (
         signed.select("id", "signature")
         .mapInArrow(keys, postings.SCHEMA)
@@ -136,11 +164,11 @@ def _posted(signed: DataFrame, buckets: int) -> DataFrame:
         .groupBy("id")
         .agg(F.collect_list(F.struct("often", "key")).alias("keys"))
         .filter(F.size("keys") >= MATCHES)
-        .select("id", F.transform(prefix, lambda k: k["key"]).alias("keys"))
+        .select("id", F.transform(prefix, lambda k: k["key"]).alias("keys"), typical.alias("typical"))
     )
     bits = signed.select("id", "n", "signature").mapInArrow(shortened, "id long, n long, bits binary")
-    listed = kept.join(bits, "id").select("id", "n", "bits", F.explode("keys").alias("key"))
-    return listed.select(F.pmod("key", F.lit(buckets)).alias("bucket"), "key", "id", "n", "bits")
+    listed = kept.join(bits, "id").select("id", "n", "typical", "bits", F.explode("keys").alias("key"))
+    return listed.select(F.pmod("key", F.lit(buckets)).alias("bucket"), "key", "id", "n", "typical", "bits")
 
 
 def _close(n: np.ndarray, m: np.ndarray) -> np.ndarray:
@@ -152,13 +180,14 @@ def _close(n: np.ndarray, m: np.ndarray) -> np.ndarray:
 def _pairs(rows: pa.Table, known: bool) -> pa.Table:
     """Candidate pairs (a, b) of posting lists.
 
-    Without ``known`` components, each member with the smallest of its list; with them, each two
+    Without ``known`` components, each member with the most typical of its list; with them, each two
     members of different components.
     """
     key, ids = rows["key"].to_numpy(), rows["id"].to_numpy()
-    order = np.lexsort((ids, key))
+    order = np.lexsort((ids, -rows["typical"].to_numpy(), key))
     key, ids, n = key[order], ids[order], rows["n"].to_numpy()[order]
-    bits = postings.flat(rows["bits"], np.uint8).reshape(-1, COORDINATES)[order]
+    values, matches = (COMPARED, COMPARED_MATCHES) if known else (COORDINATES, MATCHES)
+    bits = postings.flat(rows["bits"], np.uint8).reshape(-1, values)[order]
     fresh = np.ones(len(key), bool)
     fresh[1:] = key[1:] != key[:-1]
     begins = np.flatnonzero(fresh)
@@ -169,7 +198,7 @@ def _pairs(rows: pa.Table, known: bool) -> pa.Table:
         some = np.flatnonzero(_close(n, n[leader]) & (ids != ids[leader]))
         for i in range(0, len(some), 65536):
             b = some[i : i + 65536]
-            b = b[(bits[b] == bits[leader[b]]).sum(axis=1) >= MATCHES]
+            b = b[(bits[b] == bits[leader[b]]).sum(axis=1) >= matches]
             found.append(np.stack([ids[leader[b]], ids[b]], axis=1))
     else:
         root = rows["root"].to_numpy()[order]
@@ -178,22 +207,16 @@ def _pairs(rows: pa.Table, known: bool) -> pa.Table:
             for a in range(i, j - 1):
                 b = np.arange(a + 1, j)
                 b = b[(root[b] != root[a]) & _close(n[b], n[a])]
-                b = b[(bits[b] == bits[a]).sum(axis=1) >= MATCHES] if len(b) else b
+                b = b[(bits[b] == bits[a]).sum(axis=1) >= matches] if len(b) else b
                 if len(b):
                     found.append(np.stack([np.full(len(b), ids[a]), ids[b]], axis=1))
-    pairs = np.unique(np.concatenate(found), axis=0)
+    pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
     return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
 
-def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in words.pieces(batches):
-            text, hashes = shingles(batch.column("text"))
-            column = postings.binary(hashes, np.searchsorted(text, np.arange(len(batch) + 1)))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), column], ["id", "hashes"])
-
     def checked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         least, of = SIMILAR
         for batch in batches:
@@ -204,11 +227,9 @@ def _confirmed(pairs: DataFrame, docs: DataFrame) -> DataFrame:
                 keep.append(of * both >= least * (len(a) + len(b) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    owned = stored(docs.join(needed, "id", "left_semi").dropDuplicates(["id"]).mapInArrow(sets, "id long, hashes binary"), "near-sets")
     return (
-        pairs.join(owned.select(F.col("id").alias("b"), F.col("hashes").alias("right")), "b")
-        .join(owned.select(F.col("id").alias("a"), F.col("hashes").alias("left")), "a")
+        pairs.join(sets.select(F.col("id").alias("b"), F.col("hashes").alias("right")), "b")
+        .join(sets.select(F.col("id").alias("a"), F.col("hashes").alias("left")), "a")
         .select("a", "b", "left", "right")
         .mapInArrow(checked, "a long, b long")
     )
@@ -222,15 +243,19 @@ def group_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     classes = stored(signed.filter("n > 0").groupBy(*same).agg(F.min(F.struct("id", "signature")).alias("first")).select(*same, "first.*"), "near-classes")
     buckets = postings.bucket_count(docs, "text")
     posted = stored(_posted(classes, buckets), "near-postings")
-    by_bucket = "a long, b long"
-    stars = stored(posted.groupBy("bucket").applyInArrow(lambda rows: _pairs(rows, known=False), by_bucket).distinct(), "near-pairs")
-    links = stored(_confirmed(stars, docs), "near-links")
+    candidates = posted.select("id").distinct()
+    sets = stored(_sets(docs.join(candidates, "id", "left_semi").dropDuplicates(["id"])), "near-sets")
+    pairs = "a long, b long"
+    stars = stored(posted.groupBy("bucket").applyInArrow(lambda rows: _pairs(rows, known=False), pairs).distinct(), "near-pairs")
+    links = stored(_confirmed(stars, sets), "near-links")
     roots = components(links)
     rooted = posted.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
-    rest = rooted.groupBy("bucket").applyInArrow(lambda rows: _pairs(rows, known=True), by_bucket).distinct().join(stars, ["a", "b"], "left_anti")
-    rest = stored(rest, "near-pairs")
+    split = rooted.groupBy("key").agg((F.min("root") < F.max("root")).alias("split")).filter("split").select("key")
+    compared = rooted.join(split, "key", "left_semi").drop("bits").join(sets.select("id", F.col("compared").alias("bits")), "id")
+    rest = compared.groupBy("bucket").applyInArrow(lambda rows: _pairs(rows, known=True), pairs).distinct()
+    rest = stored(rest.join(stars, ["a", "b"], "left_anti"), "near-pairs")
     if not rest.isEmpty():
-        roots = components(links.union(_confirmed(rest, docs)))
+        roots = components(links.union(_confirmed(rest, sets)))
     groups = classes.join(roots, F.col("id") == F.col("node"), "left").select(*same, F.coalesce("root", "id").alias("root"))
     answer = F.nullif(F.coalesce("root", "id"), F.lit(_LAST_ID))
     own = F.nullif("id", F.lit(_LAST_ID))
