@@ -48,7 +48,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix of sources takes it."""
     copies = mixing.take_copies(docs).dropDuplicates(["doc_id"]).filter("copies > 0").select("doc_id", "copies")
-    taken = docs.join(copies, _same_id(docs, copies)).select(docs["*"], F.explode(F.sequence(F.lit(1), "copies")).alias("_copy"))
+    taken = docs.join(copies, _same_id(docs, copies)).select(docs["*"], F.explode(F.sequence(F.lit(1), copies["copies"])).alias("_copy"))
     return taken.drop("_copy")
 
 

@@ -96,8 +96,9 @@ def train(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text", lang:
         return Model(languages, codes, np.zeros((FEATURES, codes.shape[1]), np.float32), np.zeros(codes.shape[1]))
     x = np.stack([np.frombuffer(r["features"], np.float32) for r in rows])
     y = codes[[languages.index(r["lang"]) for r in rows]]
+    del rows
     scale = 1 / np.sqrt(x.mean(axis=0) + 1e-6)
-    x = x * scale
+    x *= scale
     middle, bias = x.mean(axis=0), y.mean(axis=0)
     x -= middle
     inner = x @ x.T  # ridge regression in its dual form: documents are fewer than features
