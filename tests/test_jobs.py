@@ -194,3 +194,13 @@ def test_feature_table_shape_and_rules(spark, sf0001):
     n = spark.read.parquet(os.path.join(sf0001, "train_sessions.parquet")).count()
     m = spark.read.parquet(os.path.join(sf0001, "test_sessions.parquet")).count()
     assert len(pdf) == n + m and not pdf.duplicated(["is_train", "ID"]).any()
+
+
+def test_seed_and_fold_means_ignore_row_order(spark):
+    values = {42: 0.1, 888: 0.2, 2024: 0.3}  # these add up differently in other orders
+    rows = [(f"ID_{i}", 7, fold, "test", seed, values[seed]) for i in range(40) for fold in range(3) for seed in values]
+    blend = "ID string, horizon int, fold int, role string, seed int, hybrid double"
+    expected = (0.1 + 0.2 + 0.3) / 3
+    for shuffled in (rows, rows[::-1], sorted(rows, key=lambda r: hash((r[0], r[4])))):
+        out = S.test_means(spark.createDataFrame(shuffled, blend).repartition(5)).toPandas()
+        assert out.p.nunique() == 1 and out.p[0] == (expected + expected + expected) / 3

@@ -95,7 +95,7 @@ def test_logistic_baseline_matches_newton(spark, sf001):
 
 
 def test_feature_importance_per_horizon(spark, sf001):
-    out = M.booster_feature_importance(spark, sf001).toPandas()
+    out = M.feature_importance(spark, sf001).toPandas()
     _, feats = M.build_features(*M.load_sessions(spark, sf001))
     for h, g in out.groupby("horizon"):
         assert sorted(g["feature"]) == sorted(feats)

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uptake.functions.probability import (
@@ -81,10 +81,20 @@ def blended(scores: DataFrame, train: DataFrame, bound: int | None = None) -> Da
     )
 
 
+def ordered_mean(key: str, value: str) -> Column:
+    """Mean of ``value`` in a group, added up in the order of ``key``.
+
+    Floating-point sums depend on the order of their terms. With a fixed one, equal predictions stay
+    equal however the rows are stored, so ties stay ties. Meant for groups of few rows.
+    """
+    rows = F.array_sort(F.collect_list(F.when(F.col(value).isNotNull(), F.struct(F.col(key), F.col(value).alias("v")))))
+    return F.aggregate(rows, F.lit(0.0), lambda total, r: total + r["v"]) / F.nullif(F.size(rows), F.lit(0))
+
+
 def seed_means(blend: DataFrame, value: str = "hybrid") -> DataFrame:
     """``ID, horizon, fold, role, seeds, p``: mean of ``value`` over the seeds of each fold."""
     return blend.groupBy("ID", "horizon", "fold", "role").agg(
-        F.countDistinct("seed").alias("seeds"), F.avg(value).alias("p")
+        F.countDistinct("seed").alias("seeds"), ordered_mean("seed", value).alias("p")
     )
 
 
@@ -97,7 +107,7 @@ def out_of_fold(blend: DataFrame, value: str = "hybrid") -> DataFrame:
 def test_means(blend: DataFrame) -> DataFrame:
     """``ID, horizon, folds, p``: mean over folds of the seed-mean hybrid of the test rows."""
     per_fold = seed_means(blend.filter(F.col("role") == "test"))
-    return per_fold.groupBy("ID", "horizon").agg(F.count("p").alias("folds"), F.avg("p").alias("p"))
+    return per_fold.groupBy("ID", "horizon").agg(F.count("p").alias("folds"), ordered_mean("fold", "p").alias("p"))
 
 
 def answer_sheet(test_p: DataFrame, template: DataFrame) -> DataFrame:
@@ -194,22 +204,26 @@ def fold_metrics(spark: SparkSession, root: str) -> DataFrame:
 def cv_summary(per_fold: DataFrame) -> DataFrame:
     """Unweighted mean over folds (AUC over folds where it is defined)."""
     return per_fold.groupBy("horizon").agg(
-        F.count("auc").alias("folds"), F.avg("auc").alias("mean_auc"), F.avg("log_loss").alias("mean_log_loss")
+        F.count("auc").alias("folds"), ordered_mean("fold", "auc").alias("mean_auc"), ordered_mean("fold", "log_loss").alias("mean_log_loss")
     )
 
 
+def print_fold_report(per_fold: DataFrame) -> None:
+    """One line per horizon: the range of each metric over its folds."""
+    for r in per_fold.groupBy("horizon").agg(*[f("auc") for f in (F.min, F.max)], *[f("log_loss") for f in (F.min, F.max)]).orderBy("horizon").collect():
+        print(f"{r[0]}-day forecast: ranking quality {r[1]} to {r[2]}, log loss {r[3]} to {r[4]} over the folds")
+
+
 def cv_report(spark: SparkSession, root: str) -> DataFrame:
     """Cross-validation summary per horizon: mean fold AUC and mean fold log loss.
 
-    Per-fold figures are printed as they are reported. The per-fold table (one row per horizon and
+    A short summary is printed. The per-fold table (one row per horizon and
     fold) is written to the checkpoint folder once, so printing and summarising it do not run the
     calibration and blend plan twice.
     """
     checkpoint_root(spark)
     per_fold = fold_metrics(spark, root).checkpoint(eager=True)
-    for r in per_fold.orderBy("horizon", "fold").collect():
-        auc = "n/a" if r["auc"] is None else f"{r['auc']:.5f}"
-        print(f"horizon {r['horizon']:>3} fold {r['fold']:02d} | AUC: {auc} | LogLoss: {r['log_loss']:.5f}")
+    print_fold_report(per_fold)
     return cv_summary(per_fold)
 
 
@@ -256,7 +270,7 @@ def blend_comparison(spark: SparkSession, root: str) -> DataFrame:
             F.array(*[F.struct(F.lit(m).alias("method"), F.col(c).alias("v")) for m, c in methods.items()])
         ).alias("r"),
     ).select("ID", "horizon", "fold", "seed", "r.method", "r.v")
-    per_id = long.groupBy("ID", "horizon", "fold", "method").agg(F.avg("v").alias("p"))
+    per_id = long.groupBy("ID", "horizon", "fold", "method").agg(ordered_mean("seed", "v").alias("p"))
     per_id = per_id.withColumn("p", clip(F.col("p"), MODEL_FLOOR, FOLD_CEILING))
     labelled = per_id.join(horizon_rows(train, keep=("ID",)), ["ID", "horizon"], "inner")
     metrics = roc_auc(labelled, ["horizon", "method"], "p", "y", bound=5 * n, with_log_loss=True)
