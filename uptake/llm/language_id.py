@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uptake.llm import words
+from uptake.session import stored
 
 FEATURES = 1 << 12
 TRAINING_DOCUMENTS = 4000  # labelled documents the classifiers learn from, about, over all languages
@@ -76,6 +77,23 @@ def _features(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(counted, "lang string, features binary")
 
 
+def _ridge(x: np.ndarray, y: np.ndarray, steps: int = 200) -> np.ndarray:
+    """Ridge regression in its dual form, by conjugate gradients, which need no matrix besides ``x``."""
+    out, left = np.zeros_like(y), y.copy()
+    way, size = left.copy(), (left**2).sum(axis=0)
+    start = size + 1e-30
+    for _ in range(steps):
+        moved = x @ (x.T @ way) + RIDGE * len(x) * way
+        step = size / ((way * moved).sum(axis=0) + 1e-30)
+        out += step * way
+        left -= step * moved
+        size, before = (left**2).sum(axis=0), size
+        if (size < 1e-10 * start).all():
+            break
+        way = left + size / (before + 1e-30) * way
+    return out
+
+
 def train(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang", most: int = TRAINING_DOCUMENTS) -> Model | None:
     """Fit on about ``most`` of the labelled documents, evenly over languages; None when there are none.
 
@@ -90,20 +108,19 @@ def train(labelled: DataFrame, doc_id: str = "doc_id", text: str = "text", lang:
     for name in languages:
         share = F.when(F.col("lang") == name, min(1.0, most / len(languages) / counts[name])).otherwise(share)
     chance = F.pmod(F.xxhash64("id", "text"), F.lit(1_000_000)) / 1_000_000
-    rows = _features(texts.filter(chance < share)).collect()
+    rows = _features(stored(texts.filter(chance < share), "language-sample"))
     codes = codewords(len(languages))
-    if len(languages) == 1 or not rows:
+    n = rows.count()
+    if len(languages) == 1 or not n:
         return Model(languages, codes, np.zeros((FEATURES, codes.shape[1]), np.float32), np.zeros(codes.shape[1]))
-    x = np.stack([np.frombuffer(r["features"], np.float32) for r in rows])
-    y = codes[[languages.index(r["lang"]) for r in rows]]
-    del rows
+    x, y = np.empty((n, FEATURES), np.float32), np.empty((n, codes.shape[1]))
+    for i, row in enumerate(rows.toLocalIterator()):
+        x[i], y[i] = np.frombuffer(row["features"], np.float32), codes[languages.index(row["lang"])]
     scale = 1 / np.sqrt(x.mean(axis=0) + 1e-6)
     x *= scale
     middle, bias = x.mean(axis=0), y.mean(axis=0)
     x -= middle
-    inner = x @ x.T  # ridge regression in its dual form: documents are fewer than features
-    inner[np.diag_indices(len(x))] += RIDGE * len(x)
-    weights = x.T @ np.linalg.solve(inner, (y - bias).astype(np.float32))
+    weights = x.T @ _ridge(x, (y - bias).astype(np.float32))
     return Model(languages, codes, (weights * scale[:, None]).astype(np.float32), bias - middle @ weights)
 
 
