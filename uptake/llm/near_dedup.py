@@ -39,6 +39,7 @@ SHINGLE = 5
 SIMILAR = (75, 100)
 COORDINATES = 64
 MATCHES = 32
+TYPICAL_MATCHES = 44  # asked of pairs with a typical member; what this misses is compared later
 COMPARED = 384
 COMPARED_MATCHES = 256
 
@@ -186,7 +187,7 @@ def _pairs(rows: pa.Table, known: bool) -> pa.Table:
     key, ids = rows["key"].to_numpy(), rows["id"].to_numpy()
     order = np.lexsort((ids, -rows["typical"].to_numpy(), key))
     key, ids, n = key[order], ids[order], rows["n"].to_numpy()[order]
-    values, matches = (COMPARED, COMPARED_MATCHES) if known else (COORDINATES, MATCHES)
+    values, matches = (COMPARED, COMPARED_MATCHES) if known else (COORDINATES, TYPICAL_MATCHES)
     bits = postings.flat(rows["bits"], np.uint8).reshape(-1, values)[order]
     fresh = np.ones(len(key), bool)
     fresh[1:] = key[1:] != key[:-1]
