@@ -11,6 +11,8 @@ import re
 import zlib
 
 import duckdb
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from uptake.llm import (
@@ -103,6 +105,18 @@ def test_near_duplicates(docs, rows):
     assert {r[0]: tuple(r)[1:] for r in near_dedup.group_similar(docs).collect()} == expected
 
 
+def test_parity_sketches_bound_the_difference_of_sets():
+    texts = ["", "a b c d e f g h", "a b c d e f g x", " ".join(map(str, range(3000))), None, " ".join(map(str, range(5, 3005)))]
+    text, hashes = near_dedup.shingles(pa.array(texts))
+    sketches = near_dedup.parities(text, hashes, len(texts))
+    sets = [set(hashes[text == i].tolist()) for i in range(len(texts))]
+    assert not sketches[[0, 4]].any()
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets):
+            flipped = int(np.bitwise_count(sketches[i] ^ sketches[j]).sum())
+            assert flipped <= len(a ^ b) and flipped % 2 == len(a ^ b) % 2
+
+
 def test_components_of_chain_and_star(spark):
     chain = [(i, i + 1) for i in range(0, 40)]
     star = [(100, i) for i in range(101, 160)]

@@ -15,7 +15,9 @@ What keeps the postings short:
   ``COORDINATES - MATCHES + 1`` of both, so the rest, the most frequent ones, is skipped.
 * In each posting list the members are first compared with the most typical one, whose values are the
   most frequent: of edited copies, that is the original. This joins large groups at once. Only
-  members that are still in different components are compared with each other, by ``COMPARED`` values.
+  members that are still in different components are compared with each other: by a parity sketch,
+  which rules out pairs that differ in too many shingles and never a similar one, and by ``COMPARED``
+  signature values, which do the same for long texts.
 
 Defined cases: null and empty texts are linked with nothing; rows that repeat an id share its answer;
 a null id is never the smallest of a group.
@@ -42,6 +44,7 @@ MATCHES = 32
 TYPICAL_MATCHES = 44  # asked of pairs with a typical member; what this misses is compared later
 COMPARED = 384
 COMPARED_MATCHES = 256
+PARITY_WORDS = 32  # 64-bit words of a parity sketch, a power of two
 
 _LAST_ID = 2**63 - 1
 _DRAWN = np.random.default_rng(7).integers(0, 2**64, (2, COMPARED), dtype=np.uint64)
@@ -84,6 +87,21 @@ def min_hashes(hashes: np.ndarray, n: np.ndarray, values: int) -> np.ndarray:
     return out
 
 
+def parities(text: np.ndarray, hashes: np.ndarray, texts: int) -> np.ndarray:
+    """One bit sketch per text, in which every shingle flips one bit; input as ``shingles`` returns it.
+
+    Two sketches differ in at most as many bits as there are shingles in only one of the sets.
+    """
+    out = np.zeros(texts * PARITY_WORDS, np.uint64)
+    bits = PARITY_WORDS.bit_length() - 1
+    word = text * PARITY_WORDS + (hashes >> np.uint64(64 - bits)).astype(np.int64)
+    if len(word):
+        begins = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
+        flips = np.uint64(1) << ((hashes >> np.uint64(58 - bits)) & np.uint64(63))
+        out[word[begins]] = np.bitwise_xor.reduceat(flips, begins)
+    return out.reshape(texts, PARITY_WORDS)
+
+
 def _signatures(docs: DataFrame) -> DataFrame:
     """Rows (id, n, set_a, set_b, signature); the two sums stand for the set, the signature is packed."""
 
@@ -111,17 +129,24 @@ def _signatures(docs: DataFrame) -> DataFrame:
 
 
 def _sets(docs: DataFrame) -> DataFrame:
-    """Rows (id, hashes, compared): full shingle sets, and eight bits of each value of a long signature."""
+    """Rows (id, hashes, parity, compared): full shingle sets and two sketches of them.
+
+    ``compared`` has eight bits of each value of a long signature.
+    """
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.pieces(batches):
             text, hashes = shingles(batch.column("text"))
             n = np.bincount(text, minlength=len(batch))
             values = min_hashes(hashes, n[n > 0], COMPARED).astype(np.uint8)
-            columns = [postings.binary(hashes, np.append(0, np.cumsum(n))), postings.binary(values.ravel(), np.append(0, np.cumsum(n > 0)) * COMPARED)]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), *columns], ["id", "hashes", "compared"])
+            columns = [
+                postings.binary(hashes, np.append(0, np.cumsum(n))),
+                postings.binary(parities(text, hashes, len(batch)).ravel(), np.arange(len(batch) + 1) * PARITY_WORDS),
+                postings.binary(values.ravel(), np.append(0, np.cumsum(n > 0)) * COMPARED),
+            ]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), *columns], ["id", "hashes", "parity", "compared"])
 
-    return docs.mapInArrow(listed, "id long, hashes binary, compared binary")
+    return docs.mapInArrow(listed, "id long, hashes binary, parity binary, compared binary")
 
 
 def _posted(signed: DataFrame, buckets: int) -> DataFrame:
@@ -178,6 +203,12 @@ def _close(n: np.ndarray, m: np.ndarray) -> np.ndarray:
     return of * np.minimum(n, m) >= least * np.maximum(n, m)
 
 
+def _few_differences(parity: np.ndarray, other: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """Whether sets with ``total`` shingles in sum, each counted by itself, can be similar enough."""
+    least, of = SIMILAR
+    return np.bitwise_count(parity ^ other).sum(axis=1) * (of + least) <= total * (of - least)
+
+
 def _pairs(rows: pa.Table, known: bool) -> pa.Table:
     """Candidate pairs (a, b) of posting lists.
 
@@ -203,11 +234,13 @@ def _pairs(rows: pa.Table, known: bool) -> pa.Table:
             found.append(np.stack([ids[leader[b]], ids[b]], axis=1))
     else:
         root = rows["root"].to_numpy()[order]
+        parity = postings.flat(rows["parity"], np.uint64).reshape(-1, PARITY_WORDS)[order]
         apart = np.minimum.reduceat(root, begins) != np.maximum.reduceat(root, begins)
         for i, j in zip(begins[apart].tolist(), ends[apart].tolist()):
             for a in range(i, j - 1):
                 b = np.arange(a + 1, j)
                 b = b[(root[b] != root[a]) & _close(n[b], n[a])]
+                b = b[_few_differences(parity[b], parity[a], n[b] + n[a])]
                 b = b[(bits[b] == bits[a]).sum(axis=1) >= matches] if len(b) else b
                 if len(b):
                     found.append(np.stack([np.full(len(b), ids[a]), ids[b]], axis=1))
@@ -252,7 +285,7 @@ def group_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     roots = components(links)
     rooted = posted.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
     split = rooted.groupBy("key").agg((F.min("root") < F.max("root")).alias("split")).filter("split").select("key")
-    compared = rooted.join(split, "key", "left_semi").drop("bits").join(sets.select("id", F.col("compared").alias("bits")), "id")
+    compared = rooted.join(split, "key", "left_semi").drop("bits").join(sets.select("id", "parity", F.col("compared").alias("bits")), "id")
     rest = compared.groupBy("bucket").applyInArrow(lambda rows: _pairs(rows, known=True), pairs).distinct()
     rest = stored(rest.join(stars, ["a", "b"], "left_anti"), "near-pairs")
     if not rest.isEmpty():
