@@ -28,6 +28,8 @@ from uptake.operators.metrics import average_precision, log_loss, recall_at_k, r
 from uptake.operators.ordering import bucket_column, row_rank, running_aggregates
 from uptake.plans.diagnostics import month_density
 from uptake.schema import LABELS, SESSION_SCHEMA
+from uptake.session import discard, stored
+from uptake.sources.storage import path_exists
 
 
 def _sessions(spark, rows):
@@ -210,3 +212,13 @@ def test_density_and_overlap(spark):
     h = spark.createDataFrame([("a",), ("b",), (None,)], "k string")
     t = spark.createDataFrame([("b",), ("c",), (None,)], "k string")
     assert (h.subtract(t).count(), h.intersect(t).count(), t.subtract(h).count()) == (1, 2, 1)
+
+
+def test_discard_removes_only_its_own_table(spark):
+    kept, gone = (stored(spark.range(n), "discard-test") for n in (3, 4))
+    files = gone.inputFiles()
+    discard(gone)
+    assert not any(path_exists(spark, f) for f in files)
+    assert kept.count() == 3
+    with pytest.raises(KeyError):  # not a stored table
+        discard(spark.range(2))
