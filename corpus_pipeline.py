@@ -19,8 +19,11 @@ from uptake.llm import decontamination, language_id, mixing, near_dedup, shardin
 from uptake.session import stored
 
 
+NO_ID = -(2**63)  # stands for a null id in joins
+
+
 def _same_id(left: DataFrame, right: DataFrame) -> Column:
-    key = F.lit(-(2**63))
+    key = F.lit(NO_ID)
     return F.coalesce(left["doc_id"], key) == F.coalesce(right["doc_id"], key)
 
 
@@ -33,9 +36,11 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    kept = near_dedup.group_similar(docs).filter("kept").select("doc_id").distinct()
-    one = docs.join(kept, _same_id(docs, kept), "left_semi").withColumn("_text_hash", F.xxhash64("text"))
-    return one.dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash")
+    key = F.coalesce("doc_id", F.lit(NO_ID)).alias("_key")
+    kept = near_dedup.group_similar(docs).filter("kept").select(key).distinct()
+    # Both steps group by the same key, so the texts are shuffled once.
+    one = docs.select("*", key, F.xxhash64("text").alias("_text_hash")).join(kept, "_key", "left_semi")
+    return one.dropDuplicates(["_key", "_text_hash"]).select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 
 from uptake.llm import postings, words
 from uptake.llm.components import components
-from uptake.session import stored
+from uptake.session import discard, stored
 
 SHINGLE = 5
 SIMILAR = (75, 100)
@@ -44,6 +44,7 @@ MATCHES = 32
 TYPICAL_MATCHES = 44  # asked of pairs with a typical member; what this misses is compared later
 COMPARED = 384
 COMPARED_MATCHES = 256
+ID_BITS = 1 << 26  # of the bitmap that tells which texts to leave out before a shuffle: 8 MB at most
 PARITY_WORDS = 32  # 64-bit words of a parity sketch, a power of two
 
 _LAST_ID = 2**63 - 1
@@ -197,6 +198,20 @@ def _posted(signed: DataFrame, buckets: int) -> DataFrame:
     return listed.select(F.pmod("key", F.lit(buckets)).alias("bucket"), "key", "id", "n", "typical", "bits")
 
 
+def _likely(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose id is in ``ids``, and some more.
+
+    The ids' hashes set bits in a bitmap of fixed size, which is small enough to send to all tasks,
+    so most other texts needn't be shuffled for the exact join that follows.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(ID_BITS))
+    bitmap = ids.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bitmap"))
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("bitmap", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    placed = docs.withColumn("part", F.bitmap_bucket_number(place)).join(F.broadcast(bitmap), "part")
+    return placed.filter(F.getbit(byte, F.pmod(bit, F.lit(8)).cast("int")) == 1).select(docs.columns)
+
+
 def _close(n: np.ndarray, m: np.ndarray) -> np.ndarray:
     """Whether sets of these sizes can be similar enough at all."""
     least, of = SIMILAR
@@ -277,8 +292,11 @@ def group_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     classes = stored(signed.filter("n > 0").groupBy(*same).agg(F.min(F.struct("id", "signature")).alias("first")).select(*same, "first.*"), "near-classes")
     buckets = postings.bucket_count(docs, "text")
     posted = stored(_posted(classes, buckets), "near-postings")
+    members = stored(signed.select("id", *same), "near-members")
+    for done in (signed, classes):  # signatures take more room than all that is still needed of them
+        discard(done)
     candidates = posted.select("id").distinct()
-    sets = stored(_sets(docs.join(candidates, "id", "left_semi").dropDuplicates(["id"])), "near-sets")
+    sets = stored(_sets(_likely(docs, candidates)).join(candidates, "id", "left_semi").dropDuplicates(["id"]), "near-sets")
     pairs = "a long, b long"
     stars = stored(posted.groupBy("bucket").applyInArrow(lambda rows: _pairs(rows, known=False), pairs).distinct(), "near-pairs")
     links = stored(_confirmed(stars, sets), "near-links")
@@ -290,10 +308,11 @@ def group_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     rest = stored(rest.join(stars, ["a", "b"], "left_anti"), "near-pairs")
     if not rest.isEmpty():
         roots = components(links.union(_confirmed(rest, sets)))
+    classes = members.filter("n > 0").groupBy(*same).agg(F.min("id").alias("id"))
     groups = classes.join(roots, F.col("id") == F.col("node"), "left").select(*same, F.coalesce("root", "id").alias("root"))
     answer = F.nullif(F.coalesce("root", "id"), F.lit(_LAST_ID))
     own = F.nullif("id", F.lit(_LAST_ID))
-    return signed.select("id", *same).join(groups, same, "left").select(
+    return members.join(groups, same, "left").select(
         own.alias("doc_id"), F.col("n").alias("n_shingles"), answer.alias("component_id"), own.eqNullSafe(answer).alias("kept")
     )
 
