@@ -209,15 +209,15 @@ def cv_summary(per_fold: DataFrame) -> DataFrame:
 
 
 def print_fold_report(per_fold: DataFrame) -> None:
-    """One line per horizon: the range of each metric over its folds."""
-    for r in per_fold.groupBy("horizon").agg(*[f("auc") for f in (F.min, F.max)], *[f("log_loss") for f in (F.min, F.max)]).orderBy("horizon").collect():
-        print(f"{r[0]}-day forecast: ranking quality {r[1]} to {r[2]}, log loss {r[3]} to {r[4]} over the folds")
+    """One line per horizon and fold with its two metrics."""
+    for r in per_fold.orderBy("horizon", "fold").collect():
+        print(f"{r['horizon']}-day forecast, part {r['fold']}: ranking quality {r['auc']}, log loss {r['log_loss']}")
 
 
 def cv_report(spark: SparkSession, root: str) -> DataFrame:
     """Cross-validation summary per horizon: mean fold AUC and mean fold log loss.
 
-    A short summary is printed. The per-fold table (one row per horizon and
+    Each fold's metrics are printed. The per-fold table (one row per horizon and
     fold) is written to the checkpoint folder once, so printing and summarising it do not run the
     calibration and blend plan twice.
     """
