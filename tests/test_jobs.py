@@ -5,16 +5,20 @@ from __future__ import annotations
 import os
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from conftest import assert_frames_match, assert_matches_sql
 from pyspark.sql import functions as F
 
 from uptake.operators import upsert
+from uptake.plans import diagnostics as D
 from uptake.plans import features as FE
 from uptake.plans import history as H
 from uptake.plans import maintenance as M
 from uptake.plans import scores as S
 from uptake.schema import SESSION_SCHEMA
+from uptake.sources import load_sessions, read_table
 from uptake.sources.csv import csv_roundtrip, read_csv, write_csv
 from uptake.streaming import stream_entity_history
 
@@ -204,3 +208,43 @@ def test_seed_and_fold_means_ignore_row_order(spark):
     for shuffled in (rows, rows[::-1], sorted(rows, key=lambda r: hash((r[0], r[4])))):
         out = S.test_means(spark.createDataFrame(shuffled, blend).repartition(5)).toPandas()
         assert out.p.nunique() == 1 and out.p[0] == (expected + expected + expected) / 3
+
+
+@pytest.fixture
+def wider(sf0001, tmp_path):
+    """The session tables with two more train columns, made up for the test, and no history table."""
+    train = pq.read_table(os.path.join(sf0001, "train_sessions.parquet"))
+    train = train.append_column("crop", pa.array([("maize", "beans", None)[i % 3] for i in range(len(train))], pa.string()))
+    pq.write_table(train.append_column("visits", pa.array(range(len(train)), pa.int64())), tmp_path / "train_sessions.parquet")
+    pq.write_table(pq.read_table(os.path.join(sf0001, "test_sessions.parquet")), tmp_path / "test_sessions.parquet")
+    return str(tmp_path)
+
+
+def test_undeclared_columns_become_features(spark, sf0001, wider):
+    roles = {r["column"]: r for r in D.column_roles(spark, wider).collect()}
+    assert roles["crop"]["categorical"] and roles["crop"]["kept"]
+    assert not roles["visits"]["categorical"] and roles["visits"]["kept"]
+    assert roles["registration_date"]["reason"] == "date_like" and roles["ID"]["reason"] == "explicit"
+    assert len(roles) == 18 + 2 + 1 + 10 + 2 + 50
+    train, test = load_sessions(spark, wider, "train", "test")
+    table, features = FE.build_features(read_table(spark, sf0001, "prior_sessions"), train, test)
+    assert {"crop", "visits"} <= set(features)
+    rows = table.toPandas().set_index(["is_train", "ID"])
+    assert len(rows) == train.count() + test.count()
+    both = pd.concat([train.toPandas().assign(is_train=1), test.toPandas().assign(is_train=0)]).set_index(["is_train", "ID"])
+    for column in ("crop", "trainer", "group_name", "gender", "ward"):
+        texts = both[column].astype(object).where(both[column].notna(), "nan")
+        code = {text: i for i, text in enumerate(sorted(set(texts)))}
+        assert (rows[column].reindex(both.index) == texts.map(code)).all(), column
+    assert (rows["visits"].reindex(both.index) == both["visits"].fillna(-999)).all()
+
+
+def test_missing_and_mistyped_columns_are_errors(spark, wider):
+    path = os.path.join(wider, "test_sessions.parquet")
+    test = pq.read_table(path)
+    pq.write_table(test.rename_columns(["village" if c == "ward" else c for c in test.column_names]), path)
+    with pytest.raises(ValueError, match="test_sessions: column ward"):
+        D.column_roles(spark, wider)
+    pq.write_table(test.set_column(test.column_names.index("ward"), "ward", pa.array([1] * len(test))), path)
+    with pytest.raises(ValueError, match="ward should be string, found bigint"):
+        D.column_roles(spark, wider)

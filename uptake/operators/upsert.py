@@ -27,15 +27,17 @@ from uptake.sources.storage import list_names, make_dirs
 COUNT_COLUMNS = ["sessions"] + [f"{k}_{TAGS[h]}" for h in HORIZONS for k in ("n", "pos")]
 
 
-def batch_counts(rows: DataFrame, entities: Sequence[tuple[str, str]] = ENTITIES) -> DataFrame:
-    """Additive counts per (entity, key) of one batch; null keys skipped."""
-    long = entity_rows(rows, entities, keep=[LABELS[h] for h in HORIZONS]).filter(F.col("key").isNotNull())
+def batch_counts(
+    rows: DataFrame, entities: Sequence[tuple[str, str]] = ENTITIES, by: Sequence[str] = ()
+) -> DataFrame:
+    """Additive counts per (entity, key), apart for each value of the columns ``by``; null keys skipped."""
+    long = entity_rows(rows, entities, keep=[*by, *[LABELS[h] for h in HORIZONS]]).filter(F.col("key").isNotNull())
     aggs = [F.count(F.lit(1)).alias("sessions")]
     for h in HORIZONS:
         y = F.col(LABELS[h])
         aggs.append(F.count(y).alias(f"n_{TAGS[h]}"))
         aggs.append(F.sum(F.when(y == 1, 1).otherwise(0)).cast("long").alias(f"pos_{TAGS[h]}"))
-    return long.groupBy("entity", "key").agg(*aggs)
+    return long.groupBy(*by, "entity", "key").agg(*aggs)
 
 
 def merge_counts(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
@@ -73,9 +75,8 @@ def upsert_batches(
     spark: SparkSession,
     batches: Sequence[tuple[str, DataFrame]],
     store: str,
-    entities: Sequence[tuple[str, str]] = ENTITIES,
 ) -> DataFrame:
-    """Merge ``(batch_id, rows)`` in the given order into the table stored under ``store``.
+    """Merge ``(batch_id, counts)`` in the given order into the table stored under ``store``.
 
     Returns the stored table (with rates) after the last batch.
     """
@@ -85,10 +86,10 @@ def upsert_batches(
     if done:
         current = spark.read.parquet(os.path.join(store, "versions", done[-1][1]))
     seq = len(done)
-    for batch_id, rows in batches:
+    for batch_id, counts in batches:
         if batch_id in done_ids:
             continue
-        merged = merge_counts(current, batch_counts(rows, entities))
+        merged = merge_counts(current, counts)
         entry = f"{seq:06d}-{batch_id}"
         version = f"{entry}-{uuid.uuid4().hex}"
         path = os.path.join(store, "versions", version)

@@ -55,7 +55,7 @@ HORIZON_FUNNEL_SQL = " UNION ALL ".join(
 
 def split_summary(spark: SparkSession, root: str) -> DataFrame:
     """Rows, 7-day positives and positive rate of the prior and train splits."""
-    prior, train, _ = load_sessions(spark, root)
+    prior, train = load_sessions(spark, root, "prior", "train")
     y = F.col(LABELS[7])
 
     def one(df: DataFrame, name: str) -> DataFrame:
@@ -172,7 +172,7 @@ def month_density(months: DataFrame, grid: tuple[int, ...] = tuple(range(1, 13))
 
 def training_month_density(spark: SparkSession, root: str) -> DataFrame:
     """Smoothed density of the session month in train and in test, at months 1 to 12."""
-    _, train, test = load_sessions(spark, root)
+    train, test = load_sessions(spark, root, "train", "test")
     months = hist.tag_sessions(train, test, ["training_day"]).select(
         F.when(F.col("is_train") == 1, "train").otherwise("test").alias("split"),
         F.month(session_day(F.col("training_day"))).alias("month"),
@@ -263,7 +263,7 @@ def trainer_reach_approx(spark: SparkSession, root: str, rsd: float = 0.01) -> D
 
 def session_calendar(spark: SparkSession, root: str) -> DataFrame:
     """Parsed date, weekday (-1 if unparseable) and month of every train and test session."""
-    _, train, test = load_sessions(spark, root)
+    train, test = load_sessions(spark, root, "train", "test")
     s = hist.tag_sessions(train, test, ["ID", "training_day"])
     day = session_day(F.col("training_day"))
     return s.select(
@@ -285,7 +285,7 @@ SELECT split, ID, day, CAST(coalesce(isodow(day) - 1, -1) AS INTEGER) AS weekday
 
 def session_topics(spark: SparkSession, root: str) -> DataFrame:
     """One row per normalised topic piece of every train and test session, in order."""
-    _, train, test = load_sessions(spark, root)
+    train, test = load_sessions(spark, root, "train", "test")
     s = hist.tag_sessions(train, test, ["ID", "topics_list"])
     return s.select(
         F.when(F.col("is_train") == 1, "train").otherwise("test").alias("split"),
@@ -340,7 +340,7 @@ FROM prior_sessions GROUP BY 1
 
 def label_check(spark: SparkSession, root: str) -> DataFrame:
     """Nulls, invalid values, positives and nesting breaks of each label in prior and train."""
-    prior, train, _ = load_sessions(spark, root)
+    prior, train = load_sessions(spark, root, "prior", "train")
     order = [LABELS[h] for h in HORIZONS]
 
     def one(df: DataFrame, split: str) -> DataFrame:
@@ -395,7 +395,7 @@ LABEL_CHECK_SQL = _label_check_sql()
 
 def history_window_overlap(spark: SparkSession, root: str) -> DataFrame:
     """Prior sessions per month dated on or after the first train session."""
-    prior, train, _ = load_sessions(spark, root)
+    prior, train = load_sessions(spark, root, "prior", "train")
     cutoff = train.agg(F.min(session_day(F.col("training_day"))).alias("_cutoff"))
     day = session_day(F.col("training_day"))
     return (
@@ -487,7 +487,7 @@ def category_values(sessions: DataFrame, columns=BASELINE_CATEGORIES, keep=()) -
 
 def category_shift(spark: SparkSession, root: str) -> DataFrame:
     """Train against test frequency of each value of the baseline's eight categories."""
-    _, train, test = load_sessions(spark, root)
+    train, test = load_sessions(spark, root, "train", "test")
     s = hist.tag_sessions(train, test, list(BASELINE_CATEGORIES))
     totals = s.agg(
         F.sum(F.col("is_train")).alias("_n_train"), F.sum(1 - F.col("is_train")).alias("_n_test")
@@ -532,7 +532,7 @@ CATEGORY_SHIFT_SQL = _category_shift_sql()
 
 def topic_shift(spark: SparkSession, root: str) -> DataFrame:
     """Sessions teaching each topic in train against test, flagging topics new in test."""
-    _, train, test = load_sessions(spark, root)
+    train, test = load_sessions(spark, root, "train", "test")
     s = hist.tag_sessions(train, test, ["topics_list"])
     totals = s.agg(F.sum("is_train").alias("_n_train"), F.sum(1 - F.col("is_train")).alias("_n_test"))
     counts = (
@@ -600,7 +600,7 @@ FROM c JOIN l ON c.ID = l.ID
 
 def topic_terms(spark: SparkSession, root: str) -> DataFrame:
     """Total occurrences and document count of every word of the topic text over train and test."""
-    _, train, test = load_sessions(spark, root)
+    train, test = load_sessions(spark, root, "train", "test")
     return term_stats(hist.tag_sessions(train, test, ["ID", "topics_list"]))
 
 
@@ -617,6 +617,6 @@ def column_roles(spark: SparkSession, root: str) -> DataFrame:
     """Role of every column of the combined train/test feature frame: categorical and kept."""
     from uptake.plans.features import feature_frame_columns
 
-    _, train, test = load_sessions(spark, root)
+    train, test = load_sessions(spark, root, "train", "test")
     rows = feature_frame_columns(train, test)
     return spark.createDataFrame(rows, "column string, categorical boolean, kept boolean, reason string")

@@ -20,6 +20,7 @@ from uptake.operators import history as hist
 from uptake.operators import tfidf
 from uptake.operators.folds import N_FOLDS, assign_folds
 from uptake.schema import BASELINE_CATEGORIES, HORIZONS, LABELS
+from uptake.session import stored
 from uptake.sources import load_sessions, read_table
 from uptake.sources.tables import table_rows
 
@@ -102,9 +103,10 @@ def build_features(
     # Date-like strings are dropped by the leakage rule, so they are never encoded.
     cats = [c for c in categorical_columns(combined) if leakage_decision(c)[0]]
     codes = encoders.fit_label_codes(combined, cats, bound=len(cats) * (train.count() + test.count()))
-    coded = encoders.apply_label_codes(encoded, codes, cats, ["is_train", "ID"])
+    coded = encoders.apply_codes(encoded, stored(codes, "label-codes"), cats)
 
-    kept = [c for c in coded.columns if leakage_decision(c)[0]]
+    numbers = (T.NumericType, T.BooleanType)
+    kept = [f.name for f in coded.schema if leakage_decision(f.name)[0] and isinstance(f.dataType, numbers)]
     side = ["is_train", "ID", "farmer_name"] + [LABELS[h] for h in HORIZONS if LABELS[h] in coded.columns]
     table = coded.select(
         *side, *[F.coalesce(F.col(c).cast("double"), F.lit(MISSING_NUMBER)).alias(c) for c in kept]
@@ -114,7 +116,7 @@ def build_features(
 
 def tfidf_vocabulary(spark: SparkSession, root: str) -> DataFrame:
     """The 50-term topic vocabulary with document frequencies and smoothed IDF."""
-    _, train, test = load_sessions(spark, root)
+    train, test = load_sessions(spark, root, "train", "test")
     return tfidf.fit_vocabulary(hist.tag_sessions(train, test, ["ID", "topics_list"]))
 
 
@@ -134,7 +136,7 @@ FROM top, n
 
 def tfidf_features(spark: SparkSession, root: str) -> DataFrame:
     """Fifty L2-normalised TF-IDF topic features for every train and test session."""
-    _, train, test = load_sessions(spark, root)
+    train, test = load_sessions(spark, root, "train", "test")
     docs = hist.tag_sessions(train, test, ["ID", "topics_list"])
     vocab = tfidf.collect_vocabulary(tfidf.fit_vocabulary(docs))
     return tfidf.with_tfidf(docs, "topics_list", vocab, "tfidf").select("is_train", "ID", "tfidf")
@@ -166,7 +168,7 @@ def one_hot_slots(train: DataFrame, test: DataFrame, columns=BASELINE_CATEGORIES
 
 def one_hot_categories(spark: SparkSession, root: str) -> DataFrame:
     """One-hot positions of the baseline's eight categories for train and test sessions."""
-    _, train, test = load_sessions(spark, root)
+    train, test = load_sessions(spark, root, "train", "test")
     return one_hot_slots(train, test, bound=len(BASELINE_CATEGORIES) * table_rows(spark, root, "train_sessions"))
 
 
@@ -192,7 +194,7 @@ LABEL_CODE_COLUMNS = ("trainer", "group_name", "gender", "registration", "age",
 
 def label_codes(spark: SparkSession, root: str) -> DataFrame:
     """Sorted integer codes of the categorical strings reaching the boosted models."""
-    _, train, test = load_sessions(spark, root)
+    train, test = load_sessions(spark, root, "train", "test")
     s = hist.tag_sessions(train, test, list(LABEL_CODE_COLUMNS))
     bound = len(LABEL_CODE_COLUMNS) * table_rows(spark, root, "train_sessions", "test_sessions")
     return encoders.fit_label_codes(s, LABEL_CODE_COLUMNS, bound=bound)

@@ -120,7 +120,7 @@ ORDER BY rate_07 DESC, sessions DESC, trainer LIMIT 10
 
 def repeat_attendance_lift(spark: SparkSession, root: str) -> DataFrame:
     """Train-season adoption by how many prior sessions the farmer attended."""
-    prior, train, _ = load_sessions(spark, root)
+    prior, train = load_sessions(spark, root, "prior", "train")
     counts = (
         prior.filter(F.col("farmer_name").isNotNull())
         .groupBy("farmer_name")
@@ -191,7 +191,7 @@ GROUP BY r.split, r.entity
 
 def feature_auc_scan(spark: SparkSession, root: str) -> DataFrame:
     """ROC AUC of each history feature on its own against each train label."""
-    prior, train, _ = load_sessions(spark, root)
+    prior, train = load_sessions(spark, root, "prior", "train")
     feats = hist.encoding_columns()
     labelled = hist.target_encode(train.select("ID", *[c for _, c in ENTITIES], *LABELS.values()), prior)
     long = labelled.select(

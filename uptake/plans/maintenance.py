@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from uptake.functions import session_day
 from uptake.operators import upsert
 from uptake.plans import diagnostics
-from uptake.session import fresh_dir
+from uptake.session import fresh_dir, stored
 from uptake.sources import load_sessions, read_table
 from uptake.sources.csv import csv_roundtrip
 from uptake.sources.tables import table_path
@@ -40,11 +40,15 @@ def session_csv_roundtrip(spark: SparkSession, root: str, path: str | None = Non
 
 
 def yearly_batches(prior: DataFrame) -> list[tuple[str, DataFrame]]:
-    """Prior rows split by the year of their session date, oldest first; undated rows last."""
-    year = F.year(session_day(F.col("training_day")))
-    years = sorted(r[0] for r in prior.select(year.alias("y")).filter(F.col("y").isNotNull()).distinct().collect())
-    batches = [(f"year{y}", prior.filter(year == y)) for y in years]
-    batches.append(("undated", prior.filter(year.isNull())))
+    """Entity counts by the year of the session date, oldest first; undated rows last.
+
+    The sessions are read and counted once, for all years together.
+    """
+    dated = prior.withColumn("year", F.year(session_day(F.col("training_day"))))
+    counts = stored(upsert.batch_counts(dated, by=["year"]), "yearly-counts")
+    years = sorted(r[0] for r in counts.select("year").filter("year is not null").distinct().collect())
+    batches = [(f"year{y}", counts.filter(F.col("year") == y).drop("year")) for y in years]
+    batches.append(("undated", counts.filter("year is null").drop("year")))
     return batches
 
 

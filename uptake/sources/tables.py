@@ -1,7 +1,7 @@
-"""Table access: every job reads its inputs through here, with declared schemas.
+"""Table access: every job reads its inputs through here.
 
-Tables live in one folder as ``<name>.parquet``. Reading with the declared schema keeps the types
-fixed (no inference) and lets Catalyst prune columns and push filters into the scan.
+Tables live in one folder as ``<name>.parquet``. The columns are those of the files: declared ones
+must be there with their type, and any others come along, so new inputs reach the models.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uptake.schema import TABLE_SCHEMAS
+from uptake.sources.csv import strip_column_names
 
 
 def table_path(root: str, name: str) -> str:
@@ -19,21 +20,22 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read table ``name`` from folder ``root``; known tables use their declared schema."""
-    reader = spark.read
-    schema = TABLE_SCHEMAS.get(name)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(table_path(root, name))
-
-
-def load_sessions(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The prior, train and test session tables."""
-    return (
-        read_table(spark, root, "prior_sessions"),
-        read_table(spark, root, "train_sessions"),
-        read_table(spark, root, "test_sessions"),
-    )
+    """Read table ``name`` from folder ``root``, with white space around column names trimmed.
+
+    A missing declared column, or one of another type, is an error that names it.
+    """
+    table = strip_column_names(spark.read.parquet(table_path(root, name)))
+    found = dict(table.dtypes)
+    for field in TABLE_SCHEMAS.get(name, ()):
+        expected = field.dataType.simpleString()
+        if found.get(field.name) != expected:
+            raise ValueError(f"{name}: column {field.name} should be {expected}, found {found.get(field.name, 'none')}")
+    return table
+
+
+def load_sessions(spark: SparkSession, root: str, *splits: str) -> list[DataFrame]:
+    """The session tables of ``splits``, by default prior, train and test."""
+    return [read_table(spark, root, f"{split}_sessions") for split in splits or ("prior", "train", "test")]
 
 
 def require_unique_ids(df: DataFrame, split: str, key: str = "ID") -> DataFrame:

@@ -42,9 +42,9 @@ def _row_rules(df: DataFrame) -> list[tuple[str, F.Column]]:
 
 def flag_rows(df: DataFrame, split: str, train_ids: DataFrame | None = None) -> DataFrame:
     """``df`` with ``split`` and ``broken``: the array of rules each row breaks."""
-    dup = df.groupBy("ID").agg(F.count(F.lit(1)).alias("_copies"))
-    out = df.join(dup, df["ID"].eqNullSafe(dup["ID"]), "left").drop(dup["ID"])
-    rules = _row_rules(df) + [("duplicate_id", F.col("_copies") > 1)]
+    repeated = df.groupBy(F.col("ID").alias("_id")).agg(F.count(F.lit(1)).alias("_copies")).filter("_copies > 1")
+    out = df.join(repeated, F.col("ID").eqNullSafe(F.col("_id")), "left").drop("_id")
+    rules = _row_rules(df) + [("duplicate_id", F.col("_copies").isNotNull())]
     if train_ids is not None:
         known = train_ids.select(F.col("ID").alias("_tid")).distinct().withColumn("_in_train", F.lit(True))
         out = out.join(known, out["ID"] == known["_tid"], "left").drop("_tid")
