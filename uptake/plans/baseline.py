@@ -22,7 +22,7 @@ from uptake.operators import encoders
 from uptake.operators.history import tag_sessions
 from uptake.plans.scores import metric_table
 from uptake.schema import BASELINE_CATEGORIES, LABELS, SUBMISSION_COLUMNS
-from uptake.session import fresh_dir
+from uptake.session import fresh_dir, stored
 from uptake.sources import read_table
 from uptake.sources.csv import write_csv
 
@@ -30,16 +30,17 @@ LABEL = LABELS[7]
 
 
 def baseline_slots(train: DataFrame, test: DataFrame, columns=BASELINE_CATEGORIES) -> DataFrame:
-    """Wide ``is_train, ID, <column>_slot...`` with unseen values at slot = number of categories."""
+    """``is_train``, ``ID`` and the slot of each column; unseen values get the number of categories."""
     fit_rows = train.filter(F.col(LABEL).isNotNull())
-    modes = encoders.fit_modes(fit_rows, columns)
-    s = tag_sessions(fit_rows, test, ["ID", *columns])
-    long = encoders.fill_with_modes(encoders.long_values(s, columns, keep=["is_train", "ID"]), modes)
-    slots = encoders.fit_one_hot(long.filter(F.col("is_train") == 1), bound=len(columns) * train.count())
-    sizes = slots.groupBy("column").agg(F.count(F.lit(1)).alias("_k"))
-    coded = long.join(slots, ["column", "value"], "left").join(F.broadcast(sizes), "column", "left")
-    coded = coded.withColumn("slot", F.coalesce(F.col("slot"), F.col("_k")).cast("double"))
-    return coded.groupBy("is_train", "ID").pivot("column", list(columns)).agg(F.first("slot"))
+    modes = stored(encoders.fit_modes(fit_rows, columns), "category-modes")
+    long = encoders.fill_with_modes(encoders.long_values(fit_rows, columns), modes)
+    slots = stored(encoders.fit_one_hot(long, bound=len(columns) * train.count()), "one-hot-slots")
+    # One row per column each.
+    sizes = {r["column"]: r["count"] for r in slots.groupBy("column").count().collect()}
+    fillers = {r["column"]: r["mode"] for r in modes.collect()}
+    rows = tag_sessions(fit_rows, test, ["ID", *columns])
+    coded = encoders.apply_codes(rows, slots, columns, "slot", fillers)
+    return coded.withColumns({c: F.coalesce(F.col(c), F.lit(sizes.get(c, 0))).cast("double") for c in columns})
 
 
 def fit_baseline(train: DataFrame, test: DataFrame, max_iter: int = 1000, tol: float = 1e-12) -> DataFrame:
