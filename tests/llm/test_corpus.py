@@ -89,6 +89,21 @@ def test_passages_removed(docs, rows):
     assert {r[0]: tuple(r)[1:] for r in substring_dedup.without_repeats(docs.union(docs)).collect()} == expected
 
 
+def _sentence(name, n=40):
+    return " ".join(f"{name}{i}" for i in range(n))
+
+
+@pytest.mark.parametrize("shared", [None, 7])
+def test_passages_of_texts_that_share_an_id(spark, shared):
+    # Invented texts: the second one repeats the first 20 words of document -1, the third repeats nothing.
+    first, second, third = _sentence("a"), _sentence("a", 20) + " " + _sentence("b"), _sentence("c", 60)
+    table = spark.createDataFrame([(-1, first), (shared, second), (shared, third)], "doc_id long, text string")
+    got = {r["text"]: r["n_removed"] for r in substring_dedup.without_repeats(table).collect()}
+    left = _sentence("a", 0) + " ".join(first.split()[20:])
+    # A null id comes before -1, so there the later copy is the one in document -1.
+    assert got == ({second: 0, third: 0, left: 20} if shared is None else {first: 0, third: 0, _sentence("b"): 20})
+
+
 def test_near_duplicates(docs, rows):
     sets = {}
     for doc, text, *_ in rows:

@@ -15,12 +15,33 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SCHEMA = "bucket int, docs binary, runs binary, low binary, high binary, hashes binary"
 _NAMES = [part.split()[0] for part in SCHEMA.split(", ")]
 NULL_ID = -(2**63)
+ID_BITS = 1 << 26  # of the bitmap that stands for a set of ids: 8 MB at most
+
+
+def row_key(doc_id: str, text: str) -> Column:
+    """A hash of a row's id and text: only equal rows share it, also where ids are null or repeat."""
+    return F.xxhash64(F.col(doc_id).cast("long"), F.col(text))
+
+
+def marked(docs: DataFrame, ids: DataFrame, mark: str) -> DataFrame:
+    """``docs`` with a boolean column ``mark``: true where the id is in ``ids``, and for some more.
+
+    The ids' hashes set bits in a bitmap of fixed size, which is small enough to send to all tasks,
+    so the texts needn't be shuffled for it.
+    """
+    place = F.pmod(F.xxhash64("id"), F.lit(ID_BITS))
+    bit = F.bitmap_bit_position(place)
+    bitmap = ids.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(bit).alias("bitmap"))
+    byte = F.conv(F.hex(F.substring("bitmap", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
+    placed = docs.withColumn("part", F.bitmap_bucket_number(place)).join(F.broadcast(bitmap), "part", "left")
+    there = F.coalesce(F.getbit(byte, F.pmod(bit, F.lit(8)).cast("int")) == 1, F.lit(False))
+    return placed.select(*docs.columns, there.alias(mark))
 
 
 def bucket_count(docs: DataFrame, text: str, megabytes: int = 16) -> int:
@@ -57,8 +78,11 @@ def flat(column: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
     return np.frombuffer(column.buffers()[2], dtype, (int(offsets[-1]) - int(offsets[0])) // width, int(offsets[0]))
 
 
-def pack(buckets: np.ndarray, hashes: np.ndarray | None, ids: np.ndarray, numbers: np.ndarray, rising: bool) -> pa.RecordBatch:
-    """One row per bucket. ``rising`` numbers grow within a document and are kept as steps."""
+def pack(buckets: np.ndarray, hashes: np.ndarray | None, ids: np.ndarray, numbers: np.ndarray, rising: bool, marks: np.ndarray | None = None) -> pa.RecordBatch:
+    """One row per bucket. ``rising`` numbers grow within a document and are kept as steps.
+
+    ``marks`` tell documents with the same id apart; they add a column of that name.
+    """
     n = len(buckets)
     order = np.argsort(buckets.astype(np.uint16 if n and buckets.max() < 2**16 else np.uint32), kind="stable")
     buckets, ids, numbers = buckets[order], ids[order], numbers[order].astype(np.int64)
@@ -66,6 +90,9 @@ def pack(buckets: np.ndarray, hashes: np.ndarray | None, ids: np.ndarray, number
     fresh[1:] = buckets[1:] != buckets[:-1]
     edges = np.append(np.flatnonzero(fresh), n)
     fresh[1:] |= ids[1:] != ids[:-1]
+    if marks is not None:
+        marks = marks[order]
+        fresh[1:] |= marks[1:] != marks[:-1]
     if rising:
         fresh[1:] |= numbers[1:] < numbers[:-1]
         numbers[1:] = np.where(fresh[1:], numbers[1:], np.diff(numbers))
@@ -81,8 +108,9 @@ def pack(buckets: np.ndarray, hashes: np.ndarray | None, ids: np.ndarray, number
             binary(numbers.astype(np.uint8), edges),
             binary((numbers >> 8).astype(np.uint32), edges),
             binary(empty, np.zeros_like(edges)) if hashes is None else binary(hashes[order], edges),
+            *([] if marks is None else [binary(marks[runs], run_edges)]),
         ],
-        _NAMES,
+        _NAMES if marks is None else [*_NAMES, "marks"],
     )
 
 
@@ -98,6 +126,11 @@ def unpack(rows: pa.Table, rising: bool) -> tuple[np.ndarray, np.ndarray, np.nda
     return ids, numbers, flat(rows["hashes"], np.uint64)
 
 
+def marks_of(rows: pa.Table) -> np.ndarray:
+    """The marks of packed rows, entry by entry."""
+    return np.repeat(flat(rows["marks"], np.int64), flat(rows["runs"], np.uint32).astype(np.int64))
+
+
 def groups(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Stable order that brings equal hashes together, and where each group begins in it."""
     order = np.argsort(hashes, kind="stable")

@@ -6,8 +6,8 @@ a smaller id, or earlier in the same one. Overlapping windows of a document merg
 removable spans. Each passage thus stays once, where it occurs first.
 
 Defined cases: null and empty texts have no words; a text shorter than a window keeps all of them;
-rows that repeat an id are one document and don't count as repeating themselves; null ids are one
-document that comes first.
+equal rows are one document and don't count as repeating themselves; different texts that share an id
+are documents of their own, in the order of their hashes; null ids come first.
 """
 
 from __future__ import annotations
@@ -22,38 +22,57 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uptake.llm import postings, words
+from uptake.session import stored
 
 LENGTH = 20
 
 
-def _later(hashes: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _documents(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """Columns doc_id, text, id and mark; the last two tell documents apart.
+
+    ``mark`` is a hash of the text where different texts may share the id. Elsewhere it is 0, which
+    takes next to no room in a shuffle.
+    """
+    own = F.col(doc_id).cast("long")
+    source = docs.select(own.alias("doc_id"), F.col(text).alias("text"), F.coalesce(own, F.lit(postings.NULL_ID)).alias("id"))
+    of_text = F.xxhash64("text")
+    shared = source.groupBy("id").agg((F.min(of_text) < F.max(of_text)).alias("shared")).filter("shared").select("id")
+    marked = postings.marked(source, stored(shared, "shared-ids"), "shared")
+    return marked.select("doc_id", "text", "id", F.when(F.col("shared"), of_text).otherwise(F.lit(0).cast("long")).alias("mark"))
+
+
+def _owner(ids: np.ndarray, marks: np.ndarray, buckets: int) -> np.ndarray:
+    return postings.owner(words.mix(ids.view(np.uint64) ^ words.mix(marks.view(np.uint64))), buckets)
+
+
+def _later(hashes: np.ndarray, ids: np.ndarray, marks: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which windows repeat an earlier one, and which are the first of their kind.
 
-    Entries come in any order. Copies of one (id, start) are the same window.
+    Entries come in any order. Copies of one (id, mark, start) are the same window.
     """
     order, fresh = postings.groups(hashes)
     many = ~fresh
     many[:-1] |= ~fresh[1:]  # members of groups of two or more
     some = order[many]
     rank = np.cumsum(fresh)[many]
-    sure = np.lexsort((starts[some], ids[some], rank))
+    sure = np.lexsort((starts[some], marks[some], ids[some], rank))
     some, rank = some[sure], rank[sure]
     first = np.ones(len(some), bool)
     first[1:] = rank[1:] != rank[:-1]
     leader = some[np.maximum.accumulate(np.where(first, np.arange(len(some)), 0))] if len(some) else some
     repeats = np.zeros(len(hashes), bool)
-    repeats[some] = (ids[some] != ids[leader]) | (starts[some] != starts[leader])
+    repeats[some] = (ids[some] != ids[leader]) | (marks[some] != marks[leader]) | (starts[some] != starts[leader])
     firsts = np.ones(len(hashes), bool)
     firsts[some[~first]] = False
     return repeats, firsts
 
 
-def repeated_windows(docs: DataFrame, length: int = LENGTH, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row (id, starts) for each document with repeated windows.
+def _repeated_windows(source: DataFrame, length: int) -> DataFrame:
+    """One row (id, mark, starts) for each document with repeated windows.
 
     ``starts`` are the word positions at which they start, as packed 32-bit integers.
     """
-    source = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
+    schema = f"{postings.SCHEMA}, marks binary"
     buckets = postings.bucket_count(source, "text")
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,42 +83,45 @@ def repeated_windows(docs: DataFrame, length: int = LENGTH, doc_id: str = "doc_i
                 continue
             hashes = words.windows(found.hashes, length)[at]
             text_of = found.text_of()[at]
-            ids, starts = postings.ids_of(batch.column("doc_id"))[text_of], at - found.first[text_of]
-            repeats, firsts = _later(hashes, ids, starts)
-            yield postings.pack(postings.owner(hashes[firsts], buckets), hashes[firsts], ids[firsts], starts[firsts], rising=True)
+            ids, marks = batch.column("id").to_numpy()[text_of], batch.column("mark").to_numpy()[text_of]
+            starts = at - found.first[text_of]
+            repeats, firsts = _later(hashes, ids, marks, starts)
+            yield postings.pack(postings.owner(hashes[firsts], buckets), hashes[firsts], ids[firsts], starts[firsts], rising=True, marks=marks[firsts])
             if repeats.any():
-                ids, starts = ids[repeats], starts[repeats]
-                yield postings.pack(postings.owner(words.mix(ids.view(np.uint64)), buckets), None, ids, starts, rising=True)
+                ids, marks, starts = ids[repeats], marks[repeats], starts[repeats]
+                yield postings.pack(_owner(ids, marks, buckets), None, ids, starts, rising=True, marks=marks)
 
     def compared(rows: pa.Table) -> pa.Table:
         known = pc.equal(pc.binary_length(rows["hashes"]), 0)
-        ids, starts, hashes = postings.unpack(rows.filter(pc.invert(known)), rising=True)
-        repeats, _ = _later(hashes, ids, starts)
-        more_ids, more_starts, _ = postings.unpack(rows.filter(known), rising=True)
+        new, old = rows.filter(pc.invert(known)), rows.filter(known)
+        ids, starts, hashes = postings.unpack(new, rising=True)
+        marks = postings.marks_of(new)
+        repeats, _ = _later(hashes, ids, marks, starts)
+        more_ids, more_starts, _ = postings.unpack(old, rising=True)
         ids, starts = np.append(ids[repeats], more_ids), np.append(starts[repeats], more_starts)
-        order = np.lexsort((starts, ids))
-        ids, starts = ids[order], starts[order]
-        owners = postings.owner(words.mix(ids.view(np.uint64)), buckets)
-        return pa.Table.from_batches([postings.pack(owners, None, ids, starts, rising=True)])
+        marks = np.append(marks[repeats], postings.marks_of(old))
+        order = np.lexsort((starts, marks, ids))
+        ids, marks, starts = ids[order], marks[order], starts[order]
+        return pa.Table.from_batches([postings.pack(_owner(ids, marks, buckets), None, ids, starts, rising=True, marks=marks)])
 
     def gathered(rows: pa.Table) -> pa.Table:
         ids, starts, _ = postings.unpack(rows, rising=True)
-        order = np.lexsort((starts, ids))
-        ids, starts = ids[order], starts[order]
+        marks = postings.marks_of(rows)
+        order = np.lexsort((starts, marks, ids))
+        ids, marks, starts = ids[order], marks[order], starts[order]
         fresh = np.ones(len(ids), bool)
-        fresh[1:] = ids[1:] != ids[:-1]
+        fresh[1:] = (ids[1:] != ids[:-1]) | (marks[1:] != marks[:-1])
         edges = np.append(np.flatnonzero(fresh), len(ids))
-        return pa.table({"id": ids[edges[:-1]], "starts": postings.binary(starts.astype(np.int32), edges)})
+        return pa.table({"id": ids[edges[:-1]], "mark": marks[edges[:-1]], "starts": postings.binary(starts.astype(np.int32), edges)})
 
-    repeats = source.mapInArrow(hashed, postings.SCHEMA).groupBy("bucket").applyInArrow(compared, postings.SCHEMA)
-    return repeats.groupBy("bucket").applyInArrow(gathered, "id long, starts binary")
+    repeats = source.mapInArrow(hashed, schema).groupBy("bucket").applyInArrow(compared, schema)
+    return repeats.groupBy("bucket").applyInArrow(gathered, "id long, mark long, starts binary")
 
 
 def without_repeats(docs: DataFrame, length: int = LENGTH, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Columns doc_id, n_words, n_removed and text: the words that stay, joined by one space."""
-    found = repeated_windows(docs, length, doc_id, text)
-    source = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    both = source.join(found, F.coalesce("doc_id", F.lit(postings.NULL_ID)) == F.col("id"), "left")
+    source = _documents(docs, doc_id, text)
+    both = source.join(_repeated_windows(source, length), ["id", "mark"], "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.pieces(batches):
