@@ -120,6 +120,15 @@ def test_near_duplicates(docs, rows):
     assert {r[0]: tuple(r)[1:] for r in near_dedup.group_similar(docs).collect()} == expected
 
 
+@pytest.mark.parametrize("shared", [None, 7])
+def test_near_duplicates_that_share_an_id(spark, shared):
+    # Invented texts: two pairs of near copies and one text of its own, all under one id.
+    texts = [_sentence("a"), _sentence("a") + " x", _sentence("b"), _sentence("b") + " x", _sentence("c")]
+    table = spark.createDataFrame([(shared, t) for t in texts], "doc_id long, text string")
+    kept = near_dedup.group_similar(table).filter("kept").collect()
+    assert len(kept) == 3 and {r["component_id"] for r in kept} == {shared}
+
+
 def test_parity_sketches_bound_the_difference_of_sets():
     texts = ["", "a b c d e f g h", "a b c d e f g x", " ".join(map(str, range(3000))), None, " ".join(map(str, range(5, 3005)))]
     text, hashes = near_dedup.shingles(pa.array(texts))

@@ -19,8 +19,12 @@ What keeps the postings short:
   which rules out pairs that differ in too many shingles and never a similar one, and by ``COMPARED``
   signature values, which do the same for long texts.
 
-Defined cases: null and empty texts are linked with nothing; rows that repeat an id share its answer;
-a null id is never the smallest of a group.
+Documents are known by a hash of their id and text on the way, so different texts under one id, also
+the null one, are judged apart.
+
+Defined cases: null and empty texts are linked with nothing; equal rows share their answer; of
+different texts with the group's smallest id, one is kept; a null id is never the smallest of a group
+unless all are null.
 """
 
 from __future__ import annotations
@@ -44,7 +48,6 @@ MATCHES = 32
 TYPICAL_MATCHES = 44  # asked of pairs with a typical member; what this misses is compared later
 COMPARED = 384
 COMPARED_MATCHES = 256
-ID_BITS = 1 << 26  # of the bitmap that tells which texts to leave out before a shuffle: 8 MB at most
 PARITY_WORDS = 32  # 64-bit words of a parity sketch, a power of two
 
 _LAST_ID = 2**63 - 1
@@ -104,7 +107,7 @@ def parities(text: np.ndarray, hashes: np.ndarray, texts: int) -> np.ndarray:
 
 
 def _signatures(docs: DataFrame) -> DataFrame:
-    """Rows (id, n, set_a, set_b, signature); the two sums stand for the set, the signature is packed."""
+    """Rows (id, own, n, set_a, set_b, signature); the two sums stand for the set, the signature is packed."""
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.pieces(batches):
@@ -119,14 +122,15 @@ def _signatures(docs: DataFrame) -> DataFrame:
             values = min_hashes(hashes, n[full], COORDINATES)
             arrays = [
                 batch.column("id"),
+                batch.column("own"),
                 pa.array(n.astype(np.int64)),
                 pa.array(sums[0].view(np.int64)),
                 pa.array(sums[1].view(np.int64)),
                 postings.binary(values.ravel(), np.append(0, np.cumsum(n > 0)) * COORDINATES),
             ]
-            yield pa.RecordBatch.from_arrays(arrays, ["id", "n", "set_a", "set_b", "signature"])
+            yield pa.RecordBatch.from_arrays(arrays, ["id", "own", "n", "set_a", "set_b", "signature"])
 
-    return docs.mapInArrow(signed, "id long, n long, set_a long, set_b long, signature binary")
+    return docs.mapInArrow(signed, "id long, own long, n long, set_a long, set_b long, signature binary")
 
 
 def _sets(docs: DataFrame) -> DataFrame:
@@ -198,20 +202,6 @@ def _posted(signed: DataFrame, buckets: int) -> DataFrame:
     return listed.select(F.pmod("key", F.lit(buckets)).alias("bucket"), "key", "id", "n", "typical", "bits")
 
 
-def _likely(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is in ``ids``, and some more.
-
-    The ids' hashes set bits in a bitmap of fixed size, which is small enough to send to all tasks,
-    so most other texts needn't be shuffled for the exact join that follows.
-    """
-    place = F.pmod(F.xxhash64("id"), F.lit(ID_BITS))
-    bitmap = ids.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bitmap"))
-    bit = F.bitmap_bit_position(place)
-    byte = F.conv(F.hex(F.substring("bitmap", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
-    placed = docs.withColumn("part", F.bitmap_bucket_number(place)).join(F.broadcast(bitmap), "part")
-    return placed.filter(F.getbit(byte, F.pmod(bit, F.lit(8)).cast("int")) == 1).select(docs.columns)
-
-
 def _close(n: np.ndarray, m: np.ndarray) -> np.ndarray:
     """Whether sets of these sizes can be similar enough at all."""
     least, of = SIMILAR
@@ -284,19 +274,22 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     )
 
 
-def group_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Columns doc_id, n_shingles, component_id (the group's smallest id) and kept, one row per row."""
-    docs = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(_LAST_ID)).alias("id"), F.col(text).alias("text"))
+def group_rows(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The columns of ``group_similar`` and row_key, which ``postings.row_key`` gives for the same row."""
+    own = F.coalesce(F.col(doc_id).cast("long"), F.lit(_LAST_ID))
+    docs = docs.select(postings.row_key(doc_id, text).alias("id"), own.alias("own"), F.col(text).alias("text"))
     signed = stored(_signatures(docs), "near-signatures")
     same = ["set_a", "set_b", "n"]
     classes = stored(signed.filter("n > 0").groupBy(*same).agg(F.min(F.struct("id", "signature")).alias("first")).select(*same, "first.*"), "near-classes")
     buckets = postings.bucket_count(docs, "text")
     posted = stored(_posted(classes, buckets), "near-postings")
-    members = stored(signed.select("id", *same), "near-members")
+    members = stored(signed.select("id", "own", *same), "near-members")
     for done in (signed, classes):  # signatures take more room than all that is still needed of them
         discard(done)
     candidates = posted.select("id").distinct()
-    sets = stored(_sets(_likely(docs, candidates)).join(candidates, "id", "left_semi").dropDuplicates(["id"]), "near-sets")
+    # Most other texts are left out before the shuffle of the exact join.
+    likely = postings.marked(docs.select("id", "text"), candidates, "likely").filter("likely").drop("likely")
+    sets = stored(_sets(likely).join(candidates, "id", "left_semi").dropDuplicates(["id"]), "near-sets")
     pairs = "a long, b long"
     stars = stored(posted.groupBy("bucket").applyInArrow(lambda rows: _pairs(rows, known=False), pairs).distinct(), "near-pairs")
     links = stored(_confirmed(stars, sets), "near-links")
@@ -308,15 +301,26 @@ def group_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -
     rest = stored(rest.join(stars, ["a", "b"], "left_anti"), "near-pairs")
     if not rest.isEmpty():
         roots = components(links.union(_confirmed(rest, sets)))
-    classes = members.filter("n > 0").groupBy(*same).agg(F.min("id").alias("id"))
-    groups = classes.join(roots, F.col("id") == F.col("node"), "left").select(*same, F.coalesce("root", "id").alias("root"))
-    answer = F.nullif(F.coalesce("root", "id"), F.lit(_LAST_ID))
-    own = F.nullif("id", F.lit(_LAST_ID))
-    return members.join(groups, same, "left").select(
-        own.alias("doc_id"), F.col("n").alias("n_shingles"), answer.alias("component_id"), own.eqNullSafe(answer).alias("kept")
+    row = F.struct("own", "id")
+    classes = members.filter("n > 0").groupBy(*same).agg(F.min("id").alias("id"), F.min(row).alias("first"))
+    groups = classes.join(roots, F.col("id") == F.col("node"), "left").select(*same, "first", F.coalesce("root", "id").alias("root"))
+    linked = groups.groupBy("root").agg(F.min("first").alias("least"), F.count(F.lit(1)).alias("sets")).filter("sets > 1")
+    answers = groups.join(linked, "root", "left").select(*same, F.coalesce("least", "first").alias("answer"))
+    answer = F.coalesce("answer", row)
+    return members.join(answers, same, "left").select(
+        F.nullif("own", F.lit(_LAST_ID)).alias("doc_id"),
+        F.col("n").alias("n_shingles"),
+        F.nullif(answer["own"], F.lit(_LAST_ID)).alias("component_id"),
+        (answer == row).alias("kept"),
+        F.col("id").alias("row_key"),
     )
 
 
+def group_similar(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Columns doc_id, n_shingles, component_id (the group's smallest id) and kept, one row per row."""
+    return group_rows(docs, doc_id, text).drop("row_key")
+
+
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of nearly equal documents that each document belongs to."""
     return group_similar(spark.read.parquet(os.path.join(folder, "documents.parquet")))
