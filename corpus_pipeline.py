@@ -4,57 +4,56 @@ Each stage is a function of the session, the documents so far and the folder of
 written and read again as the next stage's documents, so a lost executor never costs a finished
 stage. Rows keep all columns of ``documents``; the last stage adds ``shard``.
 
-Rows that share a document id, also the null one, share every decision; exact repeats of a row count
-as near duplicates, of which one stays.
+Decisions hold for a document's id and text together, so documents without an id, or with one that
+others have too, are judged on their own; exact repeats of a row count as near duplicates, of which
+one stays.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from uptake.llm import decontamination, language_id, mixing, near_dedup, sharding
+from uptake.llm import decontamination, language_id, mixing, near_dedup, postings, sharding
 from uptake.session import stored
 
 
-NO_ID = -(2**63)  # stands for a null id in joins
-
-
-def _same_id(left: DataFrame, right: DataFrame) -> Column:
-    key = F.lit(NO_ID)
-    return F.coalesce(left["doc_id"], key) == F.coalesce(right["doc_id"], key)
+def _keyed(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("_row", postings.row_key("doc_id", "text"))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language; those without letters go."""
-    found = language_id.identify(docs, language_id.train(docs))
-    unknown = found.filter(F.col("lang_pred") == language_id.UNKNOWN).select("doc_id").distinct()
-    return docs.join(unknown, _same_id(docs, unknown), "left_anti")
+    model = language_id.train(docs)
+    keyed = _keyed(docs)
+    found = language_id.identify(keyed, model, doc_id="_row")
+    unknown = found.filter(F.col("lang_pred") == language_id.UNKNOWN).select(F.col("doc_id").alias("_row")).distinct()
+    return keyed.join(unknown, "_row", "left_anti").select(docs.columns)
 
 
 def one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    key = F.coalesce("doc_id", F.lit(NO_ID)).alias("_key")
-    kept = near_dedup.group_similar(docs).filter("kept").select(key).distinct()
+    kept = near_dedup.group_rows(docs).filter("kept").select(F.col("row_key").alias("_row")).distinct()
     # Both steps group by the same key, so the texts are shuffled once.
-    one = docs.select("*", key, F.xxhash64("text").alias("_text_hash")).join(kept, "_key", "left_semi")
-    return one.dropDuplicates(["_key", "_text_hash"]).select(docs.columns)
+    return _keyed(docs).join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark text."""
     items = spark.read.parquet(os.path.join(sf_dir, "benchmark.parquet"))
-    hits = decontamination.benchmark_hits(docs, items).select(F.col("id").alias("doc_id"))
-    return docs.join(hits, _same_id(docs, hits), "left_anti")
+    keyed = _keyed(docs)
+    hits = decontamination.benchmark_hits(keyed, items, doc_id="_row").select(F.col("id").alias("_row"))
+    return keyed.join(hits, "_row", "left_anti").select(docs.columns)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix of sources takes it."""
-    copies = mixing.take_copies(docs).dropDuplicates(["doc_id"]).filter("copies > 0").select("doc_id", "copies")
-    taken = docs.join(copies, _same_id(docs, copies)).select(docs["*"], F.explode(F.sequence(F.lit(1), copies["copies"])).alias("_copy"))
-    return taken.drop("_copy")
+    keyed = _keyed(docs)
+    copies = mixing.take_copies(keyed, doc_id="_row").dropDuplicates(["doc_id"]).filter("copies > 0")
+    taken = keyed.join(copies.select(F.col("doc_id").alias("_row"), F.col("copies").alias("_copies")), "_row")
+    return taken.select(*docs.columns, F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy")).drop("_copy")
 
 
 def training_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

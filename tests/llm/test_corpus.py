@@ -312,3 +312,20 @@ def test_pipeline_stages(spark, docs, tmp_path):
     assert out.columns == [*docs.columns, "copies", "shard"]
     left = {r["doc_id"] for r in out.collect()}
     assert not left & {0, 1, 2, 4, 5}  # without letters, or with benchmark text
+
+
+@pytest.mark.parametrize("shared", [None, 7])
+def test_pipeline_judges_texts_that_share_an_id(spark, tmp_path, shared):
+    corpus = pytest.importorskip("corpus_pipeline")
+    # Invented texts: one without letters, one with benchmark text, two near copies, two clean ones.
+    texts = ["1 2 3", "bench mark item", _sentence("a"), _sentence("a") + " x", _sentence("b"), _sentence("c")]
+    docs = spark.createDataFrame([(shared, t, "en", "s") for t in texts], "doc_id long, text string, lang string, source string")
+    spark.createDataFrame([(1, "bench mark item")], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    for _, stage in corpus.STAGES[:3]:
+        docs = stage(spark, docs, str(tmp_path))
+    left = {r["text"] for r in docs.collect()}
+    assert len(left) == 3 and left & set(texts[2:4]) and left > set(texts[4:])
+    mixed = [r["text"] for r in corpus.mixed_sources(spark, docs, str(tmp_path)).collect()]
+    sizes = {r["text"]: len(r["text"].split()) for r in docs.collect()}
+    assert abs(sum(sizes[t] for t in mixed) - 1.5 * sum(sizes.values())) <= max(sizes.values())
+    assert set(mixed) == left
