@@ -27,6 +27,8 @@ def _keyed(docs: DataFrame) -> DataFrame:
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language; those without letters go."""
     model = language_id.train(docs)
+    if model is None:  # no document names its language, so only the letters decide
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
     keyed = _keyed(docs)
     found = language_id.identify(keyed, model, doc_id="_row")
     unknown = found.filter(F.col("lang_pred") == language_id.UNKNOWN).select(F.col("doc_id").alias("_row")).distinct()

@@ -329,3 +329,9 @@ def test_pipeline_judges_texts_that_share_an_id(spark, tmp_path, shared):
     sizes = {r["text"]: len(r["text"].split()) for r in docs.collect()}
     assert abs(sum(sizes[t] for t in mixed) - 1.5 * sum(sizes.values())) <= max(sizes.values())
     assert set(mixed) == left
+
+
+def test_pipeline_keeps_unlabelled_texts(spark, tmp_path):
+    corpus = pytest.importorskip("corpus_pipeline")
+    docs = spark.createDataFrame([(1, "some words", None), (2, "éé", None), (3, "1 2 ?", None), (4, None, None)], "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in corpus.known_language(spark, docs, str(tmp_path)).collect()} == {1, 2}
