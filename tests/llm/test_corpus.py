@@ -129,6 +129,18 @@ def test_near_duplicates_that_share_an_id(spark, shared):
     assert len(kept) == 3 and {r["component_id"] for r in kept} == {shared}
 
 
+def test_only_members_outside_the_largest_component_are_compared(monkeypatch):
+    n, compared = 300, []
+    roots = np.array([7] * (n - 2) + [8, 9])
+    near = near_dedup._few_differences
+    monkeypatch.setattr(near_dedup, "_few_differences", lambda a, b, total: compared.append(len(total)) or near(a, b, total))
+    same = {"parity": bytes(8 * near_dedup.PARITY_WORDS), "bits": bytes(near_dedup.COMPARED)}
+    rows = pa.table({"key": [1] * n, "id": range(n), "n": [50] * n, "typical": [1] * n, "root": roots, **{k: [v] * n for k, v in same.items()}})
+    pairs = near_dedup._pairs(rows, known=True).to_pylist()
+    assert {(r["a"], r["b"]) for r in pairs} == {(a, b) for b in range(n) for a in range(b) if roots[a] != roots[b]}
+    assert len(compared) == 2
+
+
 def test_parity_sketches_bound_the_difference_of_sets():
     texts = ["", "a b c d e f g h", "a b c d e f g x", " ".join(map(str, range(3000))), None, " ".join(map(str, range(5, 3005)))]
     text, hashes = near_dedup.shingles(pa.array(texts))

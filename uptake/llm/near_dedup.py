@@ -218,7 +218,8 @@ def _pairs(rows: pa.Table, known: bool) -> pa.Table:
     """Candidate pairs (a, b) of posting lists.
 
     Without ``known`` components, each member with the most typical of its list; with them, each two
-    members of different components.
+    members of different components. One of these is always outside the list's largest component, so
+    only such members are compared with the rest.
     """
     key, ids = rows["key"].to_numpy(), rows["id"].to_numpy()
     order = np.lexsort((ids, -rows["typical"].to_numpy(), key))
@@ -242,9 +243,11 @@ def _pairs(rows: pa.Table, known: bool) -> pa.Table:
         parity = postings.flat(rows["parity"], np.uint64).reshape(-1, PARITY_WORDS)[order]
         apart = np.minimum.reduceat(root, begins) != np.maximum.reduceat(root, begins)
         for i, j in zip(begins[apart].tolist(), ends[apart].tolist()):
-            for a in range(i, j - 1):
-                b = np.arange(a + 1, j)
-                b = b[(root[b] != root[a]) & _close(n[b], n[a])]
+            _, which, members = np.unique(root[i:j], return_inverse=True, return_counts=True)
+            outside = which != members.argmax()
+            for a in (i + np.flatnonzero(outside)).tolist():
+                b = np.arange(i, j)
+                b = b[(~outside | (b > a)) & (root[b] != root[a]) & _close(n[b], n[a])]
                 b = b[_few_differences(parity[b], parity[a], n[b] + n[a])]
                 b = b[(bits[b] == bits[a]).sum(axis=1) >= matches] if len(b) else b
                 if len(b):
