@@ -129,6 +129,14 @@ def test_near_duplicates_that_share_an_id(spark, shared):
     assert len(kept) == 3 and {r["component_id"] for r in kept} == {shared}
 
 
+def test_near_duplicates_at_the_threshold(spark):
+    # Invented texts with a similarity of exactly 0.75, whose long signatures agree on 254 of 384 values only.
+    words = [f"41750-{i}" for i in range(39)]
+    texts = [" ".join(words), " ".join([*words[:34], "x", *words[35:]])]
+    got = near_dedup.group_similar(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r["component_id"] for r in got} == {0}
+
+
 def test_only_members_outside_the_largest_component_are_compared(monkeypatch):
     n, compared = 300, []
     roots = np.array([7] * (n - 2) + [8, 9])

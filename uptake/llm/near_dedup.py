@@ -4,7 +4,7 @@ A document's MinHash signature has ``COORDINATES`` values; two documents agree o
 part of them as their sets are similar. Documents are posted under their (coordinate, value) pairs,
 and those that agree on at least ``MATCHES`` are candidates, which their full sets then confirm. A
 pair at the threshold agrees on 48 of 64 on average and on fewer than 32 about once in 200,000. In the
-longer comparison it agrees on 288 of 384, and on fewer than 256 about once in 10,000.
+longer comparison it agrees on 288 of 384, and on fewer than 240 about twice in 100 million.
 
 What keeps the postings short:
 
@@ -47,7 +47,7 @@ COORDINATES = 64
 MATCHES = 32
 TYPICAL_MATCHES = 44  # asked of pairs with a typical member; what this misses is compared later
 COMPARED = 384
-COMPARED_MATCHES = 256
+COMPARED_MATCHES = 240
 PARITY_WORDS = 32  # 64-bit words of a parity sketch, a power of two
 
 _LAST_ID = 2**63 - 1
