@@ -223,6 +223,14 @@ def test_url_classifier_learns(spark):
     assert all(r["verdict"] == ("block" if r["page_id"] % 2 else "allow") for r in got.collect())
 
 
+def test_url_classifier_counts_an_address_once(spark, monkeypatch):
+    monkeypatch.setattr(url_filter, "TRAINING_ROWS", 60)
+    labelled = [(f"host{i}.net", f"/{'casino' if i % 2 else 'library'}/{i}", "block" if i % 2 else "allow") for i in range(60)] * 60
+    pages = [(i, f"http://other{i}.io/{'casino' if i % 2 else 'library'}/z") for i in range(20)]
+    got = url_filter.judge(spark.createDataFrame(pages, "page_id long, url string"), (), spark.createDataFrame(labelled, "host string, path string, verdict string"))
+    assert all(r["verdict"] == ("block" if r["page_id"] % 2 else "allow") for r in got.collect())
+
+
 def test_language_held_out_accuracy(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     truth = {r[0]: r[1] for r in spark.read.parquet(os.path.join(folder, "documents.parquet")).select("doc_id", "lang").collect()}

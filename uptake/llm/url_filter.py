@@ -91,8 +91,12 @@ def ngrams(addresses: DataFrame) -> DataFrame:
 
 
 def train(labelled: DataFrame) -> LogisticRegressionModel | str:
-    """A model from columns host, path and verdict; the verdict itself when all rows share one."""
-    sample = labelled.orderBy(F.xxhash64("host", "path"), "host", "path").limit(TRAINING_ROWS)
+    """A model from columns host, path and verdict; the verdict itself when all rows share one.
+
+    An address counts once, however often it was crawled.
+    """
+    addresses = labelled.select("host", "path", "verdict").distinct()
+    sample = addresses.orderBy(F.xxhash64("host", "path"), "host", "path", "verdict").limit(TRAINING_ROWS)
     rows = ngrams(sample).select("features", F.when(F.col("verdict") == BLOCK, 1.0).otherwise(0.0).alias("label")).persist()
     try:
         seen = [r[0] for r in rows.select("label").distinct().collect()]
