@@ -14,6 +14,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from uptake.llm import (
     components,
@@ -276,6 +277,16 @@ def test_likelihood_base_counts(spark, docs, rows):
         assert r["score"] < 0
 
 
+def test_last_shard_of_a_large_table(spark):
+    # 600 MB of text, and tiny rows whose keys come after all others.
+    texts = spark.range(800).select("id", F.repeat(F.concat(F.lit("x"), F.col("id")), 200_000).alias("text"))
+    large = texts.filter(F.xxhash64("text") < F.xxhash64(F.lit(""))).select(F.col("id").alias("doc_id"), "text")
+    tiny = spark.range(5000).select((F.col("id") + 1000).alias("doc_id"), F.lit("").alias("text"))
+    both = large.unionByName(tiny)
+    assert {r[0] for r in sharding.place(both).select("shard").distinct().collect()} == set(range(24))
+    assert {r[0] for r in sharding.assign(both).select("shard").distinct().collect()} == set(range(24))
+
+
 def test_shards(docs):
     both = docs.union(docs)  # repeated rows count each
     rows = sharding.place(both, 5).collect()

@@ -70,8 +70,9 @@ def place(docs: DataFrame, shards: int = SHARDS, doc_id: str = "doc_id", text: s
     order = ["key", "doc_id", "text_crc32", "size"]
     so_far = F.sum("size").over(Window.partitionBy("range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
     middle = 2 * (F.col("before") + so_far) - F.col("size")
-    shard = F.floor(middle.cast("decimal(38,0)") * shards / (2 * total)).cast("int")
-    cut = ranged.join(F.broadcast(before), "range").withColumn("shard", shard)
+    # Whole numbers throughout: a rounded quotient would put a tiny last row past the last shard.
+    shard = F.expr(f"cast(_middle * {shards} div {2 * total} as int)")
+    cut = ranged.join(F.broadcast(before), "range").withColumn("_middle", middle).withColumn("shard", shard).drop("_middle")
     # A range lies in one shard, or in as many as it is cut for.
     parts = cut.groupBy("range", "shard").agg(F.count(F.lit(1)).alias("rows"))
     earlier = F.sum("rows").over(Window.partitionBy("shard").orderBy("range").rowsBetween(Window.unboundedPreceding, -1))
