@@ -111,6 +111,11 @@ def _hash(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.nda
     return mix(out ^ (ends - starts).astype(np.uint64))
 
 
+def hash_ranges(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash of every given range of ``data``; ranges rise and don't overlap."""
+    return _hash(data, starts, ends, _VALUES)
+
+
 def split(column: pa.Array, inside: np.ndarray = NOT_BLANK, lower: bool = False) -> Words:
     """Words of every text: the longest runs of bytes that ``inside`` (a table by byte) allows.
 
