@@ -19,6 +19,7 @@ Defined cases: a null text is empty and has no tokens; rows that repeat an id ar
 
 from __future__ import annotations
 
+import functools
 import json
 import math
 import os
@@ -37,7 +38,7 @@ from uptake.llm import words
 
 TOKENIZER = "word_bpe_49k.json"
 LIMIT = 2048
-REMEMBERED = 1 << 21  # words, and pieces of words, whose counts a task keeps, before it starts again
+REMEMBERED = 1 << 20  # words, and pieces of words, whose counts a worker keeps before it starts again
 
 
 class PrefixCounter:
@@ -57,6 +58,7 @@ class PrefixCounter:
         self._longest = max(map(len, model["vocab"]))
         self._own: dict[str, bool] = {}
         self._counts: dict[str, int] = {}
+        self._pairs: dict[tuple[str, str], bool] = {}
         self._edges: tuple[dict, dict] = {}, {}
         library = Tokenizer.from_str(definition)
         self._normalizer, self._splitter = library.normalizer, library.pre_tokenizer
@@ -91,6 +93,15 @@ class PrefixCounter:
             else:
                 j += 1
 
+    def _follows(self, last: str, token: str) -> bool:
+        """Whether the token can stand behind the last token of what comes before it."""
+        known = self._pairs.get((last, token))
+        if known is None:
+            if len(self._pairs) > REMEMBERED:
+                self._pairs.clear()
+            known = self._pairs[last, token] = self._apart(last, token)
+        return known
+
     def _reached(self, token: str) -> bool:
         """Whether the token's own text is encoded as this token."""
         known = self._own.get(token)
@@ -109,7 +120,7 @@ class PrefixCounter:
                 token = piece[i:j]
                 if token not in starts:
                     break
-                if last[j] is None and token in vocabulary and (own.get(token) or self._reached(token)) and (i == 0 or self._apart(last[i], token)):
+                if last[j] is None and token in vocabulary and (own.get(token) or self._reached(token)) and (i == 0 or self._follows(last[i], token)):
                     counts[j], last[j] = counts[i] + 1, token
         return counts, last
 
@@ -117,7 +128,7 @@ class PrefixCounter:
         """Tokens of the first ``end`` characters when the piece ends there."""
         for i in range(max(0, end - self._longest), end):
             token = piece[i:end] + self._suffix
-            if token in self._vocabulary and self._reached(token) and (i == 0 or self._apart(last[i], token)):
+            if token in self._vocabulary and self._reached(token) and (i == 0 or self._follows(last[i], token)):
                 return counts[i] + 1
         raise ValueError(f"the vocabulary lacks a character of {piece!r}")
 
@@ -135,6 +146,18 @@ class PrefixCounter:
         """Tokens of a text without blanks."""
         return sum(1 if piece is None else self._piece_count(piece) for _, piece in self._pieces(word))
 
+    def counts(self, texts: list[str]) -> np.ndarray:
+        """Tokens of each text; none of them has a blank."""
+        plain = not self._special or not self._special.search(" ".join(texts))
+        text = " ".join(texts)
+        text = self._normalizer.normalize_str(text) if self._normalizer else text
+        parts = np.cumsum([0, *(len(part) + 1 for part in text.split(" "))])
+        if not plain or len(parts) != len(texts) + 1:  # special strings, or rarer kinds of white space
+            return np.array([self.count(t) for t in texts], np.int64)
+        pieces = self._splitter.pre_tokenize_str(text)
+        whose = np.searchsorted(parts, [start for _, (start, _) in pieces], "right") - 1
+        return np.bincount(whose, [self._piece_count(piece) for piece, _ in pieces], len(texts)).astype(np.int64)
+
     def _piece_count(self, piece: str) -> int:
         known = self._counts.get(piece)
         if known is None:
@@ -168,26 +191,35 @@ class PrefixCounter:
         return [c for i, part in enumerate(parts) for c in (part if i % 2 else regex.findall(r"\X", part))]
 
 
-def _counted(counter: PrefixCounter, here: words.Words, known: dict[int, int]) -> np.ndarray:
-    """Tokens of every word; ``known`` keeps those of distinct words by their hash."""
+@functools.lru_cache(maxsize=1)
+def _counter(definition: str) -> tuple[PrefixCounter, dict[int, int]]:
+    """A worker's counter and the counts of words by their hash, for all tasks that it is given."""
+    return PrefixCounter(definition), {}
+
+
+def _counted(definition: str, here: words.Words) -> np.ndarray:
+    """Tokens of every word; each distinct one is counted once."""
+    counter, known = _counter(definition)
     hashes, at, which = np.unique(here.hashes, return_index=True, return_inverse=True)
     if len(known) > REMEMBERED:
         known.clear()
-    counts = [known.get(h, 0) for h in hashes.tolist()]
-    for i in [i for i, n in enumerate(counts) if not n]:
-        word = here.data[here.starts[at[i]] : here.ends[at[i]]].tobytes().decode()
-        counts[i] = known[int(hashes[i])] = counter.count(word)
-    return np.array(counts, np.int64)[which]
+    counts = np.fromiter((known.get(h, 0) for h in hashes.tolist()), np.int64, len(hashes))
+    new = np.flatnonzero(counts == 0)
+    for i in range(0, len(new), 256):
+        some = new[i : i + 256]
+        texts = [here.data[s:e].tobytes().decode() for s, e in zip(here.starts[at[some]].tolist(), here.ends[at[some]].tolist())]
+        counts[some] = counter.counts(texts)
+    known.update(zip(hashes[new].tolist(), counts[new].tolist()))
+    return counts[which]
 
 
 def count_tokens(docs: DataFrame, definition: str, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Columns doc_id, n_bytes and n_tokens, one row per row."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter, known = PrefixCounter(definition), {}
         for batch in words.pieces(batches):
             here = words.split(batch.column("text"))
-            total = np.append(0, np.cumsum(_counted(counter, here, known)))[here.first]
+            total = np.append(0, np.cumsum(_counted(definition, here)))[here.first]
             _, offsets = words.utf8(batch.column("text"))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(np.diff(offsets)), pa.array(np.diff(total))], ["doc_id", "n_bytes", "n_tokens"])
 
@@ -199,10 +231,10 @@ def cut_to_budget(docs: DataFrame, definition: str, budget: int, doc_id: str = "
     """Columns doc_id, text and n_tokens: of every text the longest prefix with at most ``budget`` tokens."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter, known = PrefixCounter(definition), {}
+        counter, _ = _counter(definition)
         for batch in words.pieces(batches):
             here = words.split(batch.column("text"))
-            running = np.append(0, np.cumsum(_counted(counter, here, known)))
+            running = np.append(0, np.cumsum(_counted(definition, here)))
             _, offsets = words.utf8(batch.column("text"))
             texts, counts = [], []
             for i, (first, end) in enumerate(zip(here.first[:-1].tolist(), here.first[1:].tolist())):
