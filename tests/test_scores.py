@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 from functools import reduce
 from operator import add
 
@@ -11,6 +12,7 @@ import pandas as pd
 import pytest
 from conftest import assert_frames_match
 
+from uptake.operators.calibration import bucket_pairs, fit_isotonic
 from uptake.plans import scores as S
 
 LABEL = {7: "adopted_within_07_days", 90: "adopted_within_90_days", 120: "adopted_within_120_days"}
@@ -161,3 +163,32 @@ def test_report_on_held_back_outcomes(spark, sf001, tables, sheet):
         assert np.isclose(got.roc_auc[horizon], auc(rows), atol=1e-4)
         assert np.isclose(got.log_loss[horizon], log_loss(rows))
         assert np.isclose(got.prevalence[horizon], rows.y.mean())
+
+
+def _isotonic(points):
+    """Blocks of (x, positives, rows) by pooling neighbours until their means rise."""
+    blocks = []
+    for x, pos, n in sorted(points):
+        blocks.append([x, x, pos, n])
+        while len(blocks) > 1 and blocks[-2][2] * blocks[-1][3] >= blocks[-1][2] * blocks[-2][3]:
+            _, hi, pos, n = blocks.pop()
+            blocks[-1] = [blocks[-1][0], hi, blocks[-1][2] + pos, blocks[-1][3] + n]
+    return {(lo, hi, pos / n) for lo, hi, pos, n in blocks}
+
+
+@pytest.mark.parametrize("shape", ["rising", "falling", "mixed"])
+def test_isotonic_fit_in_levels(spark, shape):
+    # Falling labels end in one block, whichever buckets they were dealt to.
+    rnd = random.Random(4)
+    chance = {"rising": lambda i: i / 400, "falling": lambda i: 1 - i / 400, "mixed": lambda i: abs(i - 250) / 250}[shape]
+    rows = [(g, i / 400, int(rnd.random() < chance(i))) for g in ("a", "b") for i in range(400)]
+    got = fit_isotonic(spark.createDataFrame(rows, "g string, s double, y int"), ["g"], "s", "y", rows_per_bucket=20)
+    for g in ("a", "b"):
+        expected = _isotonic([(s, y, 1) for own, s, y in rows if own == g])
+        assert {(r["x_lo"], r["x_hi"], r["value"]) for r in got.filter(got["g"] == g).collect()} == expected
+
+
+def test_pairs_of_buckets_hold_two_at_most():
+    sizes = [(i, n) for i, n in enumerate([5, 5, 1, 1, 1, 4, 5, 2])]
+    even, odd = bucket_pairs(sizes, 5, False), bucket_pairs(sizes, 5, True)
+    assert even == [[0, 1], [2, 3, 4, 5], [6, 7]] and odd == [[0], [1, 2, 3, 4], [5, 6], [7]]

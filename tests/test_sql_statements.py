@@ -12,6 +12,7 @@ from uptake.plans import diagnostics as D
 from uptake.plans import features as FE
 from uptake.plans import history as H
 from uptake.plans import scores as S
+from uptake.plans import seasons as SE
 
 CASES = [
     (H.entity_history, H.ENTITY_HISTORY_SQL),
@@ -49,6 +50,8 @@ CASES = [
     (S.engine_average_precision, S.ENGINE_AVERAGE_PRECISION_SQL),
     (S.engine_recall_at_k, S.ENGINE_RECALL_AT_K_SQL),
     (S.model_score_duplicates, S.MODEL_SCORE_DUPLICATES_SQL),
+    (SE.point_in_time_history, SE.POINT_IN_TIME_HISTORY_SQL),
+    (SE.group_name_resolution, SE.GROUP_NAME_RESOLUTION_SQL),
 ]
 
 

@@ -7,11 +7,11 @@ linearly between fitted scores and held constant beyond the ends.
 Fitting:
 
 1. Rows collapse to distinct ``(group, score)`` with label sums and counts (map-side combine).
-2. Pool-adjacent-violators runs per group over those points, in ``applyInPandas``. A large group is
-   first cut into ordered score buckets; each bucket is solved on its own, then the buckets'
-   blocks are solved together. Solving parts first never splits a block of the whole solution,
-   and for 0/1 labels every block but the first and last holds a positive, so the final task sees
-   at most (positives + 2 per bucket) blocks -- the size of the fitted map itself.
+2. Pool-adjacent-violators runs over those points in ordered score buckets, in ``applyInPandas``.
+   Solving parts first never splits a block of the whole solution. The blocks of neighbouring buckets
+   are then solved together, two at a time, with the pairs shifted by one in every other round, until
+   neither pairing merges anything. So a task never holds more than two buckets' worth of blocks,
+   however large the fitted map is; where all blocks fit one bucket, one round ends it.
 
 Applying: the block ends become knots; each distinct score to calibrate finds its nearest knot
 below and above through two running maxima in score order (the bucketed running aggregate, so no
@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from uptake.session import checkpoint_root
+from uptake.session import checkpoint_root, stored
 from uptake.operators.ordering import DEFAULT_ROWS_PER_BUCKET, bucket_column, running_aggregates
 
 
@@ -41,29 +41,64 @@ def _pool_function(group_cols: list[str]):
 
     def pool(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("x_lo", kind="mergesort")
-        lo, hi, sy, n = [], [], [], []
-        for a, b, s, c in zip(
-            pdf["x_lo"].to_numpy(), pdf["x_hi"].to_numpy(), pdf["sy"].to_numpy(), pdf["n"].to_numpy()
-        ):
+        lo, hi, sy, n, bucket = [], [], [], [], []
+        for a, b, s, c, own in zip(*(pdf[name].to_numpy() for name in ("x_lo", "x_hi", "sy", "n", "bucket"))):
             lo.append(a)
             hi.append(b)
             sy.append(int(s))
             n.append(int(c))
+            bucket.append(int(own))
             # Merge while the previous block's mean is not below the last block's mean.
             while len(n) >= 2 and sy[-2] * n[-1] >= sy[-1] * n[-2]:
                 s2, c2, h2 = sy.pop(), n.pop(), hi.pop()
                 lo.pop()
+                bucket.pop()
                 sy[-1] += s2
                 n[-1] += c2
                 hi[-1] = h2
-        out = pd.DataFrame({"x_lo": lo, "x_hi": hi, "sy": sy, "n": n})
+        out = pd.DataFrame({"x_lo": lo, "x_hi": hi, "sy": sy, "n": n, "bucket": bucket})
         for g in reversed(group_cols):
             out.insert(0, g, pdf[g].iloc[0] if len(pdf) else None)
-        return out[[*group_cols, "x_lo", "x_hi", "sy", "n"]]
+        return out[[*group_cols, "x_lo", "x_hi", "sy", "n", "bucket"]]
 
     return pool
 
 
+def bucket_pairs(sizes: list[tuple[int, int]], most: int, shifted: bool) -> list[list[int]]:
+    """Neighbouring buckets to solve together, from (bucket, blocks) in order.
+
+    Buckets that have ``most`` blocks together are one unit; two units make a pair. ``shifted`` pairs the
+    second unit with the third, and so on.
+    """
+    units: list[list[int]] = []
+    room = 0
+    for bucket, blocks in sizes:
+        if not units or blocks > room:
+            units.append([])
+            room = most
+        units[-1].append(bucket)
+        room -= blocks
+    first = units[:1] if shifted else []
+    return first + [units[i] + (units[i + 1] if i + 1 < len(units) else []) for i in range(len(first), len(units), 2)]
+
+
+def _solve(points: DataFrame, group_cols: list[str], schema: T.StructType, most: int) -> DataFrame:
+    """The isotonic blocks of ``points``, which have at most ``most`` rows for each ``bucket``."""
+    pool, shifted, settled = _pool_function(group_cols), False, 0
+    blocks = stored(points.groupBy(*group_cols, "bucket").applyInPandas(pool, schema), "isotonic-blocks")
+    while settled < 2:
+        # One row per bucket, of which there are as many as the points ask for.
+        sizes = [tuple(r) for r in blocks.groupBy("bucket").count().orderBy("bucket").collect()]
+        pairs = bucket_pairs(sizes, most, shifted)
+        place = blocks.sparkSession.createDataFrame([(b, i) for i, pair in enumerate(pairs) for b in pair], "bucket int, pair int")
+        merged = stored(blocks.join(F.broadcast(place), "bucket").groupBy(*group_cols, "pair").applyInPandas(pool, schema), "isotonic-blocks")
+        if len(pairs) <= 1:
+            return merged
+        settled = settled + 1 if merged.count() == sum(n for _, n in sizes) else 0
+        blocks, shifted = merged, not shifted
+    return blocks
+
+
 def fit_isotonic(
     points: DataFrame,
     group_cols: Sequence[str],
@@ -91,14 +126,15 @@ def fit_isotonic(
             T.StructField("x_hi", T.DoubleType()),
             T.StructField("sy", T.LongType()),
             T.StructField("n", T.LongType()),
+            T.StructField("bucket", T.IntegerType()),
         ]
     )
 
-    pool = _pool_function(group_cols)
     bucket = bucket_column(agg, [*group_cols, "x_lo"], rows_per_bucket, bound)
-    if bucket is not None:
-        agg = agg.withColumn("_b", bucket).groupBy(*group_cols, "_b").applyInPandas(pool, schema)
-    blocks = agg.groupBy(*group_cols).applyInPandas(pool, schema)
+    if bucket is None:
+        blocks = agg.withColumn("bucket", F.lit(0)).groupBy(*group_cols).applyInPandas(_pool_function(group_cols), schema)
+    else:
+        blocks = _solve(agg.withColumn("bucket", bucket), group_cols, schema, rows_per_bucket)
     blocks = blocks.select(*group_cols, "x_lo", "x_hi", (F.col("sy") / F.col("n")).alias("value"))
     # The fitted map is small (for 0/1 labels at most positives + 2 blocks per group); writing it to
     # the checkpoint folder cuts the fit's lineage from every plan that applies it.
