@@ -138,16 +138,16 @@ def test_near_duplicates_at_the_threshold(spark):
     assert {r["component_id"] for r in got} == {0}
 
 
-def test_only_members_outside_the_largest_component_are_compared(monkeypatch):
-    n, compared = 300, []
-    roots = np.array([7] * (n - 2) + [8, 9])
-    near = near_dedup._few_differences
-    monkeypatch.setattr(near_dedup, "_few_differences", lambda a, b, total: compared.append(len(total)) or near(a, b, total))
-    same = {"parity": bytes(8 * near_dedup.PARITY_WORDS), "bits": bytes(near_dedup.COMPARED)}
-    rows = pa.table({"key": [1] * n, "id": range(n), "n": [50] * n, "typical": [1] * n, "root": roots, **{k: [v] * n for k, v in same.items()}})
-    pairs = near_dedup._pairs(rows, known=True).to_pylist()
-    assert {(r["a"], r["b"]) for r in pairs} == {(a, b) for b in range(n) for a in range(b) if roots[a] != roots[b]}
-    assert len(compared) == 2
+@pytest.mark.parametrize("block", [16, 4096])
+def test_long_lists_are_compared_in_blocks(spark, block):
+    n = 300
+    root = {i: 1000 + i % 3 if i % 50 == 0 else 7 for i in range(n)}
+    posted = spark.createDataFrame([(0, 1, i, 50, 1, b"") for i in range(n)], "bucket int, key long, id long, n long, typical long, bits binary")
+    same = bytes(8 * near_dedup.PARITY_WORDS), bytes(near_dedup.COMPARED)
+    sets = spark.createDataFrame([(i, *same) for i in range(n)], "id long, parity binary, compared binary")
+    roots = spark.createDataFrame(list(root.items()), "node long, root long")
+    got = near_dedup._between_components(posted, roots, sets, 4, block).collect()
+    assert sorted(map(tuple, got)) == [(a, b) for a in range(n) for b in range(a + 1, n) if root[a] != root[b]]
 
 
 def test_parity_sketches_bound_the_difference_of_sets():

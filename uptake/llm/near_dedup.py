@@ -15,9 +15,9 @@ What keeps the postings short:
   ``COORDINATES - MATCHES + 1`` of both, so the rest, the most frequent ones, is skipped.
 * In each posting list the members are first compared with the most typical one, whose values are the
   most frequent: of edited copies, that is the original. This joins large groups at once. Only
-  members that are still in different components are compared with each other: by a parity sketch,
-  which rules out pairs that differ in too many shingles and never a similar one, and by ``COMPARED``
-  signature values, which do the same for long texts.
+  members that are still in different components are compared with each other, a long list block by
+  block: by a parity sketch, which rules out pairs that differ in too many shingles and never a similar
+  one, and by ``COMPARED`` signature values, which do the same for long texts.
 
 Documents are known by a hash of their id and text on the way, so different texts under one id, also
 the null one, are judged apart.
@@ -48,6 +48,7 @@ MATCHES = 32
 TYPICAL_MATCHES = 44  # asked of pairs with a typical member; what this misses is compared later
 COMPARED = 384
 COMPARED_MATCHES = 240
+BLOCK = 4096  # members of a posting list that one task compares with others
 PARITY_WORDS = 32  # 64-bit words of a parity sketch, a power of two
 
 _LAST_ID = 2**63 - 1
@@ -214,48 +215,73 @@ def _few_differences(parity: np.ndarray, other: np.ndarray, total: np.ndarray) -
     return np.bitwise_count(parity ^ other).sum(axis=1) * (of + least) <= total * (of - least)
 
 
-def _pairs(rows: pa.Table, known: bool) -> pa.Table:
-    """Candidate pairs (a, b) of posting lists.
+def _with_typical(posted: DataFrame) -> DataFrame:
+    """Candidate pairs (a, b) of each member of a posting list with the list's most typical one."""
 
-    Without ``known`` components, each member with the most typical of its list; with them, each two
-    members of different components. One of these is always outside the list's largest component, so
-    only such members are compared with the rest.
+    def alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own, other = (postings.flat(batch.column(c), np.uint8).reshape(-1, COORDINATES) for c in ("bits", "other_bits"))
+            keep = _close(batch.column("n").to_numpy(), batch.column("other_n").to_numpy())
+            keep &= (own == other).sum(axis=1) >= TYPICAL_MATCHES
+            yield batch.select(["a", "b"]).filter(pa.array(keep))
+
+    first = F.min(F.struct((-F.col("typical")).alias("less"), "id", "n", "bits")).alias("first")
+    both = posted.join(posted.groupBy("key").agg(first), "key").filter(F.col("id") != F.col("first.id"))
+    both = both.select(
+        F.least("id", "first.id").alias("a"),
+        F.greatest("id", "first.id").alias("b"),
+        "n",
+        "bits",
+        F.col("first.n").alias("other_n"),
+        F.col("first.bits").alias("other_bits"),
+    )
+    return both.mapInArrow(alike, "a long, b long").distinct()
+
+
+def _pairs_apart(rows: pa.Table) -> pa.Table:
+    """Candidate pairs (a, b) of members of different components, in blocks of posting lists.
+
+    Members that are ``outside`` their list's largest component are compared with the block's ``listed`` ones.
     """
-    key, ids = rows["key"].to_numpy(), rows["id"].to_numpy()
-    order = np.lexsort((ids, -rows["typical"].to_numpy(), key))
-    key, ids, n = key[order], ids[order], rows["n"].to_numpy()[order]
-    values, matches = (COMPARED, COMPARED_MATCHES) if known else (COORDINATES, TYPICAL_MATCHES)
-    bits = postings.flat(rows["bits"], np.uint8).reshape(-1, values)[order]
+    order = np.lexsort((rows["id"].to_numpy(), rows["block"].to_numpy(), rows["key"].to_numpy()))
+    key, block, ids, n, root = (rows[c].to_numpy()[order] for c in ("key", "block", "id", "n", "root"))
+    outside, listed = (rows[c].to_numpy(zero_copy_only=False)[order] for c in ("outside", "listed"))
+    bits = postings.flat(rows["bits"], np.uint8).reshape(-1, COMPARED)[order]
+    parity = postings.flat(rows["parity"], np.uint64).reshape(-1, PARITY_WORDS)[order]
     fresh = np.ones(len(key), bool)
-    fresh[1:] = key[1:] != key[:-1]
+    fresh[1:] = (key[1:] != key[:-1]) | (block[1:] != block[:-1])
     begins = np.flatnonzero(fresh)
-    ends = np.append(begins[1:], len(key))
     found = [np.zeros((0, 2), np.int64)]
-    if not known:
-        leader = np.repeat(begins, ends - begins)
-        some = np.flatnonzero(_close(n, n[leader]) & (ids != ids[leader]))
-        for i in range(0, len(some), 65536):
-            b = some[i : i + 65536]
-            b = b[(bits[b] == bits[leader[b]]).sum(axis=1) >= matches]
-            found.append(np.stack([ids[leader[b]], ids[b]], axis=1))
-    else:
-        root = rows["root"].to_numpy()[order]
-        parity = postings.flat(rows["parity"], np.uint64).reshape(-1, PARITY_WORDS)[order]
-        apart = np.minimum.reduceat(root, begins) != np.maximum.reduceat(root, begins)
-        for i, j in zip(begins[apart].tolist(), ends[apart].tolist()):
-            _, which, members = np.unique(root[i:j], return_inverse=True, return_counts=True)
-            outside = which != members.argmax()
-            for a in (i + np.flatnonzero(outside)).tolist():
-                b = np.arange(i, j)
-                b = b[(~outside | (b > a)) & (root[b] != root[a]) & _close(n[b], n[a])]
-                b = b[_few_differences(parity[b], parity[a], n[b] + n[a])]
-                b = b[(bits[b] == bits[a]).sum(axis=1) >= matches] if len(b) else b
-                if len(b):
-                    found.append(np.stack([np.full(len(b), ids[a]), ids[b]], axis=1))
+    for i, j in zip(begins.tolist(), [*begins[1:].tolist(), len(key)]):
+        there = i + np.flatnonzero(listed[i:j])
+        for a in (i + np.flatnonzero(outside[i:j])).tolist():
+            b = there[(~outside[there] | (ids[there] > ids[a])) & (root[there] != root[a]) & _close(n[there], n[a])]
+            b = b[_few_differences(parity[b], parity[a], n[b] + n[a])]
+            b = b[(bits[b] == bits[a]).sum(axis=1) >= COMPARED_MATCHES] if len(b) else b
+            if len(b):
+                found.append(np.stack([np.full(len(b), ids[a]), ids[b]], axis=1))
     pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
     return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
 
 
+def _between_components(posted: DataFrame, roots: DataFrame, sets: DataFrame, buckets: int, block: int = BLOCK) -> DataFrame:
+    """Candidate pairs (a, b) of members of a posting list that are in different components.
+
+    Of two such members one is outside the list's largest component. A list is cut into blocks of about
+    ``block`` members, and those outside visit each of them, so a long list is many tasks' work.
+    """
+    rooted = posted.drop("bits", "bucket", "typical").join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
+    parts = rooted.groupBy("key", "root").count()
+    lists = parts.groupBy("key").agg(F.max(F.struct("count", "root"))["root"].alias("main"), F.sum("count").alias("size"), F.count(F.lit(1)).alias("parts"))
+    lists = lists.filter("parts > 1").select("key", "main", F.ceil(F.col("size") / block).alias("blocks"))
+    own, outside = F.pmod(F.xxhash64("id"), F.col("blocks")), F.col("root") != F.col("main")
+    visits = F.when(outside, F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).otherwise(F.array(own))
+    dealt = rooted.join(lists, "key").select("key", "id", "n", "root", outside.alias("outside"), own.alias("own"), F.explode(visits).alias("block"))
+    dealt = dealt.withColumn("listed", F.col("own") == F.col("block")).drop("own")
+    full = dealt.join(sets.select("id", "parity", F.col("compared").alias("bits")), "id").withColumn("bucket", F.pmod(F.xxhash64("key", "block"), F.lit(buckets)))
+    return full.groupBy("bucket").applyInArrow(_pairs_apart, "a long, b long").distinct()
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
 
@@ -293,15 +319,11 @@ def group_rows(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> D
     # Most other texts are left out before the shuffle of the exact join.
     likely = postings.marked(docs.select("id", "text"), candidates, "likely").filter("likely").drop("likely")
     sets = stored(_sets(likely).join(candidates, "id", "left_semi").dropDuplicates(["id"]), "near-sets")
-    pairs = "a long, b long"
-    stars = stored(posted.groupBy("bucket").applyInArrow(lambda rows: _pairs(rows, known=False), pairs).distinct(), "near-pairs")
+    stars = stored(_with_typical(posted), "near-pairs")
     links = stored(_confirmed(stars, sets), "near-links")
     roots = components(links)
-    rooted = posted.join(roots.withColumnRenamed("node", "id"), "id", "left").withColumn("root", F.coalesce("root", "id"))
-    split = rooted.groupBy("key").agg((F.min("root") < F.max("root")).alias("split")).filter("split").select("key")
-    compared = rooted.join(split, "key", "left_semi").drop("bits").join(sets.select("id", "parity", F.col("compared").alias("bits")), "id")
-    rest = compared.groupBy("bucket").applyInArrow(lambda rows: _pairs(rows, known=True), pairs).distinct()
-    rest = stored(rest.join(stars, ["a", "b"], "left_anti"), "near-pairs")
+    rest = _between_components(posted, roots, sets, buckets).join(stars, ["a", "b"], "left_anti")
+    rest = stored(rest, "near-pairs")
     if not rest.isEmpty():
         roots = components(links.union(_confirmed(rest, sets)))
     row = F.struct("own", "id")
