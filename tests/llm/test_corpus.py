@@ -24,6 +24,7 @@ from uptake.llm import (
     lattice_lm,
     mixing,
     near_dedup,
+    postings,
     secret_scan,
     sharding,
     substring_dedup,
@@ -188,7 +189,22 @@ def test_benchmark_hits(spark, docs, rows):
         if hit:
             expected[doc] = (hit, found)
     got = decontamination.benchmark_hits(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
-    assert {r["id"]: ({i for s, n in r["spans"] for i in range(s, s + n)}, set(r["items"])) for r in got} == expected
+    keys = {r["key"]: r["doc_id"] for r in docs.select("doc_id", postings.row_key("doc_id", "text").alias("key")).collect()}
+    assert {keys[r["row_key"]]: ({i for s, n in r["spans"] for i in range(s, s + n)}, set(r["items"])) for r in got} == expected
+
+
+def test_short_items_only_match_whole(spark, monkeypatch):
+    # Invented texts without ids: one holds the one-word item, the others share words with the long one.
+    long = _sentence("w", 12)
+    texts = ["rare word", "clean words only", " ".join(long.split()[:6]), long + " more"]
+    docs = spark.createDataFrame([(None, t) for t in texts], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "rare"), (2, long)], "item_id long, text string")
+    candidates = []
+    kept = decontamination.stored
+    monkeypatch.setattr(decontamination, "stored", lambda df, purpose: candidates.append((purpose, kept(df, purpose))) or candidates[-1][1])
+    got = {tuple(r["items"]) for r in decontamination.benchmark_hits(docs, items).collect()}
+    assert got == {("1",), ("2",)}
+    assert dict(candidates)["benchmark-candidates"].count() <= 3  # the clean text isn't even looked at
 
 
 def test_secrets(spark):

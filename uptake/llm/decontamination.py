@@ -6,10 +6,14 @@ sides are winnowed: of the hashes of ``gram`` words inside each window only the
 Equal windows keep equal hashes, so a shared window always has a fingerprint in common and none is
 missed. Fingerprints that meet are then extended: the windows around them are compared as text.
 
-Items shorter than a window are fingerprinted whole, by one hash for each short length that occurs.
+Items shorter than a window are fingerprinted whole, and documents get one more hash a word for each
+short length that occurs.
 
-Defined cases: null and empty texts have no words and match nothing; rows that repeat a document id
-are judged together; repeated items count once; null ids are one document.
+Documents are known by a hash of their id and text on the way, so different texts under one id, also
+the null one, are judged apart.
+
+Defined cases: null and empty texts have no words and match nothing; equal rows share their answer;
+repeated items count once.
 """
 
 from __future__ import annotations
@@ -40,8 +44,11 @@ def winnow(found: words.Words, length: int, gram: int) -> tuple[np.ndarray, np.n
     return at, hashes[at]
 
 
-def _fingerprints(texts: DataFrame, length: int, gram: int, short: list[int]) -> DataFrame:
-    """Rows (id, at, size, hash) of columns id and text; size is the span's words."""
+def _fingerprints(texts: DataFrame, length: int, gram: int, short: list[int], whole: bool = False) -> DataFrame:
+    """Rows (id, at, size, hash) of columns id and text; size is minus the span's words for ``short`` spans.
+
+    With ``whole``, a short span has to be the whole text.
+    """
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in words.pieces(batches):
@@ -49,7 +56,7 @@ def _fingerprints(texts: DataFrame, length: int, gram: int, short: list[int]) ->
             ids, text_of = postings.ids_of(batch.column("id")), here.text_of()
             kinds = [(gram, *winnow(here, length, gram))]
             for size in short:
-                at = words.window_starts(here, size)
+                at = here.first[:-1][here.counts() == size] if whole else words.window_starts(here, size)
                 kinds.append((-size, at, words.windows(here.hashes, size)[at]))
             for size, at, hashes in kinds:
                 yield pa.RecordBatch.from_arrays(
@@ -124,28 +131,31 @@ def benchmark_hits(
     item_id: str = "item_id",
     text: str = "text",
 ) -> DataFrame:
-    """Rows (id, spans, items) of the documents that hold a window of an item.
+    """Rows (row_key, spans, items) of the documents that hold a window of an item.
 
-    ``spans`` are the (start, size) word ranges of the windows, ``items`` the ids, as strings, of
-    the items they belong to. A null document id comes back as the smallest long.
+    ``row_key`` is that of ``postings.row_key``, ``spans`` are the (start, size) word ranges of the
+    windows, and ``items`` the ids, as strings, of the items they belong to.
     """
-    docs = docs.select(F.coalesce(F.col(doc_id).cast("long"), F.lit(postings.NULL_ID)).alias("id"), F.col(text).alias("text"))
+    docs = docs.select(postings.row_key(doc_id, text).alias("id"), F.col(text).alias("text"))
     items = items.select(F.col(item_id).cast("string").alias("id"), F.col(text).alias("text"))
     windows = stored(_item_windows(items, length), "item-windows")
     short = [r[0] for r in windows.filter(F.col("size") < length).select("size").distinct().collect()]
     numbered = windows.select(F.lit(0).cast("long").alias("id"), F.col("window").alias("text")).distinct()
-    known = stored(_fingerprints(numbered, length, gram, short).select("size", "hash").distinct(), "item-fingerprints")
+    known = stored(_fingerprints(numbered, length, gram, short, whole=True).select("size", "hash").distinct(), "item-fingerprints")
     hits = (
         _fingerprints(docs, length, gram, short)
         .join(known, ["size", "hash"], "left_semi")
         .groupBy("id")
         .agg(F.collect_set(F.struct("at", "size")).alias("hits"))
     )
+    hits = stored(hits, "benchmark-candidates")
+    # Most texts are left out before the shuffle of the join.
+    likely = postings.marked(docs, hits.select("id"), "likely").filter("likely").drop("likely").join(hits, "id")
     owners = windows.groupBy("window").agg(F.array_sort(F.collect_set("id")).alias("items"))
     return (
-        _nearby_windows(docs.join(hits, "id"), length, gram)
+        _nearby_windows(likely, length, gram)
         .join(owners, "window")
-        .groupBy("id")
+        .groupBy(F.col("id").alias("row_key"))
         .agg(F.collect_set(F.struct("start", "size")).alias("spans"), F.array_distinct(F.flatten(F.collect_set("items"))).alias("items"))
     )
 
@@ -156,15 +166,15 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     found = benchmark_hits(docs, spark.read.parquet(os.path.join(folder, "benchmark.parquet")))
     covered = F.array_distinct(F.flatten(F.transform("spans", lambda s: F.sequence(s["start"], s["start"] + s["size"] - 1))))
     counted = found.select(
-        "id",
+        F.col("row_key").alias("id"),
         F.size(covered).cast("long").alias("n_hit"),
         F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join(F.array_sort("items"), ","), 256).alias("items_sha256"),
     )
     n_words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"))
     return (
-        docs.select("doc_id", n_words.cast("long").alias("n_words"))
-        .join(counted, F.coalesce("doc_id", F.lit(postings.NULL_ID)) == F.col("id"), "left")
+        docs.select("doc_id", n_words.cast("long").alias("n_words"), postings.row_key("doc_id", "text").alias("id"))
+        .join(counted, "id", "left")
         .select(
             "doc_id",
             "n_words",
