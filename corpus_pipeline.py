@@ -21,7 +21,22 @@ from uptake.session import stored
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("_row", postings.row_key("doc_id", "text"))
+    """Rows (id, doc): a key of the row and all its columns, whatever their names."""
+    return docs.select(postings.row_key("doc_id", "text").alias("id"), F.struct(*[docs[c] for c in docs.columns]).alias("doc"))
+
+
+def _sifted(docs: DataFrame, judged: DataFrame, once: bool = False) -> DataFrame:
+    """``docs`` without the rows that ``judged``, with columns id and stays, turns away.
+
+    Rows that aren't judged stay. Most of them are told by a bitmap and never shuffled. With ``once``,
+    judged rows that are equal become one.
+    """
+    judged = stored(judged, "pipeline-judged")
+    rows = postings.marked(_keyed(docs), judged.select("id"), "likely")
+    rest = rows.filter("likely").join(judged, "id", "left").filter(F.coalesce("stays", F.lit(True)))
+    if once:
+        rest = rest.dropDuplicates(["id"])
+    return rows.filter("NOT likely").select("doc.*").unionByName(rest.select("doc.*"))
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -29,37 +44,35 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     model = language_id.train(docs)
     if model is None:  # no document names its language, so only the letters decide
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    keyed = _keyed(docs)
-    found = language_id.identify(keyed, model, doc_id="_row")
-    unknown = found.filter(F.col("lang_pred") == language_id.UNKNOWN).select(F.col("doc_id").alias("_row")).distinct()
-    return keyed.join(unknown, "_row", "left_anti").select(docs.columns)
+    keyed = docs.select(postings.row_key("doc_id", "text").alias("row"), "text")
+    found = language_id.identify(keyed, model, doc_id="row")
+    unknown = found.filter(F.col("lang_pred") == language_id.UNKNOWN).select(F.col("doc_id").alias("id")).distinct()
+    return _sifted(docs, unknown.withColumn("stays", F.lit(False)))
 
 
 def one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near duplicates."""
-    kept = near_dedup.group_rows(docs).filter("kept").select(F.col("row_key").alias("_row")).distinct()
-    # Both steps group by the same key, so the texts are shuffled once.
-    return _keyed(docs).join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns)
+    keys = near_dedup.group_rows(docs).groupBy(F.col("row_key").alias("id")).agg(F.bool_or("kept").alias("stays"), F.count(F.lit(1)).alias("rows"))
+    return _sifted(docs, keys.filter("NOT stays OR rows > 1").select("id", "stays"), once=True)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark text."""
     items = spark.read.parquet(os.path.join(sf_dir, "benchmark.parquet"))
-    keyed = _keyed(docs)
-    hits = decontamination.benchmark_hits(keyed, items, doc_id="_row").select(F.col("id").alias("_row"))
-    return keyed.join(hits, "_row", "left_anti").select(docs.columns)
+    hits = decontamination.benchmark_hits(docs, items).select(F.col("row_key").alias("id"))
+    return _sifted(docs, hits.withColumn("stays", F.lit(False)))
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix of sources takes it."""
-    keyed = _keyed(docs)
-    copies = mixing.take_copies(keyed, doc_id="_row").dropDuplicates(["doc_id"]).filter("copies > 0")
-    taken = keyed.join(copies.select(F.col("doc_id").alias("_row"), F.col("copies").alias("_copies")), "_row")
-    return taken.select(*docs.columns, F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy")).drop("_copy")
+    keyed = docs.select(postings.row_key("doc_id", "text").alias("row"), "source", "text")
+    copies = mixing.take_copies(keyed, doc_id="row").dropDuplicates(["doc_id"]).filter("copies > 0")
+    taken = _keyed(docs).join(copies.select(F.col("doc_id").alias("id"), "copies"), "id")
+    return taken.select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
 
 
 def training_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents with their shard."""
+    """The documents with their ``shard``, which replaces a column of that name."""
     return sharding.assign(docs)
 
 
