@@ -332,6 +332,15 @@ def test_mix(spark, data_root):
     assert dict(zip(got.doc_id, got.copies)) == dict(zip(again.doc_id, again.copies))
 
 
+def test_mix_takes_all_parts_of_the_order_alike(spark):
+    docs = spark.range(8000).select(F.col("id").alias("doc_id"), F.lit("a b c").alias("text"), F.lit("s").alias("source"))
+    rows = mixing.take_copies(docs, weights=[1], share=0.3).select("doc_id", "copies").collect()
+    ids, copies = np.array([r[0] for r in rows], np.uint64), np.array([r[1] for r in rows])
+    place = mixing.words.mix(ids ^ mixing.words.mix(np.array([1], np.uint64)))
+    rates = [copies[part].mean() for part in np.array_split(np.argsort(place), 4)]
+    assert abs(copies.mean() - 0.3) < 0.001 and max(rates) - min(rates) < 0.07
+
+
 def test_mix_rounds_in_a_tree(docs, monkeypatch):
     monkeypatch.setattr(mixing, "GROUP", 3)
     got = mixing.take_copies(docs.filter("doc_id <> 7")).toPandas()

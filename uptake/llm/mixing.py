@@ -123,12 +123,13 @@ def take_copies(
     def rounds(depth: int, last: bool):
         def rounded(group: pa.Table) -> pa.Table:
             ids, size = postings.ids_of(group["doc_id"].combine_chunks()), group["size"].to_numpy()
-            chance = words.mix(ids.view(np.uint64) ^ words.mix(np.array([depth + 1], np.uint64)))
-            order = np.lexsort((size, ids, chance))
-            part = group["part"].to_numpy()[order]
-            left = settle(part, size[order].astype(float), (chance[order] >> np.uint64(11)) / 2.0**53)
+            # One hash puts the documents in order, another one draws the moves.
+            place, drawn = (words.mix(ids.view(np.uint64) ^ words.mix(np.array([2 * depth + i], np.uint64))) for i in (1, 2))
+            order = np.lexsort((size, ids, place))
+            part, chance = group["part"].to_numpy()[order], (drawn[order] >> np.uint64(11)) / 2.0**53
+            left = settle(part, size[order].astype(float), chance)
             if last and left >= 0:
-                part[left] = float(part[left] >= 0.5)
+                part[left] = float(words.mix(drawn[order][left : left + 1])[0] < part[left] * 2.0**64)
             group = group.take(pa.array(order))
             return group.set_column(group.schema.get_field_index("part"), "part", pa.array(part))
 
