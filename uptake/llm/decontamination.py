@@ -51,7 +51,7 @@ def _fingerprints(texts: DataFrame, length: int, gram: int, short: list[int], wh
     """
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in words.pieces(batches):
+        for batch in words.pieces(batches, most=4 << 20):
             here = words.split(batch.column("text"), words.ALPHANUMERIC, lower=True)
             ids, text_of = postings.ids_of(batch.column("id")), here.text_of()
             kinds = [(gram, *winnow(here, length, gram))]

@@ -130,7 +130,7 @@ def identify(docs: DataFrame, model: Model | None, doc_id: str = "doc_id", text:
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        for batch in words.pieces(batches):
+        for batch in words.pieces(batches, most=2 << 20):
             here = words.split(batch.column("text"), lower=True)
             n = len(batch)
             pred, score, unsure = np.full(n, -1), np.zeros(n), np.zeros(n, bool)
