@@ -11,6 +11,7 @@ import os
 import tempfile
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
@@ -140,3 +141,15 @@ def assert_frames_match(actual: pd.DataFrame, expected: pd.DataFrame, tol: float
 
 def assert_matches_sql(df, sql: str, root: str, tol: float = 1e-7) -> None:
     assert_frames_match(df.toPandas(), run_sql(sql, root), tol)
+
+
+def newton_solution(x, y):
+    """Coefficients and intercept of the class-balanced logistic fit with penalty 0.5 * |beta|^2."""
+    w = np.where(y == 1, len(y) / (2 * y.sum()), len(y) / (2 * (len(y) - y.sum())))
+    x = np.hstack([x, np.ones((len(x), 1))])
+    ridge = np.diag([1.0] * (x.shape[1] - 1) + [0.0])
+    beta = np.zeros(x.shape[1])
+    for _ in range(60):
+        p = 1 / (1 + np.exp(-x @ beta))
+        beta -= np.linalg.solve(x.T @ (x * (w * p * (1 - p))[:, None]) + ridge, x.T @ (w * (p - y)) + ridge @ beta)
+    return beta
