@@ -51,7 +51,7 @@ def _fingerprints(texts: DataFrame, length: int, gram: int, short: list[int], wh
     """
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in words.pieces(batches, most=1 << 20):
+        for batch in words.pieces(batches, most=1 << 18):
             here = words.split(batch.column("text"), words.ALPHANUMERIC, lower=True)
             ids, text_of = postings.ids_of(batch.column("id")), here.text_of()
             kinds = [(gram, *winnow(here, length, gram))]
@@ -83,7 +83,7 @@ def _item_windows(items: DataFrame, length: int) -> DataFrame:
     """Rows (id, size, window) of every window of every item."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in words.pieces(batches, most=1 << 20):
+        for batch in words.pieces(batches, most=1 << 18):
             ids, sizes, texts = [], [], []
             for item, own in zip(batch.column("id").to_pylist(), _word_lists(batch.column("text"))):
                 for i in range(max(1, len(own) - length + 1) if own else 0):
@@ -100,7 +100,7 @@ def _nearby_windows(candidates: DataFrame, length: int, gram: int) -> DataFrame:
     """Rows (id, start, size, window) of the windows that hold one of the ``hits`` of a text."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in words.pieces(batches, most=1 << 20):
+        for batch in words.pieces(batches, most=1 << 18):
             ids, starts, sizes, texts = [], [], [], []
             for doc, hits, own in zip(batch.column("id").to_pylist(), batch.column("hits").to_pylist(), _word_lists(batch.column("text"))):
                 spans = set()

@@ -66,7 +66,7 @@ def _features(texts: DataFrame) -> DataFrame:
     """Rows (lang, features): relative trigram frequencies, packed."""
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in words.pieces(batches, most=1 << 20):
+        for batch in words.pieces(batches, most=1 << 18):
             here = words.split(batch.column("text"))
             found, _ = _trigrams(here, np.arange(len(here.hashes)))
             each = np.repeat(here.text_of(), here.ends - here.starts)
@@ -130,7 +130,7 @@ def identify(docs: DataFrame, model: Model | None, doc_id: str = "doc_id", text:
 
     def judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
-        for batch in words.pieces(batches, most=1 << 20):
+        for batch in words.pieces(batches, most=1 << 18):
             here = words.split(batch.column("text"), lower=True)
             n = len(batch)
             pred, score, unsure = np.full(n, -1), np.zeros(n), np.zeros(n, bool)

@@ -111,7 +111,7 @@ def _signatures(docs: DataFrame) -> DataFrame:
     """Rows (id, own, n, set_a, set_b, signature); the two sums stand for the set, the signature is packed."""
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in words.pieces(batches, most=1 << 20):
+        for batch in words.pieces(batches, most=1 << 18):
             text, hashes = shingles(batch.column("text"))
             n = np.bincount(text, minlength=len(batch))
             full = np.flatnonzero(n)
@@ -141,7 +141,7 @@ def _sets(docs: DataFrame) -> DataFrame:
     """
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in words.pieces(batches, most=1 << 20):
+        for batch in words.pieces(batches, most=1 << 18):
             text, hashes = shingles(batch.column("text"))
             n = np.bincount(text, minlength=len(batch))
             values = min_hashes(hashes, n[n > 0], COMPARED).astype(np.uint8)
