@@ -8,6 +8,7 @@ import os
 import pytest
 from conftest import assert_matches_sql
 
+from uptake.plans import courses as C
 from uptake.plans import diagnostics as D
 from uptake.plans import features as FE
 from uptake.plans import history as H
@@ -52,6 +53,7 @@ CASES = [
     (S.model_score_duplicates, S.MODEL_SCORE_DUPLICATES_SQL),
     (SE.point_in_time_history, SE.POINT_IN_TIME_HISTORY_SQL),
     (SE.group_name_resolution, SE.GROUP_NAME_RESOLUTION_SQL),
+    (C.next_course_plan, C.NEXT_COURSE_PLAN_SQL),
 ]
 
 
