@@ -25,11 +25,12 @@ from uptake.functions.probability import (
     running_max_chain,
 )
 from uptake.operators.calibration import fit_isotonic, isotonic_lookup
+from uptake.operators.gains import clustered_gains
 from uptake.operators.metrics import average_precision, log_loss, recall_at_k, roc_auc
 from uptake.operators.ordering import row_rank
 from uptake.plans.features import horizon_rows
 from uptake.schema import HORIZONS, LABELS, SUBMISSION_COLUMNS, TAGS
-from uptake.session import checkpoint_root, fresh_dir
+from uptake.session import checkpoint_root, fresh_dir, stored
 from uptake.sources.csv import csv_roundtrip
 from uptake.sources import read_table
 from uptake.sources.tables import table_rows
@@ -38,6 +39,8 @@ ENGINES = (("primary", "primary_score"), ("secondary", "secondary_score"))
 MODEL_GROUP = ["horizon", "fold", "seed"]
 SCORE_KEY = ["ID", "horizon", "fold", "seed", "role"]
 RECALL_FRACTIONS = (0.05, 0.10, 0.20)
+# Each engine alone and the three blends, with their columns in the blended scores.
+METHODS = {"primary": "cal_primary", "secondary": "cal_secondary", "arithmetic": "arithmetic", "geometric": "geometric", "hybrid": "hybrid"}
 
 
 def labelled_scores(scores: DataFrame, train: DataFrame) -> DataFrame:
@@ -47,9 +50,9 @@ def labelled_scores(scores: DataFrame, train: DataFrame) -> DataFrame:
     return out.withColumn("y", F.when(F.col("role") == "val", F.col("_y"))).drop("_y")
 
 
-def calibrate(scores: DataFrame, train: DataFrame, bound: int | None = None) -> DataFrame:
+def calibrate(scores: DataFrame, train: DataFrame, bound: int | None = None, role: str | None = None) -> DataFrame:
     """Add ``cal_primary`` and ``cal_secondary``: isotonic maps fitted on each (horizon, fold, seed,
-    engine)'s labelled val rows, applied to all of its rows, clipped to [1e-15, 1].
+    engine)'s labelled val rows, applied to all of its rows or those of one ``role``, clipped to [1e-15, 1].
 
     Both engines are fitted and looked up in one pass, with the engine as part of the group.
     ``bound``, when given, is an upper bound on the rows of ``scores``.
@@ -62,6 +65,8 @@ def calibrate(scores: DataFrame, train: DataFrame, bound: int | None = None) ->
     fit_rows = rows.filter((F.col("role") == "val") & F.col("y").isNotNull())
     fit_long = fit_rows.select(*MODEL_GROUP, "y", engines).select(*MODEL_GROUP, "_e.engine", "_e.x", "y")
     blocks = fit_isotonic(fit_long, group, "x", "y", bound=None if bound is None else 2 * bound)
+    if role is not None:
+        rows = rows.filter(F.col("role") == role)
     points = rows.select(*MODEL_GROUP, engines).select(*MODEL_GROUP, "_e.engine", "_e.x")
     mapped = isotonic_lookup(points, blocks, group, bound=None if bound is None else 6 * bound)
     for engine, col in ENGINES:
@@ -73,10 +78,10 @@ def calibrate(scores: DataFrame, train: DataFrame, bound: int | None = None) ->
     return rows
 
 
-def blended(scores: DataFrame, train: DataFrame, bound: int | None = None) -> DataFrame:
+def blended(scores: DataFrame, train: DataFrame, bound: int | None = None, role: str | None = None) -> DataFrame:
     """Calibrated rows with ``arithmetic``, ``geometric`` and ``hybrid`` blends."""
     a, b = F.col("cal_primary"), F.col("cal_secondary")
-    return calibrate(scores, train, bound).withColumns(
+    return calibrate(scores, train, bound, role).withColumns(
         {"arithmetic": arithmetic_blend(a, b), "geometric": geometric_blend(a, b), "hybrid": hybrid_blend(a, b)}
     )
 
@@ -126,11 +131,11 @@ def _inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, root, "model_scores"), read_table(spark, root, "train_sessions")
 
 
-def _blended_inputs(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, int]:
+def _blended_inputs(spark: SparkSession, root: str, role: str | None = None) -> tuple[DataFrame, DataFrame, int]:
     """Blended stored scores, the train table, and the score table's row count (from metadata)."""
     scores, train = _inputs(spark, root)
     n = table_rows(spark, root, "model_scores")
-    return blended(scores, train, n), train, n
+    return blended(scores, train, n, role), train, n
 
 
 def isotonic_calibration(spark: SparkSession, root: str) -> DataFrame:
@@ -152,17 +157,17 @@ def seed_average(spark: SparkSession, root: str) -> DataFrame:
 
 def out_of_fold_scores(spark: SparkSession, root: str) -> DataFrame:
     """Out-of-fold ensemble prediction per train session and horizon."""
-    return out_of_fold(_blended_inputs(spark, root)[0])
+    return out_of_fold(_blended_inputs(spark, root, "val")[0])
 
 
 def test_fold_mean(spark: SparkSession, root: str) -> DataFrame:
     """Final ensemble test prediction per session and horizon, before post-processing."""
-    return test_means(_blended_inputs(spark, root)[0]).select("ID", "horizon", "folds", "p")
+    return test_means(_blended_inputs(spark, root, "test")[0]).select("ID", "horizon", "folds", "p")
 
 
 def final_answer_sheet(spark: SparkSession, root: str) -> DataFrame:
     template = read_table(spark, root, "submission_template")
-    return answer_sheet(test_means(_blended_inputs(spark, root)[0]), template)
+    return answer_sheet(test_means(_blended_inputs(spark, root, "test")[0]), template)
 
 
 def submission_from_scores(spark: SparkSession, root: str, csv_path: str | None = None) -> DataFrame:
@@ -185,7 +190,7 @@ def write_answer_sheet(sheet: DataFrame, path: str) -> DataFrame:
 
 
 def _oof_with_labels(spark: SparkSession, root: str, value: str = "hybrid") -> DataFrame:
-    blend, train, _ = _blended_inputs(spark, root)
+    blend, train, _ = _blended_inputs(spark, root, "val")
     oof = out_of_fold(blend, value)
     labels = horizon_rows(train, keep=("ID",))
     return oof.join(labels, ["ID", "horizon"], "inner")
@@ -252,22 +257,14 @@ def calibration_plateaus(spark: SparkSession, root: str) -> DataFrame:
 
 def blend_comparison(spark: SparkSession, root: str) -> DataFrame:
     """Pooled out-of-fold AUC and log loss of each engine alone and of the three blends."""
-    blend, train, n = _blended_inputs(spark, root)
-    b = blend.filter(F.col("role") == "val")
-    methods = {
-        "primary": "cal_primary",
-        "secondary": "cal_secondary",
-        "arithmetic": "arithmetic",
-        "geometric": "geometric",
-        "hybrid": "hybrid",
-    }
-    long = b.select(
+    blend, train, n = _blended_inputs(spark, root, "val")
+    long = blend.select(
         "ID",
         "horizon",
         "fold",
         "seed",
         F.explode(
-            F.array(*[F.struct(F.lit(m).alias("method"), F.col(c).alias("v")) for m, c in methods.items()])
+            F.array(*[F.struct(F.lit(m).alias("method"), F.col(c).alias("v")) for m, c in METHODS.items()])
         ).alias("r"),
     ).select("ID", "horizon", "fold", "seed", "r.method", "r.v")
     per_id = long.groupBy("ID", "horizon", "fold", "method").agg(ordered_mean("seed", "v").alias("p"))
@@ -277,9 +274,20 @@ def blend_comparison(spark: SparkSession, root: str) -> DataFrame:
     return metrics.select("horizon", "method", "auc", "log_loss")
 
 
+def blend_gain_test(spark: SparkSession, root: str) -> DataFrame:
+    """How much the hybrid blend gains over each engine and simpler blend on the held-back outcomes, and how surely."""
+    blend = _blended_inputs(spark, root, "test")[0]
+    per_fold = blend.groupBy("ID", "horizon", "fold").agg(*[ordered_mean("seed", c).alias(m) for m, c in METHODS.items()])
+    means = per_fold.groupBy("ID", "horizon").agg(*[clip(ordered_mean("fold", m), MODEL_FLOOR, FOLD_CEILING).alias(m) for m in METHODS])
+    truth = horizon_rows(read_table(spark, root, "test_outcomes"), keep=("ID",))
+    farmers = read_table(spark, root, "test_sessions").select("ID", "farmer_name")
+    rows = means.filter(F.col("hybrid").isNotNull()).join(truth, ["ID", "horizon"]).join(farmers, "ID")
+    return clustered_gains(stored(rows, "blend-gains"), "hybrid", [m for m in METHODS if m != "hybrid"])
+
+
 def horizon_order_violations(spark: SparkSession, root: str) -> DataFrame:
     """Test sessions whose raw ensemble predictions break 7 <= 90 <= 120 days."""
-    wide = test_means(_blended_inputs(spark, root)[0]).groupBy("ID").pivot("horizon", list(HORIZONS)).agg(F.first("p"))
+    wide = test_means(_blended_inputs(spark, root, "test")[0]).groupBy("ID").pivot("horizon", list(HORIZONS)).agg(F.first("p"))
     pairs = [("07>90", "7", "90"), ("90>120", "90", "120")]
     aggs = []
     for name, a, b in pairs:
