@@ -1,25 +1,18 @@
 """Entity history kept current while prior sessions arrive as a stream.
 
-The source is a folder (or file) of session Parquet read with ``readStream`` and the declared
-schema. Per-key additive counts (sessions, known labels, positives per horizon) live in Spark's
-state store, so the result does not depend on arrival order or on how rows are split into
-micro-batches. The checkpoint location records offsets and state: a restarted query neither loses
-nor double-counts rows. After every micro-batch the current table (complete output mode) is
-published by ``foreachBatch`` as a new Parquet snapshot folder under ``<out>``; readers take the
-newest complete one (Spark's ``_SUCCESS`` marker is written last), so they never see half a table.
+The source is a folder (or file) of session Parquet read with the declared schema. Per-key additive
+counts (sessions, known labels, positives per horizon) live in Spark's state store, so the result does
+not depend on arrival order or on how rows are split into micro-batches.
 """
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uptake.operators.history import entity_rows
 from uptake.schema import ENTITIES, HORIZONS, LABELS, SESSION_SCHEMA, TAGS
-from uptake.sources.storage import is_directory, list_names, path_exists
+from uptake.streaming.snapshots import parquet_stream, publish_available
 
 
 def _counts(rows: DataFrame) -> DataFrame:
@@ -32,12 +25,9 @@ def _counts(rows: DataFrame) -> DataFrame:
     return long.groupBy("entity", "key").agg(*aggs)
 
 
-def published_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The latest complete snapshot: ``entity, key, sessions, rate_07, rate_90, rate_120``."""
-    done = [n for n in list_names(spark, out_dir) if path_exists(spark, os.path.join(out_dir, n, "_SUCCESS"))]
-    if not done:
-        raise ValueError(f"nothing published under {out_dir}")
-    return spark.read.parquet(os.path.join(out_dir, max(done)))
+def _rates(counts: DataFrame) -> DataFrame:
+    rates = [F.when(F.col(f"n_{TAGS[h]}") > 0, F.col(f"s_{TAGS[h]}") / F.col(f"n_{TAGS[h]}")).alias(f"rate_{TAGS[h]}") for h in HORIZONS]
+    return counts.select("entity", "key", "sessions", *rates)
 
 
 def stream_entity_history(
@@ -47,36 +37,7 @@ def stream_entity_history(
     out_dir: str,
     files_per_trigger: int = 64,
 ) -> DataFrame:
-    """Run the stream over everything available now, then return the published table.
-
-    ``source`` is a folder of Parquet files, or a single Parquet file (then its folder is watched
-    for that file name).
-    """
-    reader = spark.readStream.schema(SESSION_SCHEMA).option("maxFilesPerTrigger", files_per_trigger)
-    if is_directory(spark, source):
-        rows = reader.parquet(source)
-    else:
-        folder, name = os.path.split(source.rstrip("/"))
-        rows = reader.option("pathGlobFilter", name).parquet(folder)
-    counts = _counts(rows)
-
-    def publish(batch: DataFrame, epoch_id: int) -> None:
-        rates = {
-            f"rate_{TAGS[h]}": F.when(F.col(f"n_{TAGS[h]}") > 0, F.col(f"s_{TAGS[h]}") / F.col(f"n_{TAGS[h]}"))
-            for h in HORIZONS
-        }
-        table = batch.withColumns(rates).select(
-            "entity", "key", "sessions", *[f"rate_{TAGS[h]}" for h in HORIZONS]
-        )
-        # A new folder per epoch attempt; readers take the newest complete one.
-        table.write.parquet(os.path.join(out_dir, f"{epoch_id:012d}-{uuid.uuid4().hex}"))
-
-    query = (
-        counts.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(publish)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return published_table(spark, out_dir)
+    """Run the stream over everything available now, then return the published table:
+    ``entity, key, sessions, rate_07, rate_90, rate_120``."""
+    counts = _counts(parquet_stream(spark, source, SESSION_SCHEMA, files_per_trigger))
+    return publish_available(counts, checkpoint, out_dir, _rates)
