@@ -114,7 +114,7 @@ def compare_feature_sets(
     unit[len(SCALED) :] = 1.0
     coded, begins = category_slots(inputs, CATEGORIES, ["is_train", "ID", "numbers", *[LABELS[h] for h in HORIZONS]])
     fits = [(name, h) for name in trials for h in HORIZONS]
-    labels = F.array(*[F.coalesce(F.col(LABELS[h]), F.lit(-1)).cast("int") for _, h in fits])
+    labels = F.array(*[F.coalesce(F.col(LABELS[h]), F.lit(-1)).cast("byte") for _, h in fits])
     scaled = F.zip_with("numbers", F.array(*[F.lit(float(u)) for u in unit]), lambda x, u: x / u)
     rows = stored(coded.withColumns({"numbers": scaled, "labels": labels}), "trial-rows")
 
