@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import types as T
 
 from uptake.operators.asof import history_as_of
+from uptake.schema import LABELS
 from uptake.sources.intake import load_exports
 
 DECLARED = T.StructType(
@@ -89,3 +90,15 @@ def test_later_labels_change_nothing(spark):
     assert features(early) == expected
     later = features(early + late)
     assert {k: later[k] for k in "pqs"} == {k: expected[k] for k in "pqs"}
+
+
+def test_labels_count_from_the_day_after_they_mature(spark):
+    day = datetime.date(2023, 1, 1)
+    labels = ", ".join(f"{c} int" for c in LABELS.values())
+    schema = f"day date, farmer_name string, trainer string, group_name string, {labels}"
+    past = spark.createDataFrame([(day, "f", "t", "g", 1, 1, 1)], schema)
+    asked = spark.createDataFrame([(day + datetime.timedelta(days=d), "f", "t", "g") for d in (0, 1, 7, 8, 90, 91, 120, 121)], "day date, farmer_name string, trainer string, group_name string")
+    got = {(r["day"] - day).days: r for r in history_as_of(asked, past).collect()}
+    assert {d: r["farmer_past_count"] for d, r in got.items()} == {d: int(d > 0) for d in got}
+    for h, tag in ((7, "07"), (90, "90"), (120, "120")):
+        assert {d: r[f"trainer_{tag}_rate"] for d, r in got.items()} == {d: 1.0 if d > h else None for d in got}
