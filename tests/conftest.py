@@ -14,7 +14,10 @@ import duckdb
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from uptake.schema import LABELS, SESSION_SCHEMA
 
 TABLES = (
     "prior_sessions",
@@ -153,3 +156,16 @@ def newton_solution(x, y):
         p = 1 / (1 + np.exp(-x @ beta))
         beta -= np.linalg.solve(x.T @ (x * (w * p * (1 - p))[:, None]) + ridge, x.T @ (w * (p - y)) + ridge @ beta)
     return beta
+
+
+def made_up_sessions(spark: SparkSession, n: int) -> DataFrame:
+    """``n`` made-up sessions: every seventh led to adoption, and other columns repeat a few values."""
+    texts = {f.name: F.concat(F.lit(f.name), F.col("id") % (3 + i)) for i, f in enumerate(SESSION_SCHEMA)}
+    texts |= {"ID": F.concat(F.lit("s"), "id"), "group_name": F.concat(F.lit("g"), F.floor(F.col("id") / 2)), "training_day": F.lit("2024-05-06")}
+    texts |= {"topics_list": F.when(F.col("id") % 2 == 0, "['Soil', 'Seeds']").otherwise("Seeds, Water"), "belong_to_cooperative": F.col("id") % 2, "has_second_training": F.lit(0)}
+    texts |= dict.fromkeys(LABELS.values(), (F.col("id") % 7 == 0).cast("int"))
+    return spark.range(n).select(*[texts[f.name].cast(f.dataType).alias(f.name) for f in SESSION_SCHEMA])
+
+
+def physical_plan(df: DataFrame) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()

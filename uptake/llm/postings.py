@@ -18,10 +18,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from uptake.operators import membership
+
 SCHEMA = "bucket int, docs binary, runs binary, low binary, high binary, hashes binary"
 _NAMES = [part.split()[0] for part in SCHEMA.split(", ")]
 NULL_ID = -(2**63)
-ID_BITS = 1 << 26  # of the bitmap that stands for a set of ids: 8 MB at most
 
 
 def row_key(doc_id: str, text: str) -> Column:
@@ -32,16 +33,9 @@ def row_key(doc_id: str, text: str) -> Column:
 def marked(docs: DataFrame, ids: DataFrame, mark: str) -> DataFrame:
     """``docs`` with a boolean column ``mark``: true where the id is in ``ids``, and for some more.
 
-    The ids' hashes set bits in a bitmap of fixed size, which is small enough to send to all tasks,
-    so the texts needn't be shuffled for it.
+    The texts needn't be shuffled for it.
     """
-    place = F.pmod(F.xxhash64("id"), F.lit(ID_BITS))
-    bit = F.bitmap_bit_position(place)
-    bitmap = ids.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(bit).alias("bitmap"))
-    byte = F.conv(F.hex(F.substring("bitmap", F.floor(bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("long")
-    placed = docs.withColumn("part", F.bitmap_bucket_number(place)).join(F.broadcast(bitmap), "part", "left")
-    there = F.coalesce(F.getbit(byte, F.pmod(bit, F.lit(8)).cast("int")) == 1, F.lit(False))
-    return placed.select(*docs.columns, there.alias(mark))
+    return membership.marked(docs, ids, "id", mark)
 
 
 def bucket_count(docs: DataFrame, text: str, megabytes: int = 16) -> int:

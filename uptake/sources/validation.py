@@ -9,8 +9,8 @@ Rules, checked per split (prior, train, test):
 * ``bad_date``: the trimmed ``training_day`` is not a valid ``YYYY-MM-DD`` date (null included);
 * ``test_in_train``: a test ID that also occurs in train.
 
-Row-level rules are flags on each row; the ID-level rules come from one aggregate (duplicates)
-and one semi-join (test IDs in train), so nothing is collected.
+Row-level rules are flags on each row. For the ID-level rules only IDs are shuffled, and the few rows that
+seem to have a repeated or known one; the others stay where they were read.
 """
 
 from __future__ import annotations
@@ -21,7 +21,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from uptake.functions import session_day
+from uptake.operators import membership
 from uptake.schema import HORIZONS, LABELS
+from uptake.session import stored
 
 _LABELS = [LABELS[h] for h in HORIZONS]
 
@@ -42,17 +44,15 @@ def _row_rules(df: DataFrame) -> list[tuple[str, F.Column]]:
 
 def flag_rows(df: DataFrame, split: str, train_ids: DataFrame | None = None) -> DataFrame:
     """``df`` with ``split`` and ``broken``: the array of rules each row breaks."""
-    repeated = df.groupBy(F.col("ID").alias("_id")).agg(F.count(F.lit(1)).alias("_copies")).filter("_copies > 1")
-    out = df.join(repeated, F.col("ID").eqNullSafe(F.col("_id")), "left").drop("_id")
-    rules = _row_rules(df) + [("duplicate_id", F.col("_copies").isNotNull())]
+    out = membership.told(df, stored(membership.repeated(df, "ID"), "repeated-ids"), "ID", "_repeated")
+    rules = _row_rules(df) + [("duplicate_id", F.col("_repeated"))]
     if train_ids is not None:
-        known = train_ids.select(F.col("ID").alias("_tid")).distinct().withColumn("_in_train", F.lit(True))
-        out = out.join(known, out["ID"] == known["_tid"], "left").drop("_tid")
-        rules.append(("test_in_train", F.coalesce(F.col("_in_train"), F.lit(False))))
+        out = membership.told(out, train_ids.select("ID").filter("ID IS NOT NULL").distinct(), "ID", "_in_train")
+        rules.append(("test_in_train", F.col("_in_train")))
     broken = F.filter(
         F.array(*[F.when(cond, F.lit(name)) for name, cond in rules]), lambda x: x.isNotNull()
     )
-    return out.withColumn("broken", broken).withColumn("split", F.lit(split)).drop("_copies", "_in_train")
+    return out.withColumn("broken", broken).withColumn("split", F.lit(split)).drop("_repeated", "_in_train")
 
 
 def violations(flagged: DataFrame, rules: str = "broken") -> DataFrame:
