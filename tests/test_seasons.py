@@ -5,11 +5,12 @@ from __future__ import annotations
 import datetime
 
 import pytest
+from conftest import made_up_sessions, physical_plan
 from pyspark.sql import types as T
 
 from uptake.operators.asof import history_as_of
-from uptake.schema import LABELS
-from uptake.sources.intake import load_exports
+from uptake.schema import LABELS, SESSION_SCHEMA
+from uptake.sources.intake import judge, load_exports
 
 DECLARED = T.StructType(
     [
@@ -102,3 +103,9 @@ def test_labels_count_from_the_day_after_they_mature(spark):
     assert {d: r["farmer_past_count"] for d, r in got.items()} == {d: int(d > 0) for d in got}
     for h, tag in ((7, "07"), (90, "90"), (120, "120")):
         assert {d: r[f"trainer_{tag}_rate"] for d, r in got.items()} == {d: 1.0 if d > h else None for d in got}
+
+
+def test_records_with_their_own_id_are_not_shuffled(spark):
+    rows = made_up_sessions(spark, 50)
+    texts = rows.select(*[rows[c].cast("string") for c in rows.columns])
+    assert "hashpartitioning(ID" not in physical_plan(judge(texts, SESSION_SCHEMA))

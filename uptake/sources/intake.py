@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from uptake.operators import membership
 from uptake.schema import HORIZONS, LABELS
 from uptake.session import stored
 from uptake.sources.csv import read_csv
@@ -41,7 +42,10 @@ def read_export(spark: SparkSession, path: str, declared: T.StructType) -> DataF
 
 
 def judge(rows: DataFrame, declared: T.StructType) -> DataFrame:
-    """The distinct ``rows`` with ``reason``: null for those to accept, see the module's list."""
+    """The distinct ``rows`` with ``reason``: null for those to accept, see the module's list.
+
+    Only rows that share their ID with others are compared, so the rest aren't shuffled.
+    """
     numbers = [f.name for f in declared if isinstance(f.dataType, T.IntegerType)]
     labels = [c for c in numbers if c in _LABELS]
 
@@ -53,13 +57,16 @@ def judge(rows: DataFrame, declared: T.StructType) -> DataFrame:
     bad = reduce(lambda a, b: a | b, [wrong(c) for c in numbers], F.lit(False))
     reason = F.when(F.col("ID").isNull(), "missing_id").when(bad, "bad_value")
     known = reduce(lambda a, b: a + b, [F.col(c).isNotNull().cast("int") for c in labels], F.lit(0))
-    judged = rows.distinct().withColumns({"reason": reason, "_known": known})
+    shared = stored(membership.repeated(rows, "ID"), "intake-repeated")
+    marked = membership.marked(rows, shared, "ID", "_shared")
+    alone = marked.filter("NOT _shared").drop("_shared").withColumn("reason", reason)
+    judged = marked.filter("_shared").drop("_shared").distinct().withColumns({"reason": reason, "_known": known})
     # Versions of a record are counted by what they know, so that none has to be gathered with the others.
     versions = judged.filter("reason IS NULL").groupBy("ID", "_known").agg(F.count(F.lit(1)).alias("_same"))
     best = versions.groupBy(F.col("ID").alias("_id")).agg(F.max(F.struct("_known", "_same")).alias("_best"))
     late = F.when(F.col("_best._same") > 1, "conflict").when(F.col("_known") < F.col("_best._known"), "superseded")
     judged = judged.join(best, F.col("ID") == F.col("_id"), "left").withColumn("reason", F.coalesce("reason", late))
-    return judged.select(*rows.columns, "reason")
+    return alone.unionByName(stored(judged.select(*rows.columns, "reason"), "intake-versions"))
 
 
 def load_exports(
@@ -74,7 +81,7 @@ def load_exports(
         judge(read_export(spark, path, declared), declared).withColumn("split", F.lit(split))
         for split, (path, declared) in exports.items()
     ]
-    rows = stored(reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), judged), "intake-judged")
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), judged)
     types = {f.name: f.dataType for _, declared in exports.values() for f in declared}
     names = ["split", *types, *[c for c in rows.columns if c not in types and c not in ("split", "reason")]]
     accepted, quarantine = os.path.join(out_dir, "sessions"), os.path.join(out_dir, "quarantine")
