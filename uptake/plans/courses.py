@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from uptake.schema import LABELS
+from uptake.session import stored
 from uptake.sources import load_sessions
 
 COURSES_A_GROUP = 3
@@ -22,22 +23,27 @@ def plan_courses(sessions: DataFrame, group: str = "group_name", label: str = LA
 
     Two courses are similar if many of the groups that took up one took up the other, too (cosine). Sessions are
     reduced to one row per group and course first, so neither a group's size nor repeated rows matter later on,
-    and no group has more rows than there are courses. Similarities add up as decimals, whose sum doesn't depend
+    and no group has more rows than there are courses. These rows are brought together by group once, and its
+    scores are added up and compared where they are. Similarities add up as decimals, whose sum doesn't depend
     on the order, so equal scores tie.
     """
     taught = sessions.filter(F.col(group).isNotNull()).select(F.col(group).alias("_group"), F.explode(course_names(F.col("topics_list"))).alias("course"), F.coalesce(F.col(label) == 1, F.lit(False)).alias("_y"))
-    had = taught.groupBy("_group", "course").agg(F.max("_y").alias("_took"))
-    took = had.filter("_took").select("_group", "course")
+    had = stored(taught.groupBy("_group", "course").agg(F.max("_y").alias("_took")), "courses-had")
+    took = had.filter("_took")
     groups = took.groupBy("course").agg(F.count(F.lit(1)).alias("_n"))
-    other = took.withColumnRenamed("course", "_other")
-    both = took.join(other, "_group").filter(F.col("course") != F.col("_other")).groupBy("course", "_other").agg(F.count(F.lit(1)).alias("_both"))
+    lists = took.groupBy("_group").agg(F.collect_list("course").alias("_courses"))
+    pairs = lists.select(F.explode("_courses").alias("course"), "_courses").select("course", F.explode("_courses").alias("_other"))
+    both = pairs.groupBy("course", "_other").agg(F.count(F.lit(1)).alias("_both"))
     sizes = both.join(groups, "course").join(groups.select(F.col("course").alias("_other"), F.col("_n").alias("_m")), "_other")
     cosine = F.col("_both") / F.sqrt(F.col("_n").cast("double") * F.col("_m"))
-    similar = sizes.select("course", "_other", cosine.cast("decimal(20,18)").alias("_similarity"))
-    scores = other.join(similar, "_other").groupBy("_group", "course").agg(F.round(F.sum("_similarity"), 9).cast("double").alias("score"))
-    new = scores.filter("score > 0").join(had, ["_group", "course"], "left_anti")
+    # A course that was taken up counts for all similar ones; any course that a group had rules itself out.
+    itself = F.col("course") == F.col("_other")
+    counts = F.explode(F.when(itself, F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))).alias("_took")
+    similar = stored(sizes.select("course", "_other", F.when(itself, 0).otherwise(cosine).cast("decimal(20,18)").alias("_similarity"), itself.alias("_had"), counts), "course-similarities")
+    by_group = had.withColumnRenamed("course", "_other").repartition("_group").join(similar, ["_other", "_took"])
+    scores = by_group.groupBy("_group", "course").agg(F.round(F.sum("_similarity"), 9).cast("double").alias("score"), F.max("_had").alias("_had"))
     best = Window.partitionBy("_group").orderBy(F.desc("score"), "course")
-    ranked = new.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= courses)
+    ranked = scores.filter("score > 0 AND NOT _had").withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= courses)
     return ranked.select(F.col("_group").alias(group), "rank", "course", "score")
 
 
