@@ -10,13 +10,14 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from conftest import made_up_sessions
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from uptake.operators.metrics import roc_auc
 from uptake.plans import baseline as B
 from uptake.plans import models as M
-from uptake.schema import BASELINE_CATEGORIES
+from uptake.schema import BASELINE_CATEGORIES, LABELS
 
 
 def _separable(spark, n=400, seed=11):
@@ -112,3 +113,20 @@ def test_importance_prefers_the_signal(spark):
     model = M.booster(replace(M.PRIMARY, rounds=8, feature_fraction=1.0), 42).fit(df)
     weights = model.featureImportances.toArray()
     assert weights[0] > weights[1]
+
+
+def test_baseline_takes_few_passes(spark):
+    train, test = made_up_sessions(spark, 500), made_up_sessions(spark, 90).drop(*LABELS.values())
+    spark.sparkContext.setJobGroup("baseline", "the starter model")
+    try:
+        B.fit_baseline(train, test)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("baseline")) < 60
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_baseline_with_one_class(spark, label):
+    train, test = made_up_sessions(spark, 500), made_up_sessions(spark, 90).drop(*LABELS.values())
+    only = train.filter(f"adopted_within_07_days = {label}")
+    assert {(r["p"], r["predicted"]) for r in B.fit_baseline(only, test).collect()} == {(float(label), label)}

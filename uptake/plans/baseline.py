@@ -3,23 +3,21 @@
 Each category is filled with its most frequent training value, one-hot encoded over the training
 values (a value never seen in training activates no indicator), and a logistic regression with an
 intercept minimises ``sum(w * logloss) + 0.5 * ||beta||^2`` with balanced weights
-``w = n / (2 * n_class)``. MLlib minimises ``sum(w * logloss) / sum(w) + regParam / 2 * ||beta||^2``,
-so ``regParam = 1 / sum(w) = 1 / n`` gives the same optimum; standardisation is off so the penalty
-applies to the raw coefficients, and the intercept is not penalised.
+``w = n / (2 * n_class)``; the intercept is not penalised. It is fitted in a few Newton steps, so
+few sums reach Spark's driver, however many trainers there are.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uptake.operators import encoders
 from uptake.operators.history import tag_sessions
+from uptake.operators.logistic import fit_together, predict
 from uptake.plans.scores import metric_table
 from uptake.schema import BASELINE_CATEGORIES, LABELS, SUBMISSION_COLUMNS
 from uptake.session import fresh_dir, stored
@@ -29,8 +27,11 @@ from uptake.sources.csv import write_csv
 LABEL = LABELS[7]
 
 
-def baseline_slots(train: DataFrame, test: DataFrame, columns=BASELINE_CATEGORIES) -> DataFrame:
-    """``is_train``, ``ID`` and the slot of each column; unseen values get the number of categories."""
+def baseline_slots(train: DataFrame, test: DataFrame, columns=BASELINE_CATEGORIES) -> tuple[DataFrame, list[int]]:
+    """``is_train``, ``ID``, the label and ``slots``, one number per column and value, and each column's first slot.
+
+    A column's last slot stands for values that were never seen in training.
+    """
     fit_rows = train.filter(F.col(LABEL).isNotNull())
     modes = stored(encoders.fit_modes(fit_rows, columns), "category-modes")
     long = encoders.fill_with_modes(encoders.long_values(fit_rows, columns), modes)
@@ -38,45 +39,24 @@ def baseline_slots(train: DataFrame, test: DataFrame, columns=BASELINE_CATEGORIE
     # One row per column each.
     sizes = {r["column"]: r["count"] for r in slots.groupBy("column").count().collect()}
     fillers = {r["column"]: r["mode"] for r in modes.collect()}
-    rows = tag_sessions(fit_rows, test, ["ID", *columns])
+    begins = [0]
+    for c in columns:
+        begins.append(begins[-1] + sizes.get(c, 0) + 1)
+    rows = tag_sessions(fit_rows.select("ID", LABEL, *columns), test.select("ID", *columns))
     coded = encoders.apply_codes(rows, slots, columns, "slot", fillers)
-    return coded.withColumns({c: F.coalesce(F.col(c), F.lit(sizes.get(c, 0))).cast("double") for c in columns})
-
-
-def fit_baseline(train: DataFrame, test: DataFrame, max_iter: int = 1000, tol: float = 1e-12) -> DataFrame:
-    """``ID, p, predicted`` for every test session."""
-    wide = baseline_slots(train, test)
-    labels = train.select("ID", F.col(LABEL).cast("double").alias("label"))
-    wide = wide.join(labels, "ID", "left")
-    cols = list(BASELINE_CATEGORIES)
-    ohe = OneHotEncoder(
-        inputCols=cols, outputCols=[f"{c}_vec" for c in cols], dropLast=False, handleInvalid="keep"
-    )
-    fit_rows = wide.filter((F.col("is_train") == 1) & F.col("label").isNotNull())
-    enc = ohe.fit(fit_rows)
-    asm = VectorAssembler(inputCols=[f"{c}_vec" for c in cols], outputCol="features")
-    rows = asm.transform(enc.transform(fit_rows))
-    counts = rows.groupBy("label").agg(F.count(F.lit(1)).alias("_nc"))
-    n = rows.agg(F.count(F.lit(1)).alias("_n"))
-    # Two class rows and one total row: bounded.
-    rows = rows.join(F.broadcast(counts), "label").crossJoin(F.broadcast(n))
-    rows = rows.withColumn("w", F.col("_n") / (2.0 * F.col("_nc")))
-    total = rows.agg(F.sum("w").alias("s")).first()["s"]
-    lr = LogisticRegression(
-        featuresCol="features",
-        labelCol="label",
-        weightCol="w",
-        regParam=1.0 / float(total),
-        elasticNetParam=0.0,
-        standardization=False,
-        fitIntercept=True,
-        maxIter=max_iter,
-        tol=tol,
-    )
-    model = lr.fit(rows)
-    test_rows = asm.transform(enc.transform(wide.filter(F.col("is_train") == 0)))
-    scored = model.transform(test_rows).withColumn("p", vector_to_array(F.col("probability"))[1])
-    return scored.select("ID", "p", (F.col("p") > 0.5).cast("int").alias("predicted"))
+    numbers = [(F.coalesce(F.col(c), F.lit(end - begin - 1)) + begin).cast("int") for c, begin, end in zip(columns, begins, begins[1:])]
+    return coded.select("is_train", "ID", LABEL, F.array(*numbers).alias("slots")), begins
+
+
+def fit_baseline(train: DataFrame, test: DataFrame) -> DataFrame:
+    """``ID, p, predicted`` for every test session. If all labels are equal, p is that label."""
+    coded, begins = baseline_slots(train, test)
+    rows = stored(coded, "baseline-rows")
+    learnt = rows.filter("is_train = 1").select("slots", F.array(F.col(LABEL).cast("int")).alias("labels"))
+    fits = fit_together(learnt, begins, penalty=np.ones((1, begins[-1])), own_missing=True)
+    judged = predict(rows.filter("is_train = 0").select("ID", "slots"), fits)
+    p = F.get("p", F.lit(0)) if fits.both_classes()[0] else F.lit(float(fits.positives[0] > 0))
+    return judged.select("ID", p.alias("p")).withColumn("predicted", (F.col("p") > 0.5).cast("int"))
 
 
 def baseline_forecast(spark: SparkSession, root: str, csv_path: str | None = None) -> DataFrame:
