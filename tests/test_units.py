@@ -90,6 +90,13 @@ def test_tfidf_fixture(spark):
         assert math.isclose(sum(x * x for x in v), 1.0, rel_tol=1e-9)
 
 
+def test_tfidf_in_bulk(spark):
+    docs = spark.createDataFrame([("Dairy, dairy feed",), ("poultry feed, maize",), ("maize",), ("",), (None,)], "topics_list string")
+    for vocabulary in ([], [("dairy", 1.3), ("feed", 1.1), ("poultry", 1.7)]):
+        plain, bulk = (f(docs, "topics_list", vocabulary, "v").collect() for f in (tfidf.with_tfidf, tfidf.with_tfidf_in_bulk))
+        assert plain == bulk and len(bulk[0]["v"]) == 50
+
+
 def test_categories(spark):
     df = spark.createDataFrame([("b",), (None,), ("a",), ("z",)], "c string")
     codes = {r["value"]: r["code"] for r in encoders.fit_label_codes(df, ["c"]).collect()}
