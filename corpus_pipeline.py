@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from uptake.llm import decontamination, language_id, mixing, near_dedup, postings, sharding
+from uptake.operators import membership
 from uptake.session import stored
 
 
@@ -64,11 +65,14 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix of sources takes it."""
+    """Each document as often as the mix of sources takes it.
+
+    Bitmaps tell how often for most documents, so only the texts of the others may be shuffled.
+    """
     keyed = docs.select(postings.row_key("doc_id", "text").alias("row"), "source", "text")
-    copies = mixing.take_copies(keyed, doc_id="row").dropDuplicates(["doc_id"]).filter("copies > 0")
-    taken = _keyed(docs).join(copies.select(F.col("doc_id").alias("id"), "copies"), "id")
-    return taken.select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
+    copies = mixing.take_copies(keyed, doc_id="row").dropDuplicates(["doc_id"]).select(F.col("doc_id").alias("id"), "copies")
+    taken = membership.valued(_keyed(docs), stored(copies, "pipeline-copies"), "id", "copies", range(mixing.MOST_COPIES + 1))
+    return taken.filter("copies > 0").select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
 
 
 def training_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
